@@ -47,8 +47,10 @@ def global_rank(df: DataFrame, order, tie_cols, name: str = "rank") -> DataFrame
     their first row and the next rank skips (1, 2, 2, 4). Tie groups are resolved by an
     aggregate and a join, so a very large tie group is never held by one window task."""
     positioned = global_positions(df, order, "__pos")
-    firsts = positioned.groupBy(*tie_cols).agg(F.min("__pos").alias(name))
-    cond = [positioned[c].eqNullSafe(firsts[c]) for c in tie_cols]
+    aliases = {c: f"__tie{i}" for i, c in enumerate(tie_cols)}
+    firsts = positioned.groupBy(*tie_cols).agg(F.min("__pos").alias("__first")).select(
+        *[F.col(c).alias(a) for c, a in aliases.items()], "__first"
+    )
+    cond = [F.col(c).eqNullSafe(F.col(a)) for c, a in aliases.items()]
     joined = positioned.join(firsts, cond, "inner")
-    keep = [positioned[c] for c in positioned.columns if c != "__pos"]
-    return joined.select(*keep, firsts[name].cast("int").alias(name))
+    return joined.withColumn(name, F.col("__first").cast("int")).drop("__pos", "__first", *aliases.values())
