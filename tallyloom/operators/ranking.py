@@ -54,3 +54,19 @@ def global_rank(df: DataFrame, order, tie_cols, name: str = "rank") -> DataFrame
     cond = [F.col(c).eqNullSafe(F.col(a)) for c, a in aliases.items()]
     joined = positioned.join(firsts, cond, "inner")
     return joined.withColumn(name, F.col("__first").cast("int")).drop("__pos", "__first", *aliases.values())
+
+
+def rank_within_groups(df: DataFrame, keys, order, name: str = "rank") -> DataFrame:
+    """``row_number()`` within each group of ``keys`` following ``order``, computed from global
+    positions: a group's numbers are its rows' positions minus the group's first position. A
+    group holding a large share of the table is spread over many sorted partitions instead of one
+    window task."""
+    key_order = [F.col(k).asc_nulls_first() for k in keys]
+    positioned = global_positions(df, key_order + list(order), "__pos")
+    aliases = {k: f"__grp{i}" for i, k in enumerate(keys)}
+    firsts = positioned.groupBy(*keys).agg(F.min("__pos").alias("__first")).select(
+        *[F.col(k).alias(a) for k, a in aliases.items()], "__first"
+    )
+    cond = [F.col(k).eqNullSafe(F.col(a)) for k, a in aliases.items()]
+    joined = positioned.join(firsts, cond, "inner")
+    return joined.withColumn(name, (F.col("__pos") - F.col("__first") + 1).cast("int")).drop("__pos", "__first", *aliases.values())
