@@ -70,19 +70,25 @@ def flag_duplicates(df: DataFrame, key: str, order_cols, name: str = "is_duplica
 
 @dataclass(frozen=True)
 class Rule:
+    """A quality rule: its name, its flag (a boolean column name, or a function returning the
+    flag Column, so rule sets can be declared before a session exists) and its severity."""
+
     name: str
-    flag: Column
+    flag: object
     severity: str
 
+    def column(self) -> Column:
+        return F.col(self.flag) if isinstance(self.flag, str) else self.flag()
+
 
 def quality_status(df: DataFrame, rules: list[Rule], issues: str = "dq_issues", status: str = "dq_status") -> DataFrame:
     """Add the names of the fired rules, in rule order (a NULL flag has not fired), and a status:
     FAIL if any FAIL rule fired, else WARN if any rule fired, else PASS."""
-    fired = F.array_compact(F.array(*[F.when(r.flag, F.lit(r.name)) for r in rules]))
+    fired = F.array_compact(F.array(*[F.when(r.column(), F.lit(r.name)) for r in rules]))
     any_fail = F.lit(False)
     for r in rules:
         if r.severity == FAIL:
-            any_fail = any_fail | F.coalesce(r.flag, F.lit(False))
+            any_fail = any_fail | F.coalesce(r.column(), F.lit(False))
     return df.withColumn(issues, fired).withColumn(
         status, F.when(any_fail, F.lit(FAIL)).when(F.size(issues) > 0, F.lit(WARN)).otherwise(F.lit("PASS"))
     )
