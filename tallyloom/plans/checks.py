@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from tallyloom.functions.dates import PLACEHOLDER_DATES, strict_date
 from tallyloom.functions.hashing import source_hash
 from tallyloom.functions.numbers import MONEY, is_decimal_text, is_whole_number_text, to_bigint
-from tallyloom.functions.text import title_words
+from tallyloom.functions.text import canonical_name, title_words
 from tallyloom.operators.conform import enforce_schema
 from tallyloom.operators.quality import (
     FAIL,
@@ -25,6 +25,7 @@ from tallyloom.operators.quality import (
     quality_status,
     route_by_status,
 )
+from tallyloom.operators.snapshots import latest_load
 from tallyloom.plans.analytics import latest_load_date
 from tallyloom.plans.gold import SalesStar
 from tallyloom.plans.silver import ORDER_COLUMNS, current_rows, lower_headers
@@ -202,6 +203,20 @@ def opportunity_customer_conformance_frame(star: SalesStar) -> DataFrame:
     )
 
 
+def rep_spelling_variants_frame(bronze_orders: DataFrame, bronze_opportunities: DataFrame) -> DataFrame:
+    """Rep names written in several ways in the latest order and opportunity loads. Raw values
+    are counted first, so the grouping by canonical name works on distinct spellings only."""
+    raw = latest_load(lower_headers(bronze_orders)).select("salesrep").unionAll(
+        latest_load(lower_headers(bronze_opportunities)).select("salesrep")
+    )
+    spellings = raw.groupBy("salesrep").agg(F.count(F.lit(1)).alias("__rows")).withColumn("canonical", canonical_name("salesrep"))
+    spellings = spellings.where(F.col("canonical").isNotNull() & (F.col("canonical") != ""))
+    grouped = spellings.groupBy("canonical").agg(
+        F.sort_array(F.collect_list("salesrep")).alias("spellings"), F.sum("__rows").cast("bigint").alias("rows")
+    )
+    return grouped.where(F.size("spellings") >= 2)
+
+
 def order_schema_enforcement_frame(bronze_orders: DataFrame) -> DataFrame:
     return enforce_schema(lower_headers(bronze_orders), ORDER_SCHEMA)
 
@@ -264,6 +279,11 @@ def opportunity_customer_conformance(spark: SparkSession, source_dir: str) -> Da
     return opportunity_customer_conformance_frame(SalesStar.from_dir(spark, source_dir))
 
 
+def rep_spelling_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales rep names written in several ways in the current orders and opportunities."""
+    return rep_spelling_variants_frame(read_source(spark, source_dir, "bronze_orders"), read_source(spark, source_dir, "bronze_opportunities"))
+
+
 def order_schema_enforcement(spark: SparkSession, source_dir: str) -> DataFrame:
     """The whole order history conformed to a typed schema, with per-row failures."""
     return order_schema_enforcement_frame(read_source(spark, source_dir, "bronze_orders"))
