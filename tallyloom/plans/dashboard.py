@@ -47,18 +47,19 @@ def top_customers_frame(star: SalesStar, k: int = 5) -> DataFrame:
 
 def executive_kpis_frame(star: SalesStar) -> DataFrame:
     """Rounded revenue, order count, exact mean deal size rounded, and the unrounded value of
-    every opportunity fact whatever its status. One aggregate per fact, joined as single rows."""
+    every opportunity fact whatever its status. One aggregate over the order fact; the pipeline
+    value is an uncorrelated scalar subquery over the opportunity fact."""
+    pipeline = star.opportunities_fact.select(M.money_sum("amount")).scalar()
     orders = star.orders_fact.agg(
         F.sum("order_amt").alias("__total"),
         F.count("order_id").cast("bigint").alias("Total_Orders"),
         F.count("order_amt").alias("__amounts"),
     )
-    pipeline = star.opportunities_fact.agg(M.money_sum("amount").alias("Pipeline_Value"))
-    return orders.crossJoin(pipeline).select(
+    return orders.select(
         M.round_money("__total").alias("Total_Revenue"),
         "Total_Orders",
         M.exact_mean_rounded(F.col("__total"), F.col("__amounts")).alias("Average_Deal_Size"),
-        "Pipeline_Value",
+        pipeline.alias("Pipeline_Value"),
     )
 
 
