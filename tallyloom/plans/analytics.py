@@ -24,7 +24,7 @@ BUSINESS_START = dt.date(2021, 1, 1)
 
 
 def _orders_per_customer(star: SalesStar) -> DataFrame:
-    return star.orders_fact.groupBy("customer_id").agg(
+    return star.order_lines.groupBy("customer_id").agg(
         M.rows().alias("orders"),
         M.money_sum("order_amt").alias("revenue"),
         F.min("date_key").alias("__first_key"),
@@ -33,13 +33,13 @@ def _orders_per_customer(star: SalesStar) -> DataFrame:
 
 
 def _opportunities_per_customer(star: SalesStar) -> DataFrame:
-    return star.opportunities_fact.groupBy("customer_id").agg(
+    return star.opportunity_lines.groupBy("customer_id").agg(
         M.rows().alias("opportunities"), M.won().alias("won"), M.lost().alias("lost")
     )
 
 
 def _with_dates(star: SalesStar, columns) -> DataFrame:
-    return star.orders_fact.join(star.dim_date.select("date_key", *columns), "date_key")
+    return star.order_lines.join(star.dim_date.select("date_key", *columns), "date_key")
 
 
 # -- customers -----------------------------------------------------------------------------
@@ -104,7 +104,7 @@ def customer_recency_frequency_frame(star: SalesStar, today=None) -> DataFrame:
     """Recency, frequency and value per customer over the business period up to ``today``
     (default: the date of the newest order load). NULL, placeholder and future dates are left out."""
     today_col = F.lit(today) if today is not None else latest_load_date(star.bronze_orders)
-    dated = star.orders_fact.withColumn("__date", key_to_date("date_key"))
+    dated = star.order_lines.withColumn("__date", key_to_date("date_key"))
     counted = dated.where((F.col("__date") >= F.lit(BUSINESS_START)) & (F.col("__date") <= today_col))
     return counted.groupBy("customer_id").agg(
         F.min("__date").alias("first_order_date"),
@@ -127,13 +127,13 @@ def namesake_customers_frame(star: SalesStar) -> DataFrame:
 
 
 def product_performance_frame(star: SalesStar) -> DataFrame:
-    return star.orders_fact.groupBy("product_id").agg(
+    return star.order_lines.groupBy("product_id").agg(
         M.rows().alias("orders"), F.sum("quantity").alias("units"), M.money_sum("order_amt").alias("revenue")
     )
 
 
 def revenue_by_category_frame(star: SalesStar) -> DataFrame:
-    per_product = star.orders_fact.groupBy("product_id").agg(
+    per_product = star.order_lines.groupBy("product_id").agg(
         M.rows().alias("orders"), F.sum("quantity").alias("units"), F.sum("order_amt").alias("revenue")
     )
     joined = per_product.join(star.dim_product_detail.select("product_id", "category"), "product_id", "left")
@@ -144,12 +144,12 @@ def revenue_by_category_frame(star: SalesStar) -> DataFrame:
 
 def orders_unknown_product_frame(star: SalesStar) -> DataFrame:
     known = star.product_master.select(clean_text("product_id").alias("product_id")).where(F.col("product_id").isNotNull()).distinct()
-    facts = star.orders_fact.where(F.col("product_id").isNotNull()).join(known, "product_id", "left_anti")
+    facts = star.order_lines.where(F.col("product_id").isNotNull()).join(known, "product_id", "left_anti")
     return facts.groupBy("product_id").agg(M.rows().alias("orders"), M.money_sum("order_amt").alias("revenue"))
 
 
 def top_products_per_state_frame(star: SalesStar, k: int = 5) -> DataFrame:
-    facts = star.orders_fact.where(F.col("product_id").isNotNull())
+    facts = star.order_lines.where(F.col("product_id").isNotNull())
     per_customer_product = facts.groupBy("customer_id", "product_id").agg(F.sum("order_amt").alias("__rev"))
     joined = per_customer_product.join(star.dim_customer.select("customer_id", "state"), "customer_id")
     sums = joined.groupBy("state", "product_id").agg(M.money_sum("__rev").alias("revenue"))
@@ -164,7 +164,7 @@ def top_products_per_state_frame(star: SalesStar, k: int = 5) -> DataFrame:
 def category_state_revenue_pivot_frame(star: SalesStar) -> DataFrame:
     """One row per category, one revenue column per state code, other_state for NULL or invalid
     states, and the total. Conditional sums over a pre-aggregate, so no pivot-value discovery."""
-    per_cp = star.orders_fact.groupBy("customer_id", "product_id").agg(F.sum("order_amt").alias("__rev"))
+    per_cp = star.order_lines.groupBy("customer_id", "product_id").agg(F.sum("order_amt").alias("__rev"))
     with_state = per_cp.join(star.dim_customer.select("customer_id", "state"), "customer_id")
     with_cat = with_state.join(star.dim_product_detail.select("product_id", "category"), "product_id", "left")
     per_cat_state = with_cat.groupBy("category", "state").agg(F.sum("__rev").alias("__rev"))
@@ -182,30 +182,29 @@ def category_state_revenue_pivot_frame(star: SalesStar) -> DataFrame:
 
 
 def win_loss_rates_frame(star: SalesStar) -> DataFrame:
-    per_key = star.opportunities_fact.groupBy("sales_rep_key").agg(M.won().alias("won"), M.lost().alias("lost"))
-    named = per_key.join(star.dim_sales_rep, "sales_rep_key", "left")
-    out = named.groupBy("salesrep").agg(F.sum("won").cast("bigint").alias("won"), F.sum("lost").cast("bigint").alias("lost"))
+    """Per rep (a rep without a key, i.e. NULL, is its own group). Rep text and rep key identify
+    each other, so opportunity lines are grouped by the text without the dimension."""
+    out = star.opportunity_lines.groupBy("salesrep").agg(M.won().alias("won"), M.lost().alias("lost"))
     closed = F.col("won") + F.col("lost")
     return out.withColumns({"win_rate": M.ratio("won", closed), "loss_rate": M.ratio("lost", closed)})
 
 
 def dim_sales_rep_detail_frame(star: SalesStar) -> DataFrame:
-    facts = star.orders_fact
-    per_rep = facts.groupBy("sales_rep_key").agg(M.money_sum("order_amt").alias("revenue"), M.rows().alias("order_count"))
-    per_rep_customer = facts.where(F.col("sales_rep_key").isNotNull()).groupBy("sales_rep_key", "customer_id").agg(
-        F.sum("order_amt").alias("__rev")
-    )
+    """Per rep key: the state with the largest revenue among the rep's orders of customers with
+    a known state, revenue, order count and win rate. Facts are aggregated per rep first and
+    joined to the rep dimension by rep text (each rep text has exactly one key)."""
+    lines = star.order_lines.where(F.col("salesrep").isNotNull())
+    per_rep = lines.groupBy("salesrep").agg(M.money_sum("order_amt").alias("revenue"), M.rows().alias("order_count"))
+    per_rep_customer = lines.groupBy("salesrep", "customer_id").agg(F.sum("order_amt").alias("__rev"))
     states = star.dim_customer.where(F.col("state").isNotNull()).select("customer_id", "state")
-    per_rep_state = per_rep_customer.join(states, "customer_id").groupBy("sales_rep_key", "state").agg(F.sum("__rev").alias("__rev"))
-    region = keep_first(per_rep_state, ["sales_rep_key"], [F.col("__rev").desc_nulls_last(), F.col("state").asc()]).select(
-        "sales_rep_key", F.col("state").alias("region")
+    per_rep_state = per_rep_customer.join(states, "customer_id").groupBy("salesrep", "state").agg(F.sum("__rev").alias("__rev"))
+    region = keep_first(per_rep_state, ["salesrep"], [F.col("__rev").desc_nulls_last(), F.col("state").asc()]).select(
+        "salesrep", F.col("state").alias("region")
     )
-    rates = star.opportunities_fact.groupBy("sales_rep_key").agg(M.won().alias("__won"), M.lost().alias("__lost"))
-    out = (
-        star.dim_sales_rep.join(region, "sales_rep_key", "left")
-        .join(per_rep, "sales_rep_key", "left")
-        .join(rates, "sales_rep_key", "left")
+    rates = star.opportunity_lines.where(F.col("salesrep").isNotNull()).groupBy("salesrep").agg(
+        M.won().alias("__won"), M.lost().alias("__lost")
     )
+    out = star.dim_sales_rep.join(region, "salesrep", "left").join(per_rep, "salesrep", "left").join(rates, "salesrep", "left")
     return out.select(
         "sales_rep_key",
         "salesrep",
@@ -217,8 +216,9 @@ def dim_sales_rep_detail_frame(star: SalesStar) -> DataFrame:
 
 
 def rep_quarter_leaderboard_frame(star: SalesStar, k: int = 3) -> DataFrame:
-    per_key_date = star.orders_fact.groupBy("sales_rep_key", "date_key").agg(F.sum("order_amt").alias("__rev"))
-    joined = per_key_date.join(star.dim_sales_rep, "sales_rep_key").join(star.dim_date.select("date_key", "year", "quarter"), "date_key")
+    lines = star.order_lines.where(F.col("salesrep").isNotNull())
+    per_rep_date = lines.groupBy("salesrep", "date_key").agg(F.sum("order_amt").alias("__rev"))
+    joined = per_rep_date.join(star.dim_date.select("date_key", "year", "quarter"), "date_key")
     sums = joined.groupBy("year", "quarter", "salesrep").agg(M.money_sum("__rev").alias("revenue"))
     w = Window.partitionBy("year", "quarter").orderBy(F.col("revenue").desc_nulls_last(), F.col("salesrep").asc_nulls_first())
     return (
@@ -232,16 +232,16 @@ def rep_quarter_leaderboard_frame(star: SalesStar, k: int = 3) -> DataFrame:
 
 
 def open_deal_value_frame(star: SalesStar) -> DataFrame:
-    opened = star.opportunities_fact.where(M.is_open("status"))
+    opened = star.opportunity_lines.where(M.is_open("status"))
     return opened.groupBy("state").agg(M.rows().alias("open_opportunities"), M.money_sum("amount").alias("open_value"))
 
 
 def stage_distribution_frame(star: SalesStar) -> DataFrame:
-    return star.opportunities_fact.groupBy("status").agg(M.rows().alias("opportunities"), M.money_sum("amount").alias("total_amount"))
+    return star.opportunity_lines.groupBy("status").agg(M.rows().alias("opportunities"), M.money_sum("amount").alias("total_amount"))
 
 
 def quarterly_win_rate_trend_frame(star: SalesStar) -> DataFrame:
-    dated = star.opportunities_fact.where(F.col("date").isNotNull())
+    dated = star.opportunity_lines.where(F.col("date").isNotNull())
     out = dated.groupBy(F.year("date").alias("year"), F.quarter("date").alias("quarter")).agg(
         M.rows().alias("opportunities"), M.won().alias("won"), M.lost().alias("lost")
     )
@@ -263,12 +263,12 @@ def opportunity_conversion_frame(star: SalesStar, within_days: int = CONVERSION_
     per opportunity, whatever the number of orders."""
     width = within_days + 1
     epoch = F.lit(dt.date(1970, 1, 1))
-    days = star.orders_fact.where(F.col("date_key").isNotNull()).select("customer_id", key_to_date("date_key").alias("__day")).distinct()
+    days = star.order_lines.where(F.col("date_key").isNotNull()).select("customer_id", key_to_date("date_key").alias("__day")).distinct()
     buckets = days.groupBy("customer_id", F.floor(F.datediff("__day", epoch) / width).alias("__bucket")).agg(
         F.collect_list("__day").alias("__days")
     )
     # Opportunities of one customer on one day share the answer: match each such pair once.
-    opps = star.opportunities_fact.where(F.col("date").isNotNull()).groupBy("customer_id", "date").agg(M.rows().alias("__n"))
+    opps = star.opportunity_lines.where(F.col("date").isNotNull()).groupBy("customer_id", "date").agg(M.rows().alias("__n"))
     opps = opps.withColumn("__b0", F.floor(F.datediff("date", epoch) / width))
     probes = opps.select("customer_id", "date", "__n", F.explode(F.array(F.col("__b0"), F.col("__b0") + 1)).alias("__bucket"))
     matched = probes.join(buckets, ["customer_id", "__bucket"], "left").withColumn(
@@ -296,7 +296,7 @@ def opportunity_conversion_frame(star: SalesStar, within_days: int = CONVERSION_
 
 
 def _period_revenue(star: SalesStar, keys, order) -> DataFrame:
-    per_day = star.orders_fact.groupBy("date_key").agg(M.rows().alias("__n"), F.sum("order_amt").alias("__rev"))
+    per_day = star.order_lines.groupBy("date_key").agg(M.rows().alias("__n"), F.sum("order_amt").alias("__rev"))
     joined = per_day.join(star.dim_date.select("date_key", *keys), "date_key")
     out = joined.groupBy(*keys).agg(F.sum("__n").cast("bigint").alias("orders"), M.money_sum("__rev").alias("revenue"))
     return out.orderBy(*order)
@@ -321,7 +321,7 @@ def revenue_by_day_of_week_frame(star: SalesStar) -> DataFrame:
 def running_revenue_ytd_frame(star: SalesStar) -> DataFrame:
     """Daily revenue with a running total that restarts each year. The window holds one row per
     day of one year."""
-    per_day = star.orders_fact.groupBy("date_key").agg(F.sum("order_amt").alias("__rev"))
+    per_day = star.order_lines.groupBy("date_key").agg(F.sum("order_amt").alias("__rev"))
     daily = per_day.join(star.dim_date.select("date_key", "date", "year"), "date_key").select(
         "date", "year", F.coalesce(F.col("__rev"), F.lit(0)).cast(M.TOTAL).alias("revenue")
     )
@@ -333,10 +333,10 @@ def monthly_sales_trend_frame(star: SalesStar, start: dt.date = dt.date(2021, 1,
     """Revenue of every month from ``start`` to ``end`` (inclusive, by month), empty months as
     0, with the change and growth on the previous month. Dates outside the range are left out."""
     first, last = F.lit(start).cast("date"), F.lit(end).cast("date")
-    months = star.orders_fact.sparkSession.range(1).select(
+    months = star.order_lines.sparkSession.range(1).select(
         F.explode(F.sequence(F.trunc(first, "month"), F.trunc(last, "month"), F.expr("INTERVAL 1 MONTH"))).alias("month")
     )
-    per_day = star.orders_fact.groupBy("date_key").agg(F.sum("order_amt").alias("__rev"))
+    per_day = star.order_lines.groupBy("date_key").agg(F.sum("order_amt").alias("__rev"))
     dated = per_day.join(star.dim_date.select("date_key", "date"), "date_key")
     in_range = dated.where((F.col("date") >= F.trunc(first, "month")) & (F.col("date") <= F.last_day(last)))
     per_month = in_range.groupBy(F.trunc("date", "month").alias("month")).agg(F.sum("__rev").alias("__rev"))
@@ -357,7 +357,7 @@ def monthly_sales_trend_frame(star: SalesStar, start: dt.date = dt.date(2021, 1,
 def revenue_rollup_state_year_frame(star: SalesStar) -> DataFrame:
     """Revenue by (state, year) with state subtotals and a grand total. The rollup runs over the
     (state, year) aggregate, not over the facts."""
-    facts = star.orders_fact.join(star.dim_customer.select("customer_id", "state"), "customer_id").join(
+    facts = star.order_lines.join(star.dim_customer.select("customer_id", "state"), "customer_id").join(
         star.dim_date.select("date_key", "year"), "date_key"
     )
     base = facts.groupBy("state", "year").agg(F.sum("order_amt").alias("__rev"))
@@ -381,19 +381,19 @@ SKETCH_RSD = 0.005
 
 
 def approx_customers_by_state_frame(star: SalesStar) -> DataFrame:
-    facts = star.orders_fact.join(star.dim_customer.select("customer_id", "state"), "customer_id")
+    facts = star.order_lines.join(star.dim_customer.select("customer_id", "state"), "customer_id")
     return facts.groupBy("state").agg(F.approx_count_distinct("customer_id", SKETCH_RSD).cast("bigint").alias("approx_customers"))
 
 
 def approx_distinct_products_by_rep_frame(star: SalesStar) -> DataFrame:
-    facts = star.orders_fact.join(star.dim_sales_rep, "sales_rep_key")
+    facts = star.order_lines.where(F.col("salesrep").isNotNull())
     return facts.groupBy("salesrep").agg(F.approx_count_distinct("product_id", SKETCH_RSD).cast("bigint").alias("approx_products"))
 
 
 def deal_size_quantiles_frame(star: SalesStar, accuracy: int = 10000) -> DataFrame:
     """Median and 90th percentile of order amounts per customer state, from a mergeable
     quantile sketch (rank error 1/accuracy); each value is one of the group's amounts."""
-    facts = star.orders_fact.where(F.col("order_amt").isNotNull()).join(star.dim_customer.select("customer_id", "state"), "customer_id")
+    facts = star.order_lines.where(F.col("order_amt").isNotNull()).join(star.dim_customer.select("customer_id", "state"), "customer_id")
     q = F.percentile_approx("order_amt", [0.5, 0.9], accuracy)
     out = facts.groupBy("state").agg(F.count("order_amt").alias("orders"), q.alias("__q"))
     return out.select(

@@ -203,6 +203,28 @@ def opportunity_customer_conformance_frame(star: SalesStar) -> DataFrame:
     )
 
 
+def large_deal_monitor_frame(star: SalesStar) -> DataFrame:
+    """Orders and opportunities flagged as suspiciously large, for review. Read from silver,
+    because the facts keep the rows but not the flag."""
+    orders = star.silver_orders.where(F.col("is_large_deal_suspicious")).select(
+        F.lit("order").alias("source"),
+        F.col("orderid").cast("string").alias("record_id"),
+        "customerid",
+        F.col("orderamt").alias("amount"),
+        F.col("orderdate").alias("date"),
+        "salesrep",
+    )
+    opportunities = star.silver_opportunities.where(F.col("is_large_deal_suspicious")).select(
+        F.lit("opportunity").alias("source"),
+        F.col("opportunityid").alias("record_id"),
+        "customerid",
+        "amount",
+        "date",
+        "salesrep",
+    )
+    return orders.unionByName(opportunities)
+
+
 def rep_spelling_variants_frame(bronze_orders: DataFrame, bronze_opportunities: DataFrame) -> DataFrame:
     """Rep names written in several ways in the latest order and opportunity loads. Raw values
     are counted first, so the grouping by canonical name works on distinct spellings only."""
@@ -279,6 +301,11 @@ def opportunity_customer_conformance(spark: SparkSession, source_dir: str) -> Da
     return opportunity_customer_conformance_frame(SalesStar.from_dir(spark, source_dir))
 
 
+def large_deal_monitor(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders and opportunities above the large-deal limit, for review."""
+    return large_deal_monitor_frame(SalesStar.from_dir(spark, source_dir))
+
+
 def rep_spelling_variants(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales rep names written in several ways in the current orders and opportunities."""
     return rep_spelling_variants_frame(read_source(spark, source_dir, "bronze_orders"), read_source(spark, source_dir, "bronze_opportunities"))

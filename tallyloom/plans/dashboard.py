@@ -18,28 +18,30 @@ def customer_count_frame(star: SalesStar) -> DataFrame:
 
 def sales_by_month_name_frame(star: SalesStar) -> DataFrame:
     """Revenue per month name with all years merged, sorted by the name as text."""
-    joined = star.orders_fact.join(star.dim_date.select("date_key", "month_name"), "date_key")
+    joined = star.order_lines.join(star.dim_date.select("date_key", "month_name"), "date_key")
     return joined.groupBy("month_name").agg(M.money_sum("order_amt").alias("total_sales")).orderBy("month_name")
 
 
 def revenue_by_state_frame(star: SalesStar) -> DataFrame:
     """Revenue per customer state; facts of customers outside dim_customer are left out."""
-    joined = star.orders_fact.join(star.dim_customer.select("customer_id", "state"), "customer_id")
+    joined = star.order_lines.join(star.dim_customer.select("customer_id", "state"), "customer_id")
     return joined.groupBy("state").agg(M.money_sum("order_amt").alias("total_revenue"))
 
 
 def revenue_by_rep_frame(star: SalesStar) -> DataFrame:
-    joined = star.orders_fact.join(star.dim_sales_rep, "sales_rep_key")
-    return joined.groupBy("salesrep").agg(M.money_sum("order_amt").alias("TopSales"))
+    """Revenue per rep. Every non-NULL rep value has a key in dim_sales_rep and a NULL rep has
+    none, so grouping order lines by their rep text equals joining facts through the key."""
+    lines = star.order_lines.where(F.col("salesrep").isNotNull())
+    return lines.groupBy("salesrep").agg(M.money_sum("order_amt").alias("TopSales"))
 
 
 def opportunity_funnel_frame(star: SalesStar) -> DataFrame:
-    return star.opportunities_fact.groupBy("status").agg(F.count("opportunity_id").cast("bigint").alias("opps"))
+    return star.opportunity_lines.groupBy("status").agg(F.count("opportunity_id").cast("bigint").alias("opps"))
 
 
 def top_customers_frame(star: SalesStar, k: int = 5) -> DataFrame:
     """The k customer names with the highest exact revenue, ties by name; namesakes merge."""
-    joined = star.orders_fact.join(star.dim_customer.select("customer_id", "customer_name"), "customer_id")
+    joined = star.order_lines.join(star.dim_customer.select("customer_id", "customer_name"), "customer_id")
     sums = joined.groupBy("customer_name").agg(F.sum("order_amt").alias("__total"))
     top = sums.orderBy(F.col("__total").desc_nulls_last(), F.col("customer_name").asc_nulls_first()).limit(k)
     return top.select("customer_name", M.round_money("__total").alias("Top_Customer"))
@@ -49,8 +51,8 @@ def executive_kpis_frame(star: SalesStar) -> DataFrame:
     """Rounded revenue, order count, exact mean deal size rounded, and the unrounded value of
     every opportunity fact whatever its status. One aggregate over the order fact; the pipeline
     value is an uncorrelated scalar subquery over the opportunity fact."""
-    pipeline = star.opportunities_fact.select(M.money_sum("amount")).scalar()
-    orders = star.orders_fact.agg(
+    pipeline = star.opportunity_lines.select(M.money_sum("amount")).scalar()
+    orders = star.order_lines.agg(
         F.sum("order_amt").alias("__total"),
         F.count("order_id").cast("bigint").alias("Total_Orders"),
         F.count("order_amt").alias("__amounts"),
@@ -106,7 +108,7 @@ DATASETS = {
     "dim_product": lambda star: star.dim_product,
     "dim_sales_rep": lambda star: star.dim_sales_rep,
     "sales_by_month_name": sales_by_month_name_frame,
-    "orders_fact": lambda star: star.orders_fact,
+    "orders_fact": lambda star: star.order_lines,
     "revenue_by_state": revenue_by_state_frame,
     "revenue_by_rep": revenue_by_rep_frame,
     "opportunity_funnel": opportunity_funnel_frame,

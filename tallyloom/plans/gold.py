@@ -14,15 +14,15 @@ from pyspark.sql import functions as F
 from tallyloom.functions.text import clean_text
 from tallyloom.operators.dimensional import (
     build_dimension,
-    build_fact,
     calendar_dimension,
     conformed_members,
     key_lookup,
+    project,
     surrogate_keys,
 )
 from tallyloom.operators.snapshots import keep_first
 from tallyloom.plans.silver import build_silver_customers, build_silver_opportunities, build_silver_orders
-from tallyloom.sources.tables import read_source
+from tallyloom.sources.tables import read_source, shared_dir
 
 DIMENSIONS = ("dim_customer", "dim_sales_rep", "dim_product", "dim_date", "dim_phase")
 FACTS = ("orders_fact", "opportunities_fact")
@@ -56,12 +56,13 @@ def build_dim_phase(silver_opportunities: DataFrame) -> DataFrame:
     return build_dimension(silver_opportunities, ["opportunityid_is_null"], {"phase": "phase", "status_clean": "status"})
 
 
-def build_orders_fact(silver_orders: DataFrame, dim_sales_rep: DataFrame) -> DataFrame:
+def build_order_lines(silver_orders: DataFrame) -> DataFrame:
+    """The rows of the order fact before the rep key is attached: orders with an id and a known
+    customer, nothing else filtered. Reports that do not group by rep read these directly, so
+    they do not depend on the rep dimension."""
     gated = silver_orders.where(~F.col("orderid_is_null") & ~F.col("is_orphan"))
-    with_key = key_lookup(gated, dim_sales_rep, "salesrep", "sales_rep_key")
-    return build_fact(
-        with_key,
-        [],
+    return project(
+        gated,
         {
             "customerid": "customer_id",
             "orderid": "order_id",
@@ -69,17 +70,17 @@ def build_orders_fact(silver_orders: DataFrame, dim_sales_rep: DataFrame) -> Dat
             "date_key": "date_key",
             "quantity": "quantity",
             "orderamt": "order_amt",
-            "sales_rep_key": "sales_rep_key",
+            "salesrep": "salesrep",
         },
     )
 
 
-def build_opportunities_fact(silver_opportunities: DataFrame, dim_sales_rep: DataFrame) -> DataFrame:
+def build_opportunity_lines(silver_opportunities: DataFrame) -> DataFrame:
+    """The rows of the opportunity fact before the rep key is attached: opportunities with an id
+    whose customer has orders."""
     gated = silver_opportunities.where(~F.col("opportunityid_is_null") & ~F.col("is_orphan"))
-    with_key = key_lookup(gated, dim_sales_rep, "salesrep", "sales_rep_key")
-    return build_fact(
-        with_key,
-        [],
+    return project(
+        gated,
         {
             "customerid": "customer_id",
             "opportunityid": "opportunity_id",
@@ -88,12 +89,25 @@ def build_opportunities_fact(silver_opportunities: DataFrame, dim_sales_rep: Dat
             "amount": "amount",
             "phase": "phase",
             "status_clean": "status",
-            "sales_rep_key": "sales_rep_key",
+            "salesrep": "salesrep",
             "date_key": "date_key",
         },
     )
 
 
+ORDER_FACT_COLUMNS = ["customer_id", "order_id", "product_id", "date_key", "quantity", "order_amt", "sales_rep_key"]
+OPPORTUNITY_FACT_COLUMNS = ["customer_id", "opportunity_id", "state", "date", "amount", "phase", "status", "sales_rep_key", "date_key"]
+
+
+def build_orders_fact(order_lines: DataFrame, dim_sales_rep: DataFrame) -> DataFrame:
+    """Order lines with the rep key; a NULL rep matches nothing and gets a NULL key."""
+    return key_lookup(order_lines, dim_sales_rep, "salesrep", "sales_rep_key").select(*ORDER_FACT_COLUMNS)
+
+
+def build_opportunities_fact(opportunity_lines: DataFrame, dim_sales_rep: DataFrame) -> DataFrame:
+    return key_lookup(opportunity_lines, dim_sales_rep, "salesrep", "sales_rep_key").select(*OPPORTUNITY_FACT_COLUMNS)
+
+
 def build_dim_product_detail(dim_product: DataFrame, product_master: DataFrame) -> DataFrame:
     """Product name and category from the catalogue. Catalogue ids are matched trimmed and
     lower-cased; of several rows for one id the latest ``updated_at`` wins (NULL earliest), ties
@@ -113,28 +127,39 @@ class SalesStar:
         bronze_orders: DataFrame,
         bronze_opportunities: DataFrame,
         product_master: DataFrame | None = None,
+        share_silver: bool = False,
     ):
         self.bronze_customers = bronze_customers
         self.bronze_orders = bronze_orders
         self.bronze_opportunities = bronze_opportunities
         self.product_master = product_master
+        self.share_silver = share_silver
+
+    def _shared(self, df: DataFrame) -> DataFrame:
+        """A silver table read by several dependants is computed once: checkpointed to the
+        shared folder, which also cuts its lineage back to the raw loads."""
+        if not self.share_silver:
+            return df
+        shared_dir(df.sparkSession)
+        return df.checkpoint(eager=True)
 
     @classmethod
-    def from_dir(cls, spark: SparkSession, source_dir: str) -> "SalesStar":
+    def from_dir(cls, spark: SparkSession, source_dir: str, share_silver: bool = True) -> "SalesStar":
         return cls(
             read_source(spark, source_dir, "bronze_customers"),
             read_source(spark, source_dir, "bronze_orders"),
             read_source(spark, source_dir, "bronze_opportunities"),
             read_source(spark, source_dir, "product_master"),
+            share_silver,
         )
 
     @cached_property
     def silver_customers(self) -> DataFrame:
-        return build_silver_customers(self.bronze_customers)
+        return self._shared(build_silver_customers(self.bronze_customers))
 
     @cached_property
     def silver_orders(self) -> DataFrame:
-        return build_silver_orders(self.bronze_orders, self.silver_customers)
+        return self._shared(build_silver_orders(self.bronze_orders, self.silver_customers))
 
     @cached_property
     def silver_opportunities(self) -> DataFrame:
@@ -160,13 +185,21 @@ class SalesStar:
     def dim_phase(self) -> DataFrame:
         return build_dim_phase(self.silver_opportunities)
 
+    @cached_property
+    def order_lines(self) -> DataFrame:
+        return build_order_lines(self.silver_orders)
+
+    @cached_property
+    def opportunity_lines(self) -> DataFrame:
+        return build_opportunity_lines(self.silver_opportunities)
+
     @cached_property
     def orders_fact(self) -> DataFrame:
-        return build_orders_fact(self.silver_orders, self.dim_sales_rep)
+        return build_orders_fact(self.order_lines, self.dim_sales_rep)
 
     @cached_property
     def opportunities_fact(self) -> DataFrame:
-        return build_opportunities_fact(self.silver_opportunities, self.dim_sales_rep)
+        return build_opportunities_fact(self.opportunity_lines, self.dim_sales_rep)
 
     @cached_property
     def dim_product_detail(self) -> DataFrame:
@@ -183,17 +216,17 @@ class SalesStar:
 
 def silver_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Latest customer snapshot, one row per raw id, cleaned and flagged."""
-    return SalesStar.from_dir(spark, source_dir).silver_customers
+    return SalesStar.from_dir(spark, source_dir, share_silver=False).silver_customers
 
 
 def silver_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Latest order snapshot, one row per raw id, typed and flagged."""
-    return SalesStar.from_dir(spark, source_dir).silver_orders
+    return SalesStar.from_dir(spark, source_dir, share_silver=False).silver_orders
 
 
 def silver_opportunities(spark: SparkSession, source_dir: str) -> DataFrame:
     """Latest opportunity snapshot, one row per raw id, with a clean stage label and flags."""
-    return SalesStar.from_dir(spark, source_dir).silver_opportunities
+    return SalesStar.from_dir(spark, source_dir, share_silver=False).silver_opportunities
 
 
 def dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:

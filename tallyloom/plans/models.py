@@ -26,7 +26,7 @@ FEATURES = ("log_revenue", "log_orders")
 def customer_features(star: SalesStar) -> DataFrame:
     """Per dimension customer with at least one order fact: log(1 + max(revenue, 0)) and
     log(1 + orders), revenue summing non-NULL amounts (0 when all are NULL)."""
-    per_customer = star.orders_fact.groupBy("customer_id").agg(
+    per_customer = star.order_lines.groupBy("customer_id").agg(
         F.coalesce(F.sum("order_amt"), F.lit(0)).alias("__rev"), M.rows().alias("__n")
     )
     joined = star.dim_customer.select("customer_id").join(per_customer, "customer_id")
@@ -87,7 +87,7 @@ def kmeans_fixed_point(features: DataFrame, k: int = SEGMENTS, seed: int = 7, ma
 
 
 def customer_segments_frame(star: SalesStar, k: int = SEGMENTS) -> DataFrame:
-    spark = star.orders_fact.sparkSession
+    spark = star.order_lines.sparkSession
     shared_dir(spark)
     features = customer_features(star).checkpoint(eager=True)
     centroids = kmeans_fixed_point(features, k)
