@@ -88,10 +88,11 @@ def test_plans_have_no_python_or_cartesian_product(spark, odd, fn):
 
 
 def test_scans_read_only_what_a_report_needs(spark, odd):
-    customers_only = dashboard.customer_count(spark, odd)._jdf.queryExecution().executedPlan().toString()
+    star = SalesStar.from_dir(spark, odd, share_silver=False)
+    customers_only = dashboard.customer_count_frame(star)._jdf.queryExecution().executedPlan().toString()
     assert "bronze_customers" in customers_only
     assert "bronze_orders" not in customers_only and "product_master" not in customers_only
     # The newest-load subquery reads the stamp column alone.
     assert "ReadSchema: struct<ingestion_timestamp:timestamp>" in customers_only
-    funnel = dashboard.opportunity_funnel(spark, odd)._jdf.queryExecution().executedPlan().toString()
+    funnel = dashboard.opportunity_funnel_frame(star)._jdf.queryExecution().executedPlan().toString()
     assert "product_master" not in funnel
