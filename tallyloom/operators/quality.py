@@ -8,10 +8,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.ordering import asc_nulls_last
 from tallyloom.functions.text import is_placeholder
 from tallyloom.functions.util import as_col
 
@@ -60,12 +59,29 @@ def flag_orphans(df: DataFrame, key: str, parent: DataFrame, parent_key: str, na
     return df.join(keys, key, "left").withColumn(name, F.col(marker).isNull()).drop(marker)
 
 
-def flag_duplicates(df: DataFrame, key: str, order_cols, name: str = "is_duplicate") -> DataFrame:
-    """Add ``name``: true on every row but the first among rows sharing ``key``, first by
-    ``order_cols`` ascending, NULLs last. Applied after one-row-per-raw-key, so a key's group is
-    the handful of raw spellings that clean to it."""
-    w = Window.partitionBy(key).orderBy(*asc_nulls_last(order_cols))
-    return df.withColumn(name, F.row_number().over(w) > 1)
+def nulls_last_key(cols) -> Column:
+    """A struct that sorts like ``cols`` ascending with NULLs last: each column is preceded by
+    its NULL marker, so ``min`` of the struct picks the first row of that order."""
+    fields = []
+    for i, c in enumerate(cols):
+        col = as_col(c)
+        fields += [col.isNull().alias(f"n{i}"), col.alias(f"v{i}")]
+    return F.struct(*fields)
+
+
+def flag_duplicates(df: DataFrame, key: str, order_cols, tiebreak: str, name: str = "is_duplicate") -> DataFrame:
+    """Add ``name``: true on every row but the first among rows sharing ``key`` (all NULL keys
+    share one group), first by ``order_cols`` ascending with NULLs last, then by ``tiebreak``,
+    a column unique per row.
+
+    The first row of each key is found by an aggregate (partial aggregation before the shuffle)
+    and joined back on the key, so a key holding a large share of the rows, such as every id
+    that fails to convert, is never sorted inside one window task; the join of a hot key meets
+    a single row, which adaptive execution splits or broadcasts."""
+    order = nulls_last_key([*order_cols, tiebreak])
+    firsts = df.groupBy(F.col(key).alias("__key")).agg(F.min(order).alias("__first"))
+    joined = df.join(firsts, df[key].eqNullSafe(firsts["__key"]), "inner")
+    return joined.withColumn(name, ~order.eqNullSafe(F.col("__first"))).drop("__key", "__first")
 
 
 @dataclass(frozen=True)

@@ -55,7 +55,7 @@ def _with_columns_in_place(df: DataFrame, replacements: dict) -> DataFrame:
 
 
 def build_silver_customers(bronze_customers: DataFrame) -> DataFrame:
-    rows = current_rows(bronze_customers, "customerid", CUSTOMER_COLUMNS)
+    rows = current_rows(bronze_customers, "customerid", CUSTOMER_COLUMNS).withColumn("__raw_key", F.col("customerid"))
     cleaned = _with_columns_in_place(
         rows,
         {
@@ -68,7 +68,7 @@ def build_silver_customers(bronze_customers: DataFrame) -> DataFrame:
     flagged = cleaned.withColumns(
         {"customerid_is_null": F.col("customerid").isNull(), "customername_is_null": F.col("customername").isNull()}
     )
-    flagged = flag_duplicates(flagged, "customerid", ["customername", "city", "state", "postcode"])
+    flagged = flag_duplicates(flagged, "customerid", ["customername", "city", "state", "postcode"], "__raw_key").drop("__raw_key")
     return flagged.withColumn("invalid_state", outside_domain("state"))
 
 
@@ -76,7 +76,7 @@ def build_silver_orders(bronze_orders: DataFrame, silver_customers: DataFrame) -
     rows = current_rows(bronze_orders, "orderid", ORDER_COLUMNS)
     raw_date_missing = F.col("orderdate").isNull()
     typed = _with_columns_in_place(
-        rows.withColumn("__orderdate_raw_null", raw_date_missing),
+        rows.withColumns({"__orderdate_raw_null": raw_date_missing, "__raw_key": F.col("orderid")}),
         {
             "orderid": to_bigint("orderid"),
             "customerid": clean_text("customerid"),
@@ -98,7 +98,7 @@ def build_silver_orders(bronze_orders: DataFrame, silver_customers: DataFrame) -
             "salesrep_is_null": F.col("salesrep").isNull(),
         }
     ).drop("__orderdate_raw_null")
-    flagged = flag_duplicates(flagged, "orderid", [c for c in ORDER_COLUMNS if c != "orderid"])
+    flagged = flag_duplicates(flagged, "orderid", [c for c in ORDER_COLUMNS if c != "orderid"], "__raw_key").drop("__raw_key")
     flagged = flagged.withColumns({"quantity_invalid": below("quantity", 1), "orderamt_invalid": below("orderamt", 0)})
     order = flagged.columns
     flagged = flag_orphans(flagged, "customerid", silver_customers, "customerid").select(*order, "is_orphan")
@@ -115,7 +115,7 @@ def build_silver_opportunities(bronze_opportunities: DataFrame, silver_orders: D
     """Opportunities are checked against the customers of cleansed orders: a prospect whose
     customer has no order is an orphan here (``opportunity_customer_conformance`` checks against
     the customer table instead). Their state is lower-cased and not validated."""
-    rows = current_rows(bronze_opportunities, "opportunityid", OPPORTUNITY_COLUMNS)
+    rows = current_rows(bronze_opportunities, "opportunityid", OPPORTUNITY_COLUMNS).withColumn("__raw_key", F.col("opportunityid"))
     typed = _with_columns_in_place(
         rows,
         {
@@ -135,7 +135,9 @@ def build_silver_opportunities(bronze_opportunities: DataFrame, silver_orders: D
             "salesrep_is_null": F.col("salesrep").isNull(),
         }
     )
-    flagged = flag_duplicates(flagged, "opportunityid", [c for c in OPPORTUNITY_COLUMNS if c != "opportunityid"])
+    flagged = flag_duplicates(flagged, "opportunityid", [c for c in OPPORTUNITY_COLUMNS if c != "opportunityid"], "__raw_key").drop(
+        "__raw_key"
+    )
     flagged = flagged.withColumn("amount_invalid", below("amount", 0))
     order = flagged.columns
     flagged = flag_orphans(flagged, "customerid", silver_orders, "customerid").select(*order, "is_orphan")

@@ -65,10 +65,19 @@ def test_keep_latest_prefers_newest_then_smallest_nulls_last(spark):
 
 
 def test_flag_duplicates_marks_all_but_first(spark):
-    rows = [("c1", "b"), ("c1", "a"), ("c1", None), ("c2", "x"), (None, "y")]
-    df = spark.createDataFrame(rows, "k string, v string")
-    got = {(r["k"], r["v"]): r["is_duplicate"] for r in flag_duplicates(df, "k", ["v"]).collect()}
-    assert got == {("c1", "a"): False, ("c1", "b"): True, ("c1", None): True, ("c2", "x"): False, (None, "y"): False}
+    rows = [("c1", "b", 1), ("c1", "a", 2), ("c1", None, 3), ("c2", "x", 4), (None, "y", 5), ("c3", "same", 7), ("c3", "same", 6)]
+    df = spark.createDataFrame(rows, "k string, v string, id int")
+    got = {r["id"]: r["is_duplicate"] for r in flag_duplicates(df, "k", ["v"], "id").collect()}
+    assert got == {1: True, 2: False, 3: True, 4: False, 5: False, 6: False, 7: True}
+
+
+def test_flag_duplicates_with_a_hot_null_key(spark):
+    rows = [(None, i % 7, i) for i in range(3000)] + [("k", 1, 9999)]
+    df = spark.createDataFrame(rows, "k string, v int, id int").repartition(8)
+    flagged = flag_duplicates(df, "k", ["v"], "id")
+    firsts = [r["id"] for r in flagged.where(~F.col("is_duplicate")).collect()]
+    assert sorted(firsts) == [0, 9999]
+    assert flagged.count() == 3001
 
 
 def test_flag_orphans_never_multiplies_rows(spark):
