@@ -135,16 +135,18 @@ def hourly_record_counts(streams: dict[str, DataFrame]) -> DataFrame:
 
 
 def daily_revenue_with_lateness(stream: DataFrame, lateness: str = "30 days") -> DataFrame:
-    """Daily revenue by order date. Order dates are event time; the watermark trails the newest
-    order date seen by ``lateness``, and records for a day whose window has closed are dropped."""
-    dated = stream.select(strict_date("orderdate").cast("timestamp").alias("__event"), to_money("orderamt").alias("__amt")).where(
-        F.col("__event").isNotNull()
-    )
+    """Daily revenue by order date. Order dates are event time (midnight UTC of the day); the
+    watermark trails the newest order date seen by ``lateness``, and records for a day whose
+    window has closed are dropped."""
+    day = strict_date("orderdate")
+    dated = stream.select(
+        F.timestamp_seconds(F.unix_date(day).cast("bigint") * 86400).alias("__event"), to_money("orderamt").alias("__amt")
+    ).where(F.col("__event").isNotNull())
     return (
         dated.withWatermark("__event", lateness)
         .groupBy(F.window("__event", "1 day").alias("w"))
         .agg(F.count(F.lit(1)).alias("orders"), M.money_sum("__amt").alias("revenue"))
-        .select(F.to_date(F.col("w.start")).alias("order_date"), "orders", "revenue")
+        .select(F.date_from_unix_date(F.floor(F.unix_seconds(F.col("w.start")) / 86400).cast("int")).alias("order_date"), "orders", "revenue")
     )
 
 
