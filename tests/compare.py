@@ -37,6 +37,21 @@ def spark_rows(df):
     return [tuple(normalise(x) for x in r) for r in df.collect()]
 
 
+def duckdb_columns(sql: str, source_dir: str, tables=RAW_TABLES):
+    """Column names of the statement's result."""
+    import duckdb
+
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in tables:
+        path = os.path.join(source_dir, f"{t}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    names = [d[0] for d in con.execute(f"SELECT * FROM ({sql}) LIMIT 0").description]
+    con.close()
+    return names
+
+
 def duckdb_rows(sql: str, source_dir: str, tables=RAW_TABLES):
     import duckdb
 
