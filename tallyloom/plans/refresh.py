@@ -116,10 +116,14 @@ def refresh_gold(spark: SparkSession, star: SalesStar, warehouse: str) -> DataFr
 
 
 def gold_star(spark: SparkSession, warehouse: str) -> SalesStar:
-    """A star whose gold tables are read from the warehouse."""
+    """A star whose gold tables are read from the warehouse. Reports that read fact lines get
+    them from the written facts, with the rep text looked up by key."""
     star = SalesStar(None, None, None)
     for name in (*DIMENSIONS, *FACTS):
         star.__dict__[name] = read_table(spark, f"{warehouse}/gold/{name}")
+    reps = star.dim_sales_rep.select("sales_rep_key", "salesrep")
+    for lines, fact in (("order_lines", "orders_fact"), ("opportunity_lines", "opportunities_fact")):
+        star.__dict__[lines] = star.table(fact).join(reps, "sales_rep_key", "left").drop("sales_rep_key")
     return star
 
 

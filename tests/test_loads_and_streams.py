@@ -68,6 +68,18 @@ def test_silver_refresh_is_repeatable_and_reports_missing_tables(spark, scratch)
     assert missing["row_count"] is None and missing["status"] == "missing"
 
 
+def test_dashboard_refresh_writes_every_dataset(spark, scratch):
+    from tallyloom.plans import dashboard
+
+    source = compare.data_dir("sf0.001")
+    rows = {r["dataset"]: r["row_count"] for r in refresh.dashboard_refresh(spark, source, scratch).collect()}
+    assert set(rows) == set(dashboard.DATASETS)
+    assert rows["customer_count"] == 1 and rows["executive_kpis"] == 1
+    written = spark.read.parquet(f"{scratch}/dashboard/revenue_by_state")
+    direct = dashboard.revenue_by_state(spark, source)
+    assert sorted(map(tuple, written.collect()), key=str) == sorted(map(tuple, direct.collect()), key=str)
+
+
 def test_end_to_end_resumes_after_each_layer(spark, scratch):
     source = compare.data_dir("sf0.001")
     tables = {name: read_source(spark, source, t) for name, t in refresh.BRONZE_TABLES.items()}
