@@ -375,19 +375,24 @@ def sales_fact_detail_frame(star: SalesStar) -> DataFrame:
 
 # -- approximate ---------------------------------------------------------------------------
 
-# Relative standard deviation of the distinct-count sketches: about 0.5%, so estimates stay
-# well within 5% and small counts are exact in practice.
-SKETCH_RSD = 0.005
+# Size of the distinct-count sketches (HLL with 2^14 buckets): about 0.8% relative standard
+# error. Small sets are kept as exact lists of hashed values inside the sketch, so counts in the
+# tens are exact; the sketches are mergeable, so per-group sketches can be stored and combined.
+SKETCH_LG_K = 14
+
+
+def approx_distinct(c) -> F.Column:
+    return F.hll_sketch_estimate(F.hll_sketch_agg(c, SKETCH_LG_K)).cast("bigint")
 
 
 def approx_customers_by_state_frame(star: SalesStar) -> DataFrame:
     facts = star.order_lines.join(star.dim_customer.select("customer_id", "state"), "customer_id")
-    return facts.groupBy("state").agg(F.approx_count_distinct("customer_id", SKETCH_RSD).cast("bigint").alias("approx_customers"))
+    return facts.groupBy("state").agg(approx_distinct("customer_id").alias("approx_customers"))
 
 
 def approx_distinct_products_by_rep_frame(star: SalesStar) -> DataFrame:
     facts = star.order_lines.where(F.col("salesrep").isNotNull())
-    return facts.groupBy("salesrep").agg(F.approx_count_distinct("product_id", SKETCH_RSD).cast("bigint").alias("approx_products"))
+    return facts.groupBy("salesrep").agg(approx_distinct("product_id").alias("approx_products"))
 
 
 def deal_size_quantiles_frame(star: SalesStar, accuracy: int = 10000) -> DataFrame:
