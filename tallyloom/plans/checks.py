@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from tallyloom.functions.dates import PLACEHOLDER_DATES, strict_date
 from tallyloom.functions.hashing import source_hash
-from tallyloom.functions.numbers import MONEY, is_decimal_text, is_whole_number_text, to_bigint
+from tallyloom.functions.numbers import is_decimal_text, is_whole_number_text, to_bigint
 from tallyloom.functions.text import canonical_name, title_words
 from tallyloom.operators.conform import enforce_schema
 from tallyloom.operators.quality import (

@@ -5,7 +5,6 @@ reach the driver."""
 
 from __future__ import annotations
 
-import math
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression

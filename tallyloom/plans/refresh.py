@@ -19,7 +19,6 @@ from tallyloom.sources.tables import (
     audit_tables,
     new_warehouse,
     overwrite_table,
-    read_source,
     read_table,
     table_exists,
 )

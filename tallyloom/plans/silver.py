@@ -17,7 +17,7 @@ from tallyloom.operators.quality import (
     outside_domain,
     placeholder_rep,
 )
-from tallyloom.operators.snapshots import STAMP, keep_latest, latest_load
+from tallyloom.operators.snapshots import keep_latest, latest_load
 
 CUSTOMER_COLUMNS = ["customerid", "customername", "city", "state", "postcode"]
 ORDER_COLUMNS = ["orderid", "customerid", "productid", "orderdate", "quantity", "orderamt", "salesrep"]

@@ -5,7 +5,6 @@ import datetime as dt
 import decimal
 import hashlib
 
-from pyspark.sql import functions as F
 
 from tallyloom.functions.dates import calendar_columns, date_key, key_to_date, strict_date
 from tallyloom.functions.hashing import source_hash
