@@ -110,22 +110,22 @@ def write_load(spark: SparkSession, path: str, load: DataFrame, stamp: dt.dateti
 def append_stamped_load(spark: SparkSession, path: str, load: DataFrame) -> DataFrame:
     """Append an already stamped load (rows carry their own ``ingestion_timestamp``, one value),
     at most once per stamp. Returns the history."""
-    first = load.select(STAMP).limit(1).collect()
+    first = load.select(F.unix_micros(STAMP)).limit(1).collect()
     if first:
-        write_load(spark, path, load, first[0][0])
+        stamp = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=first[0][0])
+        write_load(spark, path, load, stamp)
     return read_history(spark, path)
 
 
 def next_stamp(spark: SparkSession, path: str, now: dt.datetime | None = None) -> dt.datetime:
-    """A load stamp later than every stamp in the history: now, or one microsecond after the
-    newest load if the clock is behind."""
+    """A load stamp later than every committed load: now, or one microsecond after the newest
+    load if the clock is behind. Read from the manifest (one row per load), not the data."""
     now = now or dt.datetime.now(dt.timezone.utc)
-    if history_exists(spark, path):
-        newest = spark.read.parquet(path).agg(F.max(STAMP)).first()[0]
-        if newest is not None:
-            newest = newest if newest.tzinfo else newest.replace(tzinfo=dt.timezone.utc)
-            if newest >= now:
-                now = newest + dt.timedelta(microseconds=1)
+    micros = manifest(spark, path).agg(F.unix_micros(F.max(STAMP))).first()[0]
+    if micros is not None:
+        newest = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=micros)
+        if newest >= now:
+            now = newest + dt.timedelta(microseconds=1)
     return now
 
 
