@@ -54,10 +54,12 @@ def land_stream(stream: DataFrame, sink: str, checkpoint: str, trigger_once: boo
     return _run(stream.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint, trigger_once)
 
 
-def dedup_stream(stream: DataFrame, lateness: str = "7 days") -> DataFrame:
+def dedup_stream(stream: DataFrame, lateness: str = "14 days") -> DataFrame:
     """Drop records equal in every column (NULL equal to NULL). Repeats of a record share its
-    load stamp, so the stamp serves as event time and the de-duplication state is dropped once
-    the watermark has passed a load."""
+    load stamp, so the stamp serves as event time and the de-duplication state of a load is
+    dropped once the watermark has passed it. ``lateness`` must cover the longest delay of a
+    retried load behind the newest one (two weekly loads by default); records older than the
+    watermark are not landed."""
     return stream.withWatermark(STAMP, lateness).dropDuplicates(stream.columns)
 
 
