@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +28,7 @@ from tallyloom.operators.snapshots import (
     version_history,
 )
 from tallyloom.plans.silver import CUSTOMER_COLUMNS, OPPORTUNITY_COLUMNS, ORDER_COLUMNS, lower_headers, stage_status
-from tallyloom.sources.tables import new_warehouse, overwrite_table, read_source, read_table
+from tallyloom.sources.tables import new_warehouse, overwrite_table, read_source, read_table, table_exists
 
 # The moment whose order snapshot ``replay_as_of`` returns by default.
 DEFAULT_AS_OF = dt.datetime(2024, 10, 10, 0, 0, 0, tzinfo=dt.timezone.utc)
@@ -132,27 +133,39 @@ def opportunity_stage_history_frame(bronze_opportunities: DataFrame) -> DataFram
 # -- upserts -------------------------------------------------------------------------------
 
 
+def _committed_versions(spark: SparkSession, warehouse: str) -> int | None:
+    """The newest merged version recorded as complete, or None."""
+    try:
+        return spark.read.parquet(f"{warehouse}/_versions").agg(F.max("version")).first()[0]
+    except AnalysisException:
+        return None
+
+
 def upsert_loads_in_order(per_load: DataFrame, key: str, columns, warehouse: str) -> DataFrame:
     """Merge loads into an initially empty table one at a time, in stamp order: matching keys
     are replaced, new keys inserted, absent keys kept. Each merged version is written to the
-    warehouse, which cuts the lineage and lets a stopped run restart from the last version.
+    warehouse and recorded as complete, which cuts the lineage; running again on the same
+    warehouse resumes after the last complete version.
 
     The staged loads are written once, partitioned by load index, so each merge reads only its
     own load."""
     spark = per_load.sparkSession
     calendar = load_calendar(per_load)
     staged_path = f"{warehouse}/staged_loads"
-    staged = per_load.join(F.broadcast(calendar.select(STAMP, "load_index")), STAMP).select(*columns, "load_index")
-    overwrite_table(staged, staged_path, partition_by=["load_index"])
-    staged = read_table(spark, staged_path)
+    done = _committed_versions(spark, warehouse)
+    if done is None:
+        staged = per_load.join(F.broadcast(calendar.select(STAMP, "load_index")), STAMP).select(*columns, "load_index")
+        overwrite_table(staged, staged_path, partition_by=["load_index"])
+    staged = read_table(spark, staged_path) if table_exists(spark, staged_path) else None
     # One value per load: a short list, not the data.
     n_loads = calendar.count()
-    target = None
-    for i in range(n_loads):
+    target = read_table(spark, f"{warehouse}/version={done}") if done is not None else None
+    for i in range((done + 1) if done is not None else 0, n_loads):
         load = staged.where(F.col("load_index") == i).drop("load_index")
         target = merge_into(target, load, key)
         version = f"{warehouse}/version={i}"
         overwrite_table(target, version)
+        spark.createDataFrame([(i,)], "version int").write.mode("append").parquet(f"{warehouse}/_versions")
         target = read_table(spark, version)
     if target is None:
         return per_load.select(*columns).limit(0)

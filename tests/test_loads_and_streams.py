@@ -114,3 +114,14 @@ def test_late_windows_cover_every_dated_order(spark, scratch):
     daily = stream_orders.late_order_windows_stream(spark, source, scratch)
     assert daily.select("order_date").distinct().count() == daily.count()
     assert daily.agg(F.sum("orders")).first()[0] > 0
+
+
+def test_upsert_resumes_after_the_last_complete_version(spark, scratch):
+    from tallyloom.plans import history
+
+    source = compare.data_dir("sf0.001")
+    first = compare.spark_rows(history.customer_upsert(spark, source, scratch))
+    again = compare.spark_rows(history.customer_upsert(spark, source, scratch))
+    assert sorted(first, key=str) == sorted(again, key=str)
+    versions = spark.read.parquet(f"{scratch}/_versions").count()
+    assert versions == spark.read.parquet(f"{scratch}/staged_loads").select("load_index").distinct().count()
