@@ -95,7 +95,7 @@ def refresh_silver(spark: SparkSession, star: SalesStar, warehouse: str) -> Data
 def silver_refresh(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Rebuild and overwrite the three silver tables, then audit their row counts."""
     warehouse = warehouse or new_warehouse(spark, "refresh")
-    return refresh_silver(spark, SalesStar.from_dir(spark, source_dir), warehouse)
+    return refresh_silver(spark, SalesStar.from_dir(spark, source_dir, share_silver=False), warehouse)
 
 
 # -- gold ----------------------------------------------------------------------------------
@@ -129,7 +129,7 @@ def gold_star(spark: SparkSession, warehouse: str) -> SalesStar:
 def gold_refresh(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Rebuild silver once, then build and overwrite the seven gold tables from it."""
     warehouse = warehouse or new_warehouse(spark, "refresh")
-    star = write_silver(SalesStar.from_dir(spark, source_dir), f"{warehouse}/silver")
+    star = write_silver(SalesStar.from_dir(spark, source_dir, share_silver=False), f"{warehouse}/silver")
     return refresh_gold(spark, star, warehouse)
 
 
@@ -148,7 +148,7 @@ def refresh_dashboard(spark: SparkSession, star: SalesStar, warehouse: str) -> D
 def dashboard_refresh(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Refresh silver and gold, then all twelve dashboard datasets from the written gold tables."""
     warehouse = warehouse or new_warehouse(spark, "refresh")
-    star = write_silver(SalesStar.from_dir(spark, source_dir), f"{warehouse}/silver")
+    star = write_silver(SalesStar.from_dir(spark, source_dir, share_silver=False), f"{warehouse}/silver")
     refresh_gold(spark, star, warehouse).collect()
     return refresh_dashboard(spark, gold_star(spark, warehouse), warehouse)
 
