@@ -115,3 +115,22 @@ DATASETS = {
     "top_customers": top_customers_frame,
     "executive_kpis": executive_kpis_frame,
 }
+
+
+# Widgets over the datasets: (dataset, grouping column or None, measure columns). A widget with
+# a grouping re-sums its dataset by that column; the others show the dataset's columns as they
+# are. The datasets are already at the widget's grain, so re-summing leaves values unchanged.
+WIDGETS = {
+    "revenue_by_state_chart": ("revenue_by_state", "state", ["total_revenue"]),
+    "revenue_by_rep_chart": ("revenue_by_rep", None, ["salesrep", "TopSales"]),
+    "opportunity_funnel_chart": ("opportunity_funnel", "status", ["opps"]),
+    "top_customers_table": ("top_customers", "customer_name", ["Top_Customer"]),
+    "executive_cards": ("executive_kpis", None, ["Total_Revenue", "Total_Orders", "Average_Deal_Size", "Pipeline_Value"]),
+}
+
+
+def widget_frame(dataset: DataFrame, by: str | None, measures) -> DataFrame:
+    """What a widget shows: the dataset re-summed by ``by``, or projected when ``by`` is None."""
+    if by is None:
+        return dataset.select(*measures)
+    return dataset.groupBy(by).agg(*[F.sum(m).alias(m) for m in measures])

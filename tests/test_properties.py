@@ -96,3 +96,14 @@ def test_scans_read_only_what_a_report_needs(spark, odd):
     assert "ReadSchema: struct<ingestion_timestamp:timestamp>" in customers_only
     funnel = dashboard.opportunity_funnel_frame(star)._jdf.queryExecution().executedPlan().toString()
     assert "product_master" not in funnel
+
+
+def test_widgets_show_their_datasets_unchanged(spark, odd):
+    star = SalesStar.from_dir(spark, odd)
+    for name, (dataset, by, measures) in dashboard.WIDGETS.items():
+        data = dashboard.DATASETS[dataset](star)
+        shown = dashboard.widget_frame(data, by, measures)
+        cols = ([by] if by else []) + [m for m in measures if m != by]
+        a = sorted(map(tuple, data.select(*cols).collect()), key=str)
+        b = sorted(map(tuple, shown.select(*cols).collect()), key=str)
+        assert a == b, name
