@@ -22,19 +22,19 @@ def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide shared folder named by ``spark.checkpoint.dir``.
+    """The cluster-wide shared folder named by ``spark.checkpoint.dir`` (or set on the context
+    with ``setCheckpointDir``).
 
     Jobs keep their written tables and streaming progress there, so that work survives the loss
     of an executor or of the driver's local disk."""
-    found = spark.sparkContext.getCheckpointDir()
-    if found:
-        # The context appends a random sub-folder; tables go beside it, under the configured root.
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        return (configured or found).rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    found = spark.sparkContext.getCheckpointDir()
     if configured:
-        spark.sparkContext.setCheckpointDir(configured)
+        if not found:
+            spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
+    if found:
+        return found.rstrip("/")
     raise RuntimeError("set spark.checkpoint.dir to a folder shared by the whole cluster")
 
 

@@ -11,7 +11,6 @@ def spark():
     session = local_session(cores=8, shuffle_partitions=8, app="tallyloom-tests")
     if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
         folder = tempfile.mkdtemp(prefix="tallyloom-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
         session.sparkContext.setCheckpointDir(folder)
     yield session
 
