@@ -126,3 +126,25 @@ def test_keep_first_handles_a_hot_key(spark):
     df = spark.createDataFrame(rows, "k string, v int").repartition(8)
     got = sorted(tuple(r) for r in keep_first(df, ["k"], [F.col("v").desc()]).collect())
     assert got == [("cold", 5), ("hot", 1999)]
+
+
+def test_enforce_schema_lists_failures_in_schema_order(spark):
+    from pyspark.sql import types as T
+
+    from tallyloom.operators.conform import enforce_schema
+
+    # Made-up raw rows: good values, bad values and NULLs.
+    rows = [("7", "2024-01-05", "1.5", "x"), ("7.0", "2024-02-30", "abc", None), (None, None, None, "y")]
+    df = spark.createDataFrame(rows, "id string, day string, qty string, note string")
+    schema = T.StructType(
+        [
+            T.StructField("id", T.LongType()),
+            T.StructField("day", T.DateType()),
+            T.StructField("qty", T.DoubleType()),
+            T.StructField("note", T.StringType()),
+        ]
+    )
+    out = enforce_schema(df, schema).collect()
+    assert [r["failed_columns"] for r in out] == [[], ["id", "day", "qty"], []]
+    assert out[0]["id"] == 7 and out[0]["day"] == dt.date(2024, 1, 5) and out[0]["qty"] == 1.5
+    assert out[1]["id"] is None and out[1]["note"] is None
