@@ -58,7 +58,7 @@ def _bucket_keys(batches: Iterator[pa.RecordBatch], threshold: float, recall: fl
             for t in range(tables):
                 signs = x @ _directions(size, t * MAX_BITS + b)[:, :b] > 0 if b else np.zeros((len(rows), 0), bool)
                 value = (signs @ (1 << np.arange(b, dtype=np.int64))).astype(np.uint64)
-                key[:, t] = words.mix(words.mix(value + np.uint64(t << MAX_BITS % 64)) ^ groups[rows].view(np.uint64))
+                key[:, t] = words.mix(words.mix(value) + np.uint64(t) ^ groups[rows].view(np.uint64))
             for i, row in zip(rows.tolist(), key.view(np.int64).tolist()):
                 keys[i] = row
         yield pa.RecordBatch.from_arrays([batch["item"], pa.array(keys, pa.list_(pa.int64()))], ["item", "keys"])
@@ -123,8 +123,8 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.93, recall: float = 0.
         .select("item", "embedding", "bits", F.xxhash64("label", "size").alias("label_group"))
         .mapInArrow(partial(_bucket_keys, threshold=threshold, recall=recall), "item long, keys array<long>")
     )
-    found = items.join(similarity.meetings(written(keyed, "keyed")), "item").select("item", "copies", "first_id", "embedding", "meets")
-    linked = similarity.link(found, partial(close, threshold=threshold), block)
+    found = items.join(similarity.meetings(written(keyed, "keyed")), "item").select("item", "copies", "embedding", "meets")
+    linked = similarity.link(found, items, partial(close, threshold=threshold), block)
     names = ["vector_1", "vector_2"]
     classes = items.join(linked, "item", "left").select(
         *names,

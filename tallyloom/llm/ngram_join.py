@@ -121,13 +121,14 @@ def join_near_texts(
     meets = similarity.meetings(items)
     # Of each text that meets another, one row is read again for its full set.
     found = written(items.drop("keys").join(meets, "item"), "found")
-    full = texts.withColumnRenamed("doc_id", "first_id").alias("t").join(
+    full = near_cells(texts, found, "left_semi").withColumnRenamed("doc_id", "first_id").alias("t").join(
         found.alias("f"),
         F.expr("t.text_1 = f.text_1 and t.text_2 = f.text_2 and t.first_id <=> f.first_id"),
     )
     full = full.select("f.item", "t.text")
     sets = full.mapInArrow(partial(_gram_sets, n=n), "item long, grams binary").dropDuplicates(["item"])
-    linked = similarity.link(found.drop(*TEXT_KEYS).join(sets, "item"), partial(_similar, threshold=threshold), block)
+    items_with_sets = found.select("item", "copies", "meets").join(sets, "item")
+    linked = similarity.link(items_with_sets, found, partial(_similar, threshold=threshold), block)
     classes = written(
         items.join(linked, "item", "left").select(
             *TEXT_KEYS,
@@ -152,17 +153,37 @@ def text_keys(column: str) -> list:
     return [F.xxhash64(F.lit(seed), F.coalesce(column, F.lit(""))).alias(k) for seed, k in enumerate(TEXT_KEYS)]
 
 
+def near_cells(texts: DataFrame, wanted: DataFrame, how: str) -> DataFrame:
+    """``texts`` that may be in ``wanted`` (``left_semi``) or can't be (``left_anti``), by the first
+    20 bits of ``text_1``.
+
+    The table of cells has a million rows at most, so it is broadcast, and only texts that may be
+    wanted are shuffled for the exact join that follows."""
+    cell = F.shiftrightunsigned("text_1", 44).alias("cell")
+    cells = F.broadcast(wanted.select(cell).distinct())
+    return texts.join(cells, F.shiftrightunsigned(texts["text_1"], 44) == cells["cell"], how)
+
+
 def keep_one_of_each(docs: DataFrame, **options) -> DataFrame:
     """``docs`` with one row of each component of near copies, the one with the smallest doc_id;
     of repeated rows one stays. Rows without words all stay."""
     found = written(join_near_texts(docs, **options).where("component is not null"), "near_texts")
+    rows = found.groupBy("component", "doc_id", *TEXT_KEYS).agg(F.count("*").alias("repeats"))
     row = F.struct(F.col("doc_id").isNull(), "doc_id", *TEXT_KEYS)
-    rows = found.groupBy("component", "doc_id", *TEXT_KEYS).agg(F.count("*").alias("repeats"), F.first(row).alias("row"))
-    first = written(rows.groupBy("component").agg(F.min(F.struct("row", "repeats")).alias("first")), "first_texts")
-    first = first.select("component", "first.repeats", *(F.col(f"first.row.{c}").alias(f"first_{c}") for c in ("doc_id", *TEXT_KEYS)))
-    keys = dict(zip(TEXT_KEYS, text_keys("text")))
-    same = [F.col("docs.doc_id").eqNullSafe(F.col("first_doc_id")), *(v == F.col(f"first_{k}") for k, v in keys.items())]
-    kept = docs.alias("docs").join(first, same)
-    if not first.where("repeats > 1").isEmpty():
-        kept = kept.dropDuplicates(["component"])
-    return kept.select("docs.*").union(docs.where(~F.coalesce("text", F.lit("")).rlike(r"[^\x20\x09-\x0D]")))
+    groups = rows.groupBy("component").agg(F.min(row).alias("first"), F.sum("repeats").alias("members"))
+    groups = written(groups.where("members > 1"), "groups")
+    fates = rows.join(groups, "component").select(
+        F.struct("component", "repeats", (row == F.col("first")).alias("stays")).alias("fate"),
+        F.col("doc_id").alias("fate_id"),
+        *(F.col(k).alias(f"fate_{k}") for k in TEXT_KEYS),
+        "text_1",
+    )
+    fates = written(fates, "fates")
+    keyed = docs.select(F.struct("*").alias("doc"), *text_keys("text"))
+    same = [F.col("doc.doc_id").eqNullSafe(F.col("fate_id")), *(F.col(k) == F.col(f"fate_{k}") for k in TEXT_KEYS)]
+    near = near_cells(keyed, fates, "left_semi").join(fates.drop("text_1"), same, "left")
+    kept = near.where("fate is null or fate.stays and fate.repeats = 1").select("doc.*")
+    repeated = "fate.stays and fate.repeats > 1"
+    if not fates.where(repeated).isEmpty():
+        kept = kept.union(near.where(repeated).withColumn("component", F.col("fate.component")).dropDuplicates(["component"]).select("doc.*"))
+    return near_cells(keyed, fates, "left_anti").select("doc.*").union(kept)

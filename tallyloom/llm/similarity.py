@@ -166,19 +166,19 @@ def _hangs_directly(edges: DataFrame) -> bool:
     return nodes.where("heads + items > 1").isEmpty()
 
 
-def link(items: DataFrame, compare: Compare, block: int) -> DataFrame:
+def link(items: DataFrame, first_ids: DataFrame, compare: Compare, block: int) -> DataFrame:
     """Links and components of ``items`` with ``meets``: ``item``, ``n_links``, ``component`` (its
-    smallest item) and ``component_id``.
+    smallest item) and ``component_id``. ``first_ids`` is a stored table with ``item`` and
+    ``first_id``.
 
     ``compare`` gets a cell as an Arrow table and returns the square boolean matrix of its linked
     rows. ``n_links`` counts linked rows, copies included; ``component_id`` is the smallest
     ``first_id`` in the component. Items without links to others are left out."""
     dealt = cells(items, block)
     dealt = dealt.repartition("key", "low", "high").sortWithinPartitions("key", "low", "high")
-    found = dealt.drop("first_id").mapInArrow(partial(_compare_cells, compare=compare), "item long, links long, head long")
+    found = dealt.mapInArrow(partial(_compare_cells, compare=compare), "item long, links long, head long")
     found = written(found, "links")
     member = written(components(found.select("item", "head")), "components")
-    ids = items.select("item", "first_id")
-    first = member.join(ids, "item").groupBy("component").agg(F.min("first_id").alias("component_id"))
+    first = member.join(first_ids.select("item", "first_id"), "item").groupBy("component").agg(F.min("first_id").alias("component_id"))
     links = found.groupBy("item").agg(F.sum("links").alias("n_links"))
     return written(links.join(member, "item").join(written(first, "first"), "component"), "linked")
