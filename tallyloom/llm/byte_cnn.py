@@ -131,12 +131,13 @@ def _views(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["label"], pa.array(views, pa.binary())], ["doc_id", "label", "views"])
 
 
-def learn(labelled: DataFrame, per_label: int = 2500) -> Network | None:
-    """Fit a network on about ``per_label`` rows of each ``label`` (0 or 1) of ``doc_id``, ``text``
-    and ``label``; nothing if one of the two is missing."""
-    rows = samples.per_class(labelled.where("label in (0, 1)"), "label", "doc_id", per_label)
-    rows = rows.select("doc_id", "text", F.col("label").cast("int").alias("label"))
-    kind = labelled.schema["doc_id"].dataType.simpleString()
+def learn(docs: DataFrame, labels: DataFrame, per_label: int = 2500) -> Network | None:
+    """Fit a network on whole texts of about ``per_label`` rows of each ``label`` (0 or 1) in
+    ``labels``, which has one row per ``doc_id``; nothing if one of the two labels is missing."""
+    chosen = samples.per_class(labels.where("label in (0, 1)"), "label", "doc_id", per_label)
+    # The sample's size is bounded, so it goes to the texts and not the texts to it.
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen.select("doc_id", F.col("label").cast("int").alias("label"))), "doc_id")
+    kind = docs.schema["doc_id"].dataType.simpleString()
     table = rows.mapInArrow(_views, f"doc_id {kind}, label int, views binary").toPandas()
     if table["label"].nunique() < 2:
         return None

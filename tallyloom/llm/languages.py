@@ -32,7 +32,7 @@ SCRIPTS = [
 ]
 STARTS, NUMBERS = (np.array(x) for x in zip(*SCRIPTS))
 #: Words of consecutive texts that are labelled together.
-WORDS = 1 << 20
+WORDS = 1 << 19
 
 
 class Model(NamedTuple):
@@ -152,7 +152,8 @@ def _labelled(column: pa.Array, model: Model) -> Iterator[Spans]:
         else:
             scores, letters = np.zeros((0, len(model.names)), np.float32), start
         chars = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
-        held.append((row, first, chars[start] - chars[bounds[text]], chars[end] - chars[bounds[text]], letters, scores))
+        places = (chars[x] - chars[bounds[text]] for x in (start, end))
+        held.append((row, first, *(x.astype(np.int32) for x in (*places, letters)), scores))
         if row + len(first) - 1 == len(column) or sum(len(x[5]) for x in held) >= WORDS:
             offsets = np.cumsum([0, *(x[1][-1] for x in held)])
             first = np.concatenate([*(x[1][:-1] + o for x, o in zip(held, offsets)), offsets[-1:]])
@@ -186,7 +187,7 @@ def _identify(batches: Iterator[pa.RecordBatch], model: Broadcast) -> Iterator[p
             new = new[best[text[new]] >= 0]
             last = np.append(new[1:], len(text)) - 1
             last = np.minimum(last, spans.first[text[new] + 1] - 1) if len(new) else last[:0]
-            places = [pa.array(x) for x in (spans.start[new], spans.end[last])]
+            places = [pa.array(x) for x in (spans.start[new].astype(np.int64), spans.end[last].astype(np.int64))]
             runs = pa.StructArray.from_arrays([*places, names.take(pa.array(spans.label[new]))], ["start", "end", "lang"])
             runs = pa.ListArray.from_arrays(np.searchsorted(text[new], np.arange(len(best) + 1)).astype(np.int32), runs)
             ids = batch["doc_id"].slice(spans.row, len(best))

@@ -68,9 +68,8 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def quality_network(docs: DataFrame, labels: DataFrame) -> byte_cnn.Network | None:
     """A quality classifier learned from the labelled rows that aren't held out."""
-    labels = labels.groupBy("doc_id").agg(F.min("quality").alias("label"))
-    learned = docs.where(samples.remainder("doc_id", 4) != HELD_OUT).select("doc_id", "text")
-    return byte_cnn.learn(learned.join(labels, "doc_id"))
+    labels = labels.where(samples.remainder("doc_id", 4) != HELD_OUT).groupBy("doc_id").agg(F.min("quality").alias("label"))
+    return byte_cnn.learn(docs, labels)
 
 
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
