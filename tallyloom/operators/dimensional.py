@@ -4,6 +4,7 @@ calendar dimension and key lookups."""
 from __future__ import annotations
 
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,27 +13,20 @@ from tallyloom.functions.dates import calendar_columns
 from tallyloom.operators.ranking import global_positions
 
 
-def passes_gates(gates) -> "F.Column":
-    """True when every gate flag is false. A NULL flag fails the gate (the row is dropped)."""
-    cond = F.lit(True)
-    for g in gates:
-        cond = cond & ~F.col(g)
-    return cond
+class StarTable(NamedTuple):
+    """A star-schema table declared over a cleansed one.
 
+    ``rows`` is the SQL condition for a source row to count (NULL counts as no), ``columns`` are SQL
+    expressions with their names, and ``members`` tells whether equal rows are one member, as in a
+    dimension, or each an event, as in a fact."""
 
-def project(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
-    """Select and rename by an ordered mapping {source column: output column}."""
-    return df.select(*[F.col(src).alias(dst) for src, dst in mapping.items()])
+    rows: str
+    columns: tuple[str, ...]
+    members: bool = False
 
-
-def build_fact(df: DataFrame, gates, mapping: dict[str, str]) -> DataFrame:
-    """Rows passing the gates, projected; duplicates are kept."""
-    return project(df.where(passes_gates(gates)), mapping)
-
-
-def build_dimension(df: DataFrame, gates, mapping: dict[str, str]) -> DataFrame:
-    """Rows passing the gates, projected, then whole-row distinct."""
-    return build_fact(df, gates, mapping).distinct()
+    def over(self, source: DataFrame) -> DataFrame:
+        table = source.where(self.rows).selectExpr(*self.columns)
+        return table.dropDuplicates() if self.members else table
 
 
 def conformed_members(column: str, *frames: DataFrame) -> DataFrame:

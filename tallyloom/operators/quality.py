@@ -24,11 +24,6 @@ STATE_CODES = ("NSW", "VIC", "QLD", "WA", "SA", "TAS", "ACT", "NT")
 REP_PLACEHOLDERS = ("N/A", "TBD")
 
 
-def flag_nulls(df: DataFrame, cols) -> DataFrame:
-    """Add ``<c>_is_null`` for each column; an empty string is not NULL."""
-    return df.withColumns({f"{c}_is_null": F.col(c).isNull() for c in cols})
-
-
 def below(c, limit) -> Column:
     """True strictly below ``limit``; NULL for NULL input."""
     return as_col(c) < F.lit(limit)
@@ -49,14 +44,21 @@ def placeholder_rep(c, placeholders=REP_PLACEHOLDERS) -> Column:
     return is_placeholder(c, placeholders)
 
 
-def flag_orphans(df: DataFrame, key: str, parent: DataFrame, parent_key: str, name: str = "is_orphan") -> DataFrame:
-    """Add ``name``: true when ``key`` is NULL or absent from the parent's keys.
+# Parts that the rows of one key are dealt to when they are looked up in a list of keys.
+SPREAD = 32
+
+
+def unlisted(rows: DataFrame, key: str, listed: DataFrame, listed_key: str, flag: str) -> DataFrame:
+    """Add ``flag``: true where ``key`` is NULL or not among the values of ``listed_key``.
 
-    The parent side is reduced to its distinct keys first, so the join never multiplies rows.
-    Spark picks the strategy at run time (broadcast only when the measured size allows it)."""
-    marker = "__parent_present"
-    keys = parent.select(F.col(parent_key).alias(key)).where(F.col(key).isNotNull()).distinct().withColumn(marker, F.lit(True))
-    return df.join(keys, key, "left").withColumn(name, F.col(marker).isNull()).drop(marker)
+    Lists are short next to the rows that refer to them, and one key can hold a large share of
+    the rows. So every listed key is repeated ``SPREAD`` times, and a row meets the copy that its
+    own hash picks: the busiest key is shared out over as many tasks."""
+    copies = F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1)))
+    hits = listed.groupBy(F.col(listed_key).alias("__listed")).agg(F.lit(False).alias("__absent")).withColumn("__copy", copies)
+    part = F.pmod(F.xxhash64(*rows.columns), F.lit(SPREAD)).cast("int")
+    looked_up = rows.withColumn("__part", part).join(hits, (F.col(key) == F.col("__listed")) & (F.col("__part") == F.col("__copy")), "left")
+    return looked_up.select(*rows.columns, F.coalesce("__absent", F.lit(True)).alias(flag))
 
 
 def nulls_last_key(cols) -> Column:

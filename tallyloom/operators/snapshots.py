@@ -73,12 +73,13 @@ def load_calendar(df: DataFrame, stamp: str = STAMP) -> DataFrame:
     )
 
 
-def snapshot_changes(per_load: DataFrame, key: str, compare_cols, stamp: str = STAMP) -> DataFrame:
+def snapshot_changes(per_load: DataFrame, key: str, compare_cols, stamp: str = STAMP, loads: DataFrame | None = None) -> DataFrame:
     """Label each key 'inserted', 'updated' or 'deleted' between every load and the one before.
 
     ``per_load`` holds at most one row per key and load. Unchanged keys give no row; values are
-    compared NULL-safely. Output: key, the newer load's stamp, change."""
-    loads = F.broadcast(load_calendar(per_load, stamp))
+    compared NULL-safely. ``loads`` holds the stamps of all loads, also of those without a usable
+    key (default: those in ``per_load``). Output: key, the newer load's stamp, change."""
+    loads = F.broadcast(load_calendar(per_load if loads is None else loads, stamp))
     newer = per_load.join(loads.select(stamp, "previous_stamp"), stamp).where(F.col("previous_stamp").isNotNull())
     newer = newer.select(F.col(key).alias("__k"), F.col(stamp).alias("__at"), *[F.col(c).alias(f"__n_{c}") for c in compare_cols])
     older = per_load.join(loads.select(stamp, "next_stamp"), stamp).where(F.col("next_stamp").isNotNull())
@@ -101,13 +102,15 @@ def snapshot_changes(per_load: DataFrame, key: str, compare_cols, stamp: str = S
     )
 
 
-def version_history(per_load: DataFrame, key: str, tracked, stamp: str = STAMP) -> DataFrame:
+def version_history(per_load: DataFrame, key: str, tracked, stamp: str = STAMP, loads: DataFrame | None = None) -> DataFrame:
     """Type-2 validity intervals: one row per maximal run of consecutive loads in which a key is
     present with the same tracked values (NULL equals NULL).
 
     valid_to is the stamp of the load after the run (where the key changed or was absent), NULL
-    when the run reaches the last load. The per-key window holds one row per load of that key."""
-    loads = F.broadcast(load_calendar(per_load, stamp).select(stamp, "load_index"))
+    when the run reaches the last load. The per-key window holds one row per load of that key.
+    ``loads`` is as in ``snapshot_changes``."""
+    every = load_calendar(per_load if loads is None else loads, stamp)
+    loads = F.broadcast(every.select(stamp, "load_index"))
     rows = per_load.join(loads, stamp)
     w = Window.partitionBy(key).orderBy("load_index")
     same_as_prev = F.lag("load_index").over(w) == F.col("load_index") - 1
@@ -121,7 +124,7 @@ def version_history(per_load: DataFrame, key: str, tracked, stamp: str = STAMP)
     )
     # Tracked values are constant within a run; take them from the run's first row.
     firsts = versions.where(F.col("__start") == 1).select(key, "__version", *tracked)
-    calendar = load_calendar(per_load, stamp).select(F.col("load_index").alias("__next_index"), F.col(stamp).alias("valid_to"))
+    calendar = every.select(F.col("load_index").alias("__next_index"), F.col(stamp).alias("valid_to"))
     out = (
         runs.join(firsts, [key, "__version"])
         .join(F.broadcast(calendar), F.col("__next_index") == F.col("__last") + 1, "left")

@@ -13,11 +13,10 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.text import clean_text
 from tallyloom.operators.dimensional import (
-    build_dimension,
+    StarTable,
     calendar_dimension,
     conformed_members,
     key_lookup,
-    project,
     surrogate_keys,
 )
 from tallyloom.operators.snapshots import keep_first
@@ -28,12 +27,40 @@ DIMENSIONS = ("dim_customer", "dim_sales_rep", "dim_product", "dim_date", "dim_p
 FACTS = ("orders_fact", "opportunities_fact")
 
 
-def build_dim_customer(silver_customers: DataFrame) -> DataFrame:
-    return build_dimension(
-        silver_customers,
-        ["customerid_is_null", "customername_is_null", "is_duplicate"],
-        {"customerid": "customer_id", "customername": "customer_name", "city": "city", "state": "state"},
-    )
+CUSTOMERS = StarTable(
+    "NOT (customerid_is_null OR customername_is_null OR is_duplicate)",
+    ("customerid AS customer_id", "customername AS customer_name", "city", "state"),
+    members=True,
+)
+PRODUCTS = StarTable("productid IS NOT NULL", ("productid AS product_id",), members=True)
+PHASES = StarTable("opportunityid IS NOT NULL", ("phase", "status_clean AS status"), members=True)
+# Facts before their rep key is attached. Reports that don't group by rep read these directly.
+ORDER_LINES = StarTable(
+    "orderid IS NOT NULL AND NOT is_orphan",
+    (
+        "customerid AS customer_id",
+        "orderid AS order_id",
+        "productid AS product_id",
+        "date_key",
+        "quantity",
+        "orderamt AS order_amt",
+        "salesrep",
+    ),
+)
+OPPORTUNITY_LINES = StarTable(
+    "opportunityid IS NOT NULL AND NOT is_orphan",
+    (
+        "customerid AS customer_id",
+        "opportunityid AS opportunity_id",
+        "state",
+        "date",
+        "amount",
+        "phase",
+        "status_clean AS status",
+        "salesrep",
+        "date_key",
+    ),
+)
 
 
 def build_dim_sales_rep(silver_orders: DataFrame, silver_opportunities: DataFrame) -> DataFrame:
@@ -43,58 +70,11 @@ def build_dim_sales_rep(silver_orders: DataFrame, silver_opportunities: DataFram
     return surrogate_keys(members, "salesrep", "sales_rep_key")
 
 
-def build_dim_product(silver_orders: DataFrame) -> DataFrame:
-    return build_dimension(silver_orders, ["productid_is_null"], {"productid": "product_id"})
-
-
 def build_dim_date(silver_orders: DataFrame, silver_opportunities: DataFrame) -> DataFrame:
     dates = silver_orders.select(F.col("orderdate").alias("date")).union(silver_opportunities.select("date"))
     return calendar_dimension(dates, "date")
 
 
-def build_dim_phase(silver_opportunities: DataFrame) -> DataFrame:
-    return build_dimension(silver_opportunities, ["opportunityid_is_null"], {"phase": "phase", "status_clean": "status"})
-
-
-def build_order_lines(silver_orders: DataFrame) -> DataFrame:
-    """The rows of the order fact before the rep key is attached: orders with an id and a known
-    customer, nothing else filtered. Reports that do not group by rep read these directly, so
-    they do not depend on the rep dimension."""
-    gated = silver_orders.where(~F.col("orderid_is_null") & ~F.col("is_orphan"))
-    return project(
-        gated,
-        {
-            "customerid": "customer_id",
-            "orderid": "order_id",
-            "productid": "product_id",
-            "date_key": "date_key",
-            "quantity": "quantity",
-            "orderamt": "order_amt",
-            "salesrep": "salesrep",
-        },
-    )
-
-
-def build_opportunity_lines(silver_opportunities: DataFrame) -> DataFrame:
-    """The rows of the opportunity fact before the rep key is attached: opportunities with an id
-    whose customer has orders."""
-    gated = silver_opportunities.where(~F.col("opportunityid_is_null") & ~F.col("is_orphan"))
-    return project(
-        gated,
-        {
-            "customerid": "customer_id",
-            "opportunityid": "opportunity_id",
-            "state": "state",
-            "date": "date",
-            "amount": "amount",
-            "phase": "phase",
-            "status_clean": "status",
-            "salesrep": "salesrep",
-            "date_key": "date_key",
-        },
-    )
-
-
 ORDER_FACT_COLUMNS = ["customer_id", "order_id", "product_id", "date_key", "quantity", "order_amt", "sales_rep_key"]
 OPPORTUNITY_FACT_COLUMNS = ["customer_id", "opportunity_id", "state", "date", "amount", "phase", "status", "sales_rep_key", "date_key"]
 
@@ -167,7 +147,7 @@ class SalesStar:
 
     @cached_property
     def dim_customer(self) -> DataFrame:
-        return build_dim_customer(self.silver_customers)
+        return CUSTOMERS.over(self.silver_customers)
 
     @cached_property
     def dim_sales_rep(self) -> DataFrame:
@@ -175,7 +155,7 @@ class SalesStar:
 
     @cached_property
     def dim_product(self) -> DataFrame:
-        return build_dim_product(self.silver_orders)
+        return PRODUCTS.over(self.silver_orders)
 
     @cached_property
     def dim_date(self) -> DataFrame:
@@ -183,15 +163,15 @@ class SalesStar:
 
     @cached_property
     def dim_phase(self) -> DataFrame:
-        return build_dim_phase(self.silver_opportunities)
+        return PHASES.over(self.silver_opportunities)
 
     @cached_property
     def order_lines(self) -> DataFrame:
-        return build_order_lines(self.silver_orders)
+        return ORDER_LINES.over(self.silver_orders)
 
     @cached_property
     def opportunity_lines(self) -> DataFrame:
-        return build_opportunity_lines(self.silver_opportunities)
+        return OPPORTUNITY_LINES.over(self.silver_opportunities)
 
     @cached_property
     def orders_fact(self) -> DataFrame:

@@ -23,12 +23,11 @@ from tallyloom.operators.snapshots import (
     latest_load,
     load_as_of,
     load_calendar,
-    merge_into,
     snapshot_changes,
     version_history,
 )
 from tallyloom.plans.silver import CUSTOMER_COLUMNS, OPPORTUNITY_COLUMNS, ORDER_COLUMNS, lower_headers, stage_status
-from tallyloom.sources.tables import new_warehouse, overwrite_table, read_source, read_table, table_exists
+from tallyloom.sources.tables import new_warehouse, overwrite_table, read_source, read_table
 
 # The moment whose order snapshot ``replay_as_of`` returns by default.
 DEFAULT_AS_OF = dt.datetime(2024, 10, 10, 0, 0, 0, tzinfo=dt.timezone.utc)
@@ -104,13 +103,13 @@ def batch_load_summary_frame(tables: dict[str, tuple[DataFrame, str]]) -> DataFr
 
 def customer_snapshot_changes_frame(bronze_customers: DataFrame) -> DataFrame:
     per_load = customers_per_load(bronze_customers)
-    out = snapshot_changes(per_load, "__key", ["customername", "city", "state", "postcode"])
+    out = snapshot_changes(per_load, "__key", ["customername", "city", "state", "postcode"], loads=bronze_customers)
     return out.select(F.col("__key").alias("customerid"), STAMP, "change")
 
 
 def order_snapshot_changes_frame(bronze_orders: DataFrame) -> DataFrame:
     per_load = orders_per_load(bronze_orders)
-    out = snapshot_changes(per_load, "__key", [c for c in ORDER_COLUMNS if c != "orderid"])
+    out = snapshot_changes(per_load, "__key", [c for c in ORDER_COLUMNS if c != "orderid"], loads=bronze_orders)
     return out.select(F.col("__key").alias("orderid"), STAMP, "change")
 
 
@@ -118,7 +117,7 @@ def customer_history_frame(bronze_customers: DataFrame) -> DataFrame:
     per_load = customers_per_load(bronze_customers).select(
         "__key", STAMP, clean_text("customername").alias("customername"), clean_text("city").alias("city"), clean_code("state").alias("state")
     )
-    out = version_history(per_load, "__key", ["customername", "city", "state"])
+    out = version_history(per_load, "__key", ["customername", "city", "state"], loads=bronze_customers)
     return out.select(F.col("__key").alias("customerid"), "customername", "city", "state", "valid_from", "valid_to", "is_current")
 
 
@@ -126,7 +125,7 @@ def opportunity_stage_history_frame(bronze_opportunities: DataFrame) -> DataFram
     per_load = opportunities_per_load(bronze_opportunities).select(
         "__key", STAMP, stage_status(clean_text("phase")).alias("status"), to_money("amount").alias("amount")
     )
-    out = version_history(per_load, "__key", ["status", "amount"])
+    out = version_history(per_load, "__key", ["status", "amount"], loads=bronze_opportunities)
     return out.select(F.col("__key").alias("opportunityid"), "status", "amount", "valid_from", "valid_to", "is_current")
 
 
@@ -141,45 +140,33 @@ def _committed_versions(spark: SparkSession, warehouse: str) -> int | None:
         return None
 
 
-def upsert_loads_in_order(per_load: DataFrame, key: str, columns, warehouse: str) -> DataFrame:
-    """Merge loads into an initially empty table one at a time, in stamp order: matching keys
-    are replaced, new keys inserted, absent keys kept. Each merged version is written to the
-    warehouse and recorded as complete, which cuts the lineage; running again on the same
-    warehouse resumes after the last complete version.
+def upsert_loads(per_load: DataFrame, key: str, columns, warehouse: str) -> DataFrame:
+    """Merge loads into the table kept in ``warehouse``: a key has the row of the newest load that
+    holds it, new keys are inserted, absent keys stay.
 
-    The staged loads are written once, partitioned by load index, so each merge reads only its
-    own load."""
+    The stamps decide, not the order of arrival, so a load that comes late, in parts or again
+    leaves the table as one run over all loads would. Each run writes a new version and records it
+    when it is complete; a stopped run changes nothing."""
     spark = per_load.sparkSession
-    calendar = load_calendar(per_load)
-    staged_path = f"{warehouse}/staged_loads"
     done = _committed_versions(spark, warehouse)
-    if done is None:
-        staged = per_load.join(F.broadcast(calendar.select(STAMP, "load_index")), STAMP).select(*columns, "load_index")
-        overwrite_table(staged, staged_path, partition_by=["load_index"])
-    staged = read_table(spark, staged_path) if table_exists(spark, staged_path) else None
-    # One value per load: a short list, not the data.
-    n_loads = calendar.count()
-    target = read_table(spark, f"{warehouse}/version={done}") if done is not None else None
-    for i in range((done + 1) if done is not None else 0, n_loads):
-        load = staged.where(F.col("load_index") == i).drop("load_index")
-        target = merge_into(target, load, key)
-        version = f"{warehouse}/version={i}"
-        overwrite_table(target, version)
-        spark.createDataFrame([(i,)], "version int").write.mode("append").parquet(f"{warehouse}/_versions")
-        target = read_table(spark, version)
-    if target is None:
-        return per_load.select(*columns).limit(0)
-    return target.select(*columns)
+    rows = per_load.select(*columns, F.lit(0).alias("__held"))
+    if done is not None:
+        rows = rows.unionByName(read_table(spark, f"{warehouse}/version={done}").select(*columns, F.lit(1).alias("__held")))
+    version = 0 if done is None else done + 1
+    merged = keep_first(rows, [key], [F.col(STAMP).desc(), F.col("__held").asc()]).drop("__held")
+    overwrite_table(merged, f"{warehouse}/version={version}")
+    spark.createDataFrame([(version,)], "version int").write.mode("append").parquet(f"{warehouse}/_versions")
+    return read_table(spark, f"{warehouse}/version={version}").select(*columns)
 
 
 def customer_upsert_frame(bronze_customers: DataFrame, warehouse: str) -> DataFrame:
     per_load = customers_per_load(bronze_customers).withColumn("customerid", F.col("__key"))
-    return upsert_loads_in_order(per_load, "customerid", [*CUSTOMER_COLUMNS, STAMP], warehouse)
+    return upsert_loads(per_load, "customerid", [*CUSTOMER_COLUMNS, STAMP], warehouse)
 
 
 def opportunity_upsert_frame(bronze_opportunities: DataFrame, warehouse: str) -> DataFrame:
     per_load = opportunities_per_load(bronze_opportunities).withColumn("opportunityid", F.col("__key"))
-    return upsert_loads_in_order(per_load, "opportunityid", [*OPPORTUNITY_COLUMNS, STAMP], warehouse)
+    return upsert_loads(per_load, "opportunityid", [*OPPORTUNITY_COLUMNS, STAMP], warehouse)
 
 
 # -- replay and restatements ---------------------------------------------------------------
@@ -188,7 +175,7 @@ def opportunity_upsert_frame(bronze_opportunities: DataFrame, warehouse: str) ->
 def late_order_arrivals_frame(bronze_orders: DataFrame) -> DataFrame:
     """Orders first seen in a later load although dated before the previous load's date."""
     per_load = orders_per_load(bronze_orders)
-    calendar = F.broadcast(load_calendar(per_load))
+    calendar = F.broadcast(load_calendar(bronze_orders))
     # Each key has at most one row per load, so this window holds a handful of rows per key.
     first_rows = keep_first(per_load, ["__key"], [F.col(STAMP).asc()]).select(
         "__key", F.col(STAMP).alias("first_seen"), strict_date("orderdate").alias("orderdate")

@@ -59,14 +59,14 @@ def _means(features: DataFrame, centroids) -> list:
     return means, {r["__s"] for r in rows}
 
 
-def kmeans_fixed_point(features: DataFrame, k: int = SEGMENTS, seed: int = 7, max_rounds: int = 200) -> list:
+def kmeans_fixed_point(features: DataFrame, k: int = SEGMENTS, seed: int = 7) -> list:
     """Centroids of a Lloyd fixed point: every cluster non-empty, every centroid the mean of its
     members, every point nearest its own centroid. Spark ML's k-means|| gives the start; exact
     Lloyd rounds then run until no point changes cluster."""
     assembled = VectorAssembler(inputCols=list(FEATURES), outputCol="__v").transform(features)
     model = KMeans(k=k, seed=seed, featuresCol="__v", maxIter=50, tol=0.0).fit(assembled)
     centroids = [list(map(float, c)) for c in model.clusterCenters()]
-    for _ in range(max_rounds):
+    while True:
         means, used = _means(features, centroids)
         if len(used) < len(centroids):
             # Restart an empty cluster at the point farthest from its centroid.

@@ -162,6 +162,14 @@ def _layer_done(spark: SparkSession, warehouse: str, layer: str) -> bool:
     return table_exists(spark, f"{warehouse}/_state/{layer}")
 
 
+def _open_run(spark: SparkSession, warehouse: str) -> int:
+    """The number of the run that was stopped, or of the next one."""
+    run = 0
+    while _layer_done(spark, f"{warehouse}/run={run}", LAYERS[-1]):
+        run += 1
+    return run
+
+
 def _mark_layer(spark: SparkSession, warehouse: str, layer: str, report: DataFrame) -> DataFrame:
     """Record a finished layer together with its report, so a restart can return it."""
     overwrite_table(report, f"{warehouse}/_state/{layer}")
@@ -177,16 +185,18 @@ def end_to_end(
     stop_after: str | None = None,
 ) -> DataFrame:
     """Ingest ``sources`` into the bronze histories, rebuild silver from bronze and gold from
-    silver. Finished layers are recorded under ``<warehouse>/_state``; calling again with the
-    same folders resumes after the last finished layer and gives the same tables and report.
+    silver. Finished layers are recorded under
+    ``<warehouse>/run=<n>/_state``; calling again after a stop
+    resumes after the last finished layer; after a finished run it starts a new one, which ingests
+    ``sources`` as a new load.
     ``stop_after`` ends the run after that layer (as a stop would). Returns
     (layer, table_name, row_count) for the silver and gold tables."""
-    run_id = warehouse
-    if not _layer_done(spark, warehouse, "bronze"):
-        _mark_layer(spark, warehouse, "bronze", ingest_sources(spark, sources, bronze_dir, run_id))
+    run_id = f"{warehouse}/run={_open_run(spark, warehouse)}"
+    if not _layer_done(spark, run_id, "bronze"):
+        _mark_layer(spark, run_id, "bronze", ingest_sources(spark, sources, bronze_dir, run_id))
     if stop_after == "bronze":
         return None
-    if not _layer_done(spark, warehouse, "silver"):
+    if not _layer_done(spark, run_id, "silver"):
         star = SalesStar(
             bronze.read_history(spark, f"{bronze_dir}/customers"),
             bronze.read_history(spark, f"{bronze_dir}/orders"),
@@ -194,12 +204,12 @@ def end_to_end(
             product_master,
         )
         report = refresh_silver(spark, star, warehouse).select(F.lit("silver").alias("layer"), "table_name", "row_count")
-        _mark_layer(spark, warehouse, "silver", report)
+        _mark_layer(spark, run_id, "silver", report)
     if stop_after == "silver":
         return None
-    if not _layer_done(spark, warehouse, "gold"):
+    if not _layer_done(spark, run_id, "gold"):
         star = silver_star(spark, f"{warehouse}/silver")
         report = refresh_gold(spark, star, warehouse).select(F.lit("gold").alias("layer"), "table_name", "row_count")
-        _mark_layer(spark, warehouse, "gold", report)
-    parts = [read_table(spark, f"{warehouse}/_state/{layer}") for layer in ("silver", "gold")]
+        _mark_layer(spark, run_id, "gold", report)
+    parts = [read_table(spark, f"{run_id}/_state/{layer}") for layer in ("silver", "gold")]
     return reduce(DataFrame.unionByName, parts)

@@ -13,9 +13,9 @@ from tallyloom.operators.quality import (
     above,
     below,
     flag_duplicates,
-    flag_orphans,
     outside_domain,
     placeholder_rep,
+    unlisted,
 )
 from tallyloom.operators.snapshots import keep_latest, latest_load
 
@@ -100,8 +100,7 @@ def build_silver_orders(bronze_orders: DataFrame, silver_customers: DataFrame) -
     ).drop("__orderdate_raw_null")
     flagged = flag_duplicates(flagged, "orderid", [c for c in ORDER_COLUMNS if c != "orderid"], "__raw_key").drop("__raw_key")
     flagged = flagged.withColumns({"quantity_invalid": below("quantity", 1), "orderamt_invalid": below("orderamt", 0)})
-    order = flagged.columns
-    flagged = flag_orphans(flagged, "customerid", silver_customers, "customerid").select(*order, "is_orphan")
+    flagged = unlisted(flagged, "customerid", silver_customers, "customerid", "is_orphan")
     return flagged.withColumns(
         {
             "is_large_deal_suspicious": above("orderamt", LARGE_DEAL_LIMIT),
@@ -139,8 +138,7 @@ def build_silver_opportunities(bronze_opportunities: DataFrame, silver_orders: D
         "__raw_key"
     )
     flagged = flagged.withColumn("amount_invalid", below("amount", 0))
-    order = flagged.columns
-    flagged = flag_orphans(flagged, "customerid", silver_orders, "customerid").select(*order, "is_orphan")
+    flagged = unlisted(flagged, "customerid", silver_orders, "customerid", "is_orphan")
     return flagged.withColumns(
         {
             "invalid_salesrep": placeholder_rep("salesrep"),

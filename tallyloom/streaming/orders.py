@@ -54,13 +54,23 @@ def land_stream(stream: DataFrame, sink: str, checkpoint: str, trigger_once: boo
     return _run(stream.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint, trigger_once)
 
 
-def dedup_stream(stream: DataFrame, lateness: str = "14 days") -> DataFrame:
-    """Drop records equal in every column (NULL equal to NULL). Repeats of a record share its
-    load stamp, so the stamp serves as event time and the de-duplication state of a load is
-    dropped once the watermark has passed it. ``lateness`` must cover the longest delay of a
-    retried load behind the newest one (two weekly loads by default); records older than the
-    watermark are not landed."""
-    return stream.withWatermark(STAMP, lateness).dropDuplicates(stream.columns)
+def distinct_batch(spark: SparkSession, table_dir: str):
+    """``foreachBatch`` function landing the records of a micro-batch that the table doesn't have
+    yet, equal in every column (NULL equal to NULL).
+
+    Equal records share their load stamp, so a batch is compared only with rows of its own loads,
+    however late they come. A replayed batch overwrites its own folder."""
+
+    def land(df: DataFrame, batch_id: int) -> None:
+        new = df.distinct()
+        try:
+            landed = spark.read.parquet(table_dir).where(F.col(BATCH) < batch_id).select(*df.columns)
+            new = new.subtract(landed.join(F.broadcast(df.select(STAMP).distinct()), STAMP, "left_semi").select(*df.columns))
+        except AnalysisException:
+            pass  # nothing has landed yet
+        new.write.mode("overwrite").parquet(f"{table_dir}/{BATCH}={batch_id}")
+
+    return land
 
 
 def _batch_writer(path: str, prepare=None):
@@ -139,13 +149,17 @@ def hourly_record_counts(streams: dict[str, DataFrame]) -> DataFrame:
 def daily_revenue_with_lateness(stream: DataFrame, lateness: str = "30 days") -> DataFrame:
     """Daily revenue by order date. Order dates are event time (midnight UTC of the day); the
     watermark trails the newest order date seen by ``lateness``, and records for a day whose
-    window has closed are dropped."""
+    window has closed are dropped. An order counts once, though later loads repeat it."""
     day = strict_date("orderdate")
-    dated = stream.select(
-        F.timestamp_seconds(F.unix_date(day).cast("bigint") * 86400).alias("__event"), to_money("orderamt").alias("__amt")
-    ).where(F.col("__event").isNotNull())
+    event = F.timestamp_seconds(F.unix_date(day).cast("bigint") * 86400)
+    # Every load repeats the orders of the one before; rows without an id are told apart by content.
+    order = F.coalesce(to_bigint("orderid"), F.xxhash64(*ORDER_COLUMNS))
+    dated = stream.select(event.alias("__event"), order.alias("__order"), to_money("orderamt").alias("__amt"), STAMP)
+    # A date after the record's own load is an error and must not close the windows before it.
+    dated = dated.where(F.col("__event") <= F.col(STAMP)).drop(STAMP)
     return (
         dated.withWatermark("__event", lateness)
+        .dropDuplicates(["__order", "__event"])
         .groupBy(F.window("__event", "1 day").alias("w"))
         .agg(F.count(F.lit(1)).alias("orders"), M.money_sum("__amt").alias("revenue"))
         .select(F.date_from_unix_date(F.floor(F.unix_seconds(F.col("w.start")) / 86400).cast("int")).alias("order_date"), "orders", "revenue")
@@ -165,9 +179,9 @@ def orders_stream_ingest(spark: SparkSession, source_dir: str, work: str | None
 def orders_stream_dedup(spark: SparkSession, source_dir: str, work: str | None = None) -> DataFrame:
     """Land the order feed without exact repeats; returns the landed table."""
     work = work or new_warehouse(spark, "stream_dedup")
-    stream = dedup_stream(source_stream(spark, source_dir, "bronze_orders"))
-    land_stream(stream, f"{work}/orders_distinct", f"{work}/checkpoints/dedup")
-    return read_table(spark, f"{work}/orders_distinct")
+    stream = source_stream(spark, source_dir, "bronze_orders")
+    _run(stream.writeStream.foreachBatch(distinct_batch(spark, f"{work}/orders_distinct")), f"{work}/checkpoints/dedup")
+    return read_table(spark, f"{work}/orders_distinct").drop(BATCH)
 
 
 def silver_orders_stream_upsert(spark: SparkSession, source_dir: str, work: str | None = None) -> DataFrame:

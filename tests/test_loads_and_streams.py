@@ -109,19 +109,63 @@ def test_stream_upsert_replay_gives_same_table(spark, scratch):
     assert sorted(a, key=str) == sorted(b, key=str)
 
 
-def test_late_windows_cover_every_dated_order(spark, scratch):
-    source = compare.data_dir("sf0.001")
-    daily = stream_orders.late_order_windows_stream(spark, source, scratch)
-    assert daily.select("order_date").distinct().count() == daily.count()
-    assert daily.agg(F.sum("orders")).first()[0] > 0
+# Made-up order loads: a first one; a second in two files, of which one repeats a record and one has
+# an impossible date; and an older load that arrives last.
+LOADS = [
+    [("1", "c1", "p1", "2024-01-05", "1", "10.00", "ann", "2024-01-08"), ("2", "c1", "p1", "2024-01-06", "1", "5.00", "ann", "2024-01-08")],
+    [("1", "c1", "p1", "2024-01-05", "1", "12.00", "bob", "2024-01-15"), ("3", "c2", "p1", "9999-12-31", "1", "7.00", "ann", "2024-01-15")],
+    [("1", "c1", "p1", "2024-01-05", "1", "12.00", "bob", "2024-01-15"), ("4", "c2", "p1", "2024-01-09", "1", "1.00", "ann", "2024-01-15")],
+    [("1", "c1", "p1", "2024-01-05", "1", "9.00", "old", "2024-01-01"), ("5", "c3", "p1", "2024-01-01", "1", "2.00", "old", "2024-01-01")],
+]
+
+
+def _deliver(spark, source, load):
+    columns = "orderid string, customerid string, productid string, orderdate string, quantity string, orderamt string, salesrep string, at string"
+    rows = spark.createDataFrame(load, columns).withColumn("ingestion_timestamp", F.col("at").cast("timestamp")).drop("at")
+    rows.coalesce(1).write.mode("append").parquet(f"{source}/bronze_orders.parquet")
+
+
+@pytest.mark.parametrize("job", ["orders_stream_dedup", "silver_orders_stream_upsert", "late_order_windows_stream"])
+def test_new_loads_give_what_one_run_gives(spark, scratch, job):
+    run = getattr(stream_orders, job)
+    for load in LOADS:
+        _deliver(spark, f"{scratch}/source", load)
+        got = run(spark, f"{scratch}/source", f"{scratch}/work")
+    once = run(spark, f"{scratch}/source", f"{scratch}/once")
+    assert sorted(map(str, got.select(once.columns).collect())) == sorted(map(str, once.collect()))
+    if job == "orders_stream_dedup":
+        assert once.count() == 7
+    if job == "late_order_windows_stream":
+        assert once.agg(F.sum("orders")).first()[0] == 4
+
+
+def test_upsert_continues_with_new_loads(spark, scratch):
+    from tallyloom.plans import history
+
+    columns = "customerid string, customername string, city string, state string, postcode string, ingestion_timestamp timestamp"
+    loads = [[("c1", "a", "x", "NSW", None, dt.datetime(2024, 1, d)), (f"c{d}", "b", "y", "VIC", None, dt.datetime(2024, 1, d))] for d in (8, 15, 2)]
+    for n in range(1, 4):
+        bronze = spark.createDataFrame([r for load in loads[:n] for r in load], columns)
+        got = history.customer_upsert_frame(bronze, f"{scratch}/kept")
+    once = history.customer_upsert_frame(bronze, f"{scratch}/once")
+    assert sorted(map(str, got.collect())) == sorted(map(str, once.collect()))
+    assert {r.customerid: r.ingestion_timestamp.day for r in once.collect()} == {"c1": 15, "c8": 8, "c15": 15, "c2": 2}
 
 
-def test_upsert_resumes_after_the_last_complete_version(spark, scratch):
+def test_a_load_without_keys_deletes_and_inserts(spark):
     from tallyloom.plans import history
 
+    columns = "customerid string, customername string, city string, state string, postcode string, ingestion_timestamp timestamp"
+    rows = [(key, "a", "x", "NSW", None, dt.datetime(2024, 1, d)) for key, d in (("c1", 1), (None, 8), ("c1", 15))]
+    bronze = spark.createDataFrame(rows, columns)
+    changes = history.customer_snapshot_changes_frame(bronze).orderBy("ingestion_timestamp").collect()
+    assert [r.change for r in changes] == ["deleted", "inserted"]
+    assert history.customer_history_frame(bronze).count() == 2
+
+
+def test_a_finished_run_is_followed_by_a_new_one(spark, scratch):
     source = compare.data_dir("sf0.001")
-    first = compare.spark_rows(history.customer_upsert(spark, source, scratch))
-    again = compare.spark_rows(history.customer_upsert(spark, source, scratch))
-    assert sorted(first, key=str) == sorted(again, key=str)
-    versions = spark.read.parquet(f"{scratch}/_versions").count()
-    assert versions == spark.read.parquet(f"{scratch}/staged_loads").select("load_index").distinct().count()
+    tables = {name: read_source(spark, source, t).drop("ingestion_timestamp").limit(50) for name, t in refresh.BRONZE_TABLES.items()}
+    for n in (1, 2):
+        refresh.end_to_end(spark, tables, f"{scratch}/bronze", scratch).collect()
+        assert bronze.read_history(spark, f"{scratch}/bronze/orders").select("ingestion_timestamp").distinct().count() == n

@@ -7,7 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from tallyloom.operators.dimensional import surrogate_keys
-from tallyloom.operators.quality import FAIL, WARN, Rule, flag_duplicates, flag_orphans, quality_status
+from tallyloom.operators.quality import FAIL, WARN, Rule, flag_duplicates, quality_status, unlisted
 from tallyloom.operators.ranking import global_positions, global_rank, rank_within_groups
 from tallyloom.operators.snapshots import keep_first, keep_latest, latest_load, merge_into, snapshot_changes, version_history
 
@@ -80,10 +80,10 @@ def test_flag_duplicates_with_a_hot_null_key(spark):
     assert flagged.count() == 3001
 
 
-def test_flag_orphans_never_multiplies_rows(spark):
+def test_unlisted_never_multiplies_rows(spark):
     child = spark.createDataFrame([("a",), ("a",), ("b",), (None,)], "k string")
     parent = spark.createDataFrame([("a",), ("a",), ("a",), (None,)], "k string")
-    got = sorted((r["k"] or "", r["is_orphan"]) for r in flag_orphans(child, "k", parent, "k").collect())
+    got = sorted((r["k"] or "", r["is_orphan"]) for r in unlisted(child, "k", parent, "k", "is_orphan").collect())
     assert got == [("", True), ("a", False), ("a", False), ("b", True)]
 
 
