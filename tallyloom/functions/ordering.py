@@ -9,7 +9,3 @@ from tallyloom.functions.util import as_col
 
 def asc_nulls_last(cols) -> list[Column]:
     return [as_col(c).asc_nulls_last() for c in cols]
-
-
-def asc_nulls_first(cols) -> list[Column]:
-    return [as_col(c).asc_nulls_first() for c in cols]

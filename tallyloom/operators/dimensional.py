@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.dates import calendar_columns
+from tallyloom.functions.dates import calendar_columns, key_to_date
 from tallyloom.operators.ranking import global_positions
 
 
@@ -49,6 +49,14 @@ def calendar_dimension(dates: DataFrame, column: str = "date") -> DataFrame:
     return distinct.withColumns(calendar_columns("date"))
 
 
+def with_calendar(keyed: DataFrame, *columns: str) -> DataFrame:
+    """Add calendar attributes (or ``date``) worked out from ``date_key``. Rows without a date go,
+    as they would in a join with the calendar dimension, which holds every date of the facts."""
+    day = key_to_date("date_key")
+    known = {"date": day} | calendar_columns(day)
+    return keyed.where(F.col("date_key").isNotNull()).withColumns({c: known[c] for c in columns})
+
+
 def key_lookup(fact: DataFrame, dim: DataFrame, natural_key: str, key: str, fact_key: str | None = None) -> DataFrame:
     """Attach ``key`` from ``dim`` by equal natural key; NULL matches nothing and gets a NULL key.
 

@@ -8,9 +8,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyloom.functions.ordering import asc_nulls_last
 from tallyloom.functions.text import is_placeholder
 from tallyloom.functions.util import as_col
 
@@ -44,20 +45,28 @@ def placeholder_rep(c, placeholders=REP_PLACEHOLDERS) -> Column:
     return is_placeholder(c, placeholders)
 
 
-# Parts that the rows of one key are dealt to when they are looked up in a list of keys.
+# Parts that the rows of one key are dealt to when they are looked up by it.
 SPREAD = 32
 
 
-def unlisted(rows: DataFrame, key: str, listed: DataFrame, listed_key: str, flag: str) -> DataFrame:
-    """Add ``flag``: true where ``key`` is NULL or not among the values of ``listed_key``.
+def spread_join(rows: DataFrame, key: str, lookup: DataFrame, lookup_key: str, how: str = "inner", row_id: str | None = None) -> DataFrame:
+    """Join ``rows`` to a ``lookup`` with one row per key, adding its other columns.
+
+    Lookups are short next to the rows that refer to them, and one key can hold a large share of
+    the rows. So every lookup row is repeated ``SPREAD`` times, and a row meets the copy that its
+    own hash picks: the busiest key is shared out over as many tasks. The hash is that of ``row_id``,
+    or of the whole row."""
+    copies = lookup.withColumnRenamed(lookup_key, "__listed").withColumn("__copy", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    part = F.pmod(F.xxhash64(*([row_id] if row_id else rows.columns)), F.lit(SPREAD)).cast("int")
+    met = (F.col(key) == F.col("__listed")) & (F.col("__part") == F.col("__copy"))
+    return rows.withColumn("__part", part).join(copies, met, how).drop("__part", "__listed", "__copy")
 
-    Lists are short next to the rows that refer to them, and one key can hold a large share of
-    the rows. So every listed key is repeated ``SPREAD`` times, and a row meets the copy that its
-    own hash picks: the busiest key is shared out over as many tasks."""
-    copies = F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1)))
-    hits = listed.groupBy(F.col(listed_key).alias("__listed")).agg(F.lit(False).alias("__absent")).withColumn("__copy", copies)
-    part = F.pmod(F.xxhash64(*rows.columns), F.lit(SPREAD)).cast("int")
-    looked_up = rows.withColumn("__part", part).join(hits, (F.col(key) == F.col("__listed")) & (F.col("__part") == F.col("__copy")), "left")
+
+def unlisted(rows: DataFrame, key: str, listed: DataFrame, listed_key: str, flag: str, row_id: str | None = None) -> DataFrame:
+    """Add ``flag``: true where ``key`` is NULL or not among the values of ``listed_key``.
+    ``row_id`` is as in ``spread_join``."""
+    values = listed.select(F.col(listed_key).alias("__value")).where(F.col("__value").isNotNull()).distinct()
+    looked_up = spread_join(rows, key, values.withColumn("__absent", F.lit(False)), "__value", "left", row_id)
     return looked_up.select(*rows.columns, F.coalesce("__absent", F.lit(True)).alias(flag))
 
 
@@ -76,14 +85,15 @@ def flag_duplicates(df: DataFrame, key: str, order_cols, tiebreak: str, name: st
     share one group), first by ``order_cols`` ascending with NULLs last, then by ``tiebreak``,
     a column unique per row.
 
-    The first row of each key is found by an aggregate (partial aggregation before the shuffle)
-    and joined back on the key, so a key holding a large share of the rows, such as every id
-    that fails to convert, is never sorted inside one window task; the join of a hot key meets
-    a single row, which adaptive execution splits or broadcasts."""
-    order = nulls_last_key([*order_cols, tiebreak])
-    firsts = df.groupBy(F.col(key).alias("__key")).agg(F.min(order).alias("__first"))
-    joined = df.join(firsts, df[key].eqNullSafe(firsts["__key"]), "inner")
-    return joined.withColumn(name, ~order.eqNullSafe(F.col("__first"))).drop("__key", "__first")
+    Rows with a key are numbered within it. Rows without one, such as every id that fails to
+    convert, can be a large share of the table: their first row comes from an aggregate, and they
+    are never sorted together. A report that does not read the flag pays for neither."""
+    order = [*order_cols, tiebreak]
+    alone = F.when(F.col(key).isNull(), F.xxhash64(tiebreak))
+    place = F.row_number().over(Window.partitionBy(key, alone).orderBy(*asc_nulls_last(order)))
+    first_without_key = df.where(F.col(key).isNull()).select(F.min(nulls_last_key(order))).scalar()
+    later = F.when(F.col(key).isNotNull(), place > 1).otherwise(~nulls_last_key(order).eqNullSafe(first_without_key))
+    return df.withColumn(name, later)
 
 
 @dataclass(frozen=True)

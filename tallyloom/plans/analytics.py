@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from tallyloom.functions.dates import key_to_date, utc_date
 from tallyloom.functions.text import clean_text
 from tallyloom.operators import metrics as M
-from tallyloom.operators.quality import STATE_CODES
+from tallyloom.operators.dimensional import with_calendar
+from tallyloom.operators.quality import STATE_CODES, spread_join
 from tallyloom.operators.ranking import global_rank
 from tallyloom.operators.snapshots import keep_first
 from tallyloom.plans.gold import SalesStar
@@ -38,10 +39,6 @@ def _opportunities_per_customer(star: SalesStar) -> DataFrame:
     )
 
 
-def _with_dates(star: SalesStar, columns) -> DataFrame:
-    return star.order_lines.join(star.dim_date.select("date_key", *columns), "date_key")
-
-
 # -- customers -----------------------------------------------------------------------------
 
 
@@ -218,8 +215,7 @@ def dim_sales_rep_detail_frame(star: SalesStar) -> DataFrame:
 def rep_quarter_leaderboard_frame(star: SalesStar, k: int = 3) -> DataFrame:
     lines = star.order_lines.where(F.col("salesrep").isNotNull())
     per_rep_date = lines.groupBy("salesrep", "date_key").agg(F.sum("order_amt").alias("__rev"))
-    joined = per_rep_date.join(star.dim_date.select("date_key", "year", "quarter"), "date_key")
-    sums = joined.groupBy("year", "quarter", "salesrep").agg(M.money_sum("__rev").alias("revenue"))
+    sums = with_calendar(per_rep_date, "year", "quarter").groupBy("year", "quarter", "salesrep").agg(M.money_sum("__rev").alias("revenue"))
     w = Window.partitionBy("year", "quarter").orderBy(F.col("revenue").desc_nulls_last(), F.col("salesrep").asc_nulls_first())
     return (
         sums.withColumn("rank", F.row_number().over(w))
@@ -297,8 +293,7 @@ def opportunity_conversion_frame(star: SalesStar, within_days: int = CONVERSION_
 
 def _period_revenue(star: SalesStar, keys, order) -> DataFrame:
     per_day = star.order_lines.groupBy("date_key").agg(M.rows().alias("__n"), F.sum("order_amt").alias("__rev"))
-    joined = per_day.join(star.dim_date.select("date_key", *keys), "date_key")
-    out = joined.groupBy(*keys).agg(F.sum("__n").cast("bigint").alias("orders"), M.money_sum("__rev").alias("revenue"))
+    out = with_calendar(per_day, *keys).groupBy(*keys).agg(F.sum("__n").cast("bigint").alias("orders"), M.money_sum("__rev").alias("revenue"))
     return out.orderBy(*order)
 
 
@@ -322,7 +317,7 @@ def running_revenue_ytd_frame(star: SalesStar) -> DataFrame:
     """Daily revenue with a running total that restarts each year. The window holds one row per
     day of one year."""
     per_day = star.order_lines.groupBy("date_key").agg(F.sum("order_amt").alias("__rev"))
-    daily = per_day.join(star.dim_date.select("date_key", "date", "year"), "date_key").select(
+    daily = with_calendar(per_day, "date", "year").select(
         "date", "year", F.coalesce(F.col("__rev"), F.lit(0)).cast(M.TOTAL).alias("revenue")
     )
     w = Window.partitionBy("year").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
@@ -337,7 +332,7 @@ def monthly_sales_trend_frame(star: SalesStar, start: dt.date = dt.date(2021, 1,
         F.explode(F.sequence(F.trunc(first, "month"), F.trunc(last, "month"), F.expr("INTERVAL 1 MONTH"))).alias("month")
     )
     per_day = star.order_lines.groupBy("date_key").agg(F.sum("order_amt").alias("__rev"))
-    dated = per_day.join(star.dim_date.select("date_key", "date"), "date_key")
+    dated = with_calendar(per_day, "date")
     in_range = dated.where((F.col("date") >= F.trunc(first, "month")) & (F.col("date") <= F.last_day(last)))
     per_month = in_range.groupBy(F.trunc("date", "month").alias("month")).agg(F.sum("__rev").alias("__rev"))
     # The month list is bounded by the parameters, so the ordered window over it is small.
@@ -357,18 +352,17 @@ def monthly_sales_trend_frame(star: SalesStar, start: dt.date = dt.date(2021, 1,
 def revenue_rollup_state_year_frame(star: SalesStar) -> DataFrame:
     """Revenue by (state, year) with state subtotals and a grand total. The rollup runs over the
     (state, year) aggregate, not over the facts."""
-    facts = star.order_lines.join(star.dim_customer.select("customer_id", "state"), "customer_id").join(
-        star.dim_date.select("date_key", "year"), "date_key"
-    )
-    base = facts.groupBy("state", "year").agg(F.sum("order_amt").alias("__rev"))
+    per_customer = with_calendar(star.order_lines, "year").groupBy("customer_id", "year").agg(F.sum("order_amt").alias("__rev"))
+    joined = per_customer.join(star.dim_customer.select("customer_id", "state"), "customer_id")
+    base = joined.groupBy("state", "year").agg(F.sum("__rev").alias("__rev"))
     rolled = base.rollup("state", "year").agg(M.money_sum("__rev").alias("revenue"), F.grouping_id().alias("__g"))
     level = F.when(F.col("__g") == 0, F.lit("state_year")).when(F.col("__g") == 1, F.lit("state")).otherwise(F.lit("total"))
     return rolled.select(level.alias("level"), "state", "year", "revenue")
 
 
 def sales_fact_detail_frame(star: SalesStar) -> DataFrame:
-    states = star.dim_customer.select("customer_id", "state")
-    return star.orders_fact.join(states, "customer_id", "left").select(
+    states = star.dim_customer.select(F.col("customer_id").alias("id"), "state")
+    return spread_join(star.orders_fact, "customer_id", states, "id", "left").select(
         *star.orders_fact.columns, "state", F.col("order_amt").alias("revenue")
     )
 
@@ -386,8 +380,8 @@ def approx_distinct(c) -> F.Column:
 
 
 def approx_customers_by_state_frame(star: SalesStar) -> DataFrame:
-    facts = star.order_lines.join(star.dim_customer.select("customer_id", "state"), "customer_id")
-    return facts.groupBy("state").agg(approx_distinct("customer_id").alias("approx_customers"))
+    customers = star.order_lines.select("customer_id").distinct().join(star.dim_customer.select("customer_id", "state"), "customer_id")
+    return customers.groupBy("state").agg(approx_distinct("customer_id").alias("approx_customers"))
 
 
 def approx_distinct_products_by_rep_frame(star: SalesStar) -> DataFrame:
@@ -398,7 +392,8 @@ def approx_distinct_products_by_rep_frame(star: SalesStar) -> DataFrame:
 def deal_size_quantiles_frame(star: SalesStar, accuracy: int = 10000) -> DataFrame:
     """Median and 90th percentile of order amounts per customer state, from a mergeable
     quantile sketch (rank error 1/accuracy); each value is one of the group's amounts."""
-    facts = star.order_lines.where(F.col("order_amt").isNotNull()).join(star.dim_customer.select("customer_id", "state"), "customer_id")
+    amounts = star.order_lines.where(F.col("order_amt").isNotNull()).select("customer_id", "order_id", "order_amt")
+    facts = spread_join(amounts, "customer_id", star.dim_customer.select(F.col("customer_id").alias("id"), "state"), "id")
     q = F.percentile_approx("order_amt", [0.5, 0.9], accuracy)
     out = facts.groupBy("state").agg(F.count("order_amt").alias("orders"), q.alias("__q"))
     return out.select(

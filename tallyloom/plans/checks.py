@@ -24,6 +24,8 @@ from tallyloom.operators.quality import (
     placeholder_rep,
     quality_status,
     route_by_status,
+    spread_join,
+    unlisted,
 )
 from tallyloom.operators.snapshots import latest_load
 from tallyloom.plans.analytics import latest_load_date
@@ -162,7 +164,7 @@ def order_opportunity_sequence_frame(star: SalesStar, tolerance_days: int = SEQU
     orders = star.silver_orders.where(F.col("customerid").isNotNull() & F.col("orderdate").isNotNull()).select(
         "orderid", "customerid", "orderdate"
     )
-    joined = orders.join(firsts, "customerid").withColumn("days_before", F.datediff("first_opportunity_date", "orderdate").cast("int"))
+    joined = spread_join(orders, "customerid", firsts.withColumnRenamed("customerid", "id"), "id").withColumn("days_before", F.datediff("first_opportunity_date", "orderdate").cast("int"))
     return joined.where(F.col("days_before") > tolerance_days).select(
         "orderid", "customerid", "orderdate", "first_opportunity_date", "days_before"
     )
@@ -190,17 +192,9 @@ def display_labels_frame(star: SalesStar) -> DataFrame:
 def opportunity_customer_conformance_frame(star: SalesStar) -> DataFrame:
     """Opportunities checked against the customer table (not orders), with upper-cased and
     validated state codes."""
-    customers = star.silver_customers.select(F.col("customerid").alias("__cid")).where(F.col("__cid").isNotNull()).distinct()
-    customers = customers.withColumn("__known", F.lit(True))
     opp = star.silver_opportunities.select("opportunityid", "customerid", F.upper("state").alias("state_code"))
-    joined = opp.join(customers, opp["customerid"] == customers["__cid"], "left")
-    return joined.select(
-        "opportunityid",
-        "customerid",
-        "state_code",
-        F.col("__known").isNull().alias("is_orphan_customer"),
-        outside_domain("state_code").alias("invalid_state"),
-    )
+    checked = unlisted(opp, "customerid", star.silver_customers, "customerid", "is_orphan_customer")
+    return checked.withColumn("invalid_state", outside_domain("state_code"))
 
 
 def large_deal_monitor_frame(star: SalesStar) -> DataFrame:

@@ -5,27 +5,35 @@ funnel, top customers, executive KPIs); five return a gold table whole (``gold_s
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.operators import metrics as M
+from tallyloom.operators.dimensional import with_calendar
 from tallyloom.plans.gold import SalesStar
 
 
+def _per_customer(star: SalesStar) -> DataFrame:
+    """Exact revenue per customer id: one row for each, however many orders it has."""
+    return star.order_lines.groupBy("customer_id").agg(F.sum("order_amt").alias("__rev"))
+
+
 def customer_count_frame(star: SalesStar) -> DataFrame:
     return star.dim_customer.agg(F.count("customer_id").cast("bigint").alias("Customers"))
 
 
 def sales_by_month_name_frame(star: SalesStar) -> DataFrame:
     """Revenue per month name with all years merged, sorted by the name as text."""
-    joined = star.order_lines.join(star.dim_date.select("date_key", "month_name"), "date_key")
-    return joined.groupBy("month_name").agg(M.money_sum("order_amt").alias("total_sales")).orderBy("month_name")
+    per_day = star.order_lines.groupBy("date_key").agg(F.sum("order_amt").alias("__rev"))
+    return with_calendar(per_day, "month_name").groupBy("month_name").agg(M.money_sum("__rev").alias("total_sales")).orderBy("month_name")
 
 
 def revenue_by_state_frame(star: SalesStar) -> DataFrame:
     """Revenue per customer state; facts of customers outside dim_customer are left out."""
-    joined = star.order_lines.join(star.dim_customer.select("customer_id", "state"), "customer_id")
-    return joined.groupBy("state").agg(M.money_sum("order_amt").alias("total_revenue"))
+    joined = _per_customer(star).join(star.dim_customer.select("customer_id", "state"), "customer_id")
+    return joined.groupBy("state").agg(M.money_sum("__rev").alias("total_revenue"))
 
 
 def revenue_by_rep_frame(star: SalesStar) -> DataFrame:
@@ -41,8 +49,8 @@ def opportunity_funnel_frame(star: SalesStar) -> DataFrame:
 
 def top_customers_frame(star: SalesStar, k: int = 5) -> DataFrame:
     """The k customer names with the highest exact revenue, ties by name; namesakes merge."""
-    joined = star.order_lines.join(star.dim_customer.select("customer_id", "customer_name"), "customer_id")
-    sums = joined.groupBy("customer_name").agg(F.sum("order_amt").alias("__total"))
+    joined = _per_customer(star).join(star.dim_customer.select("customer_id", "customer_name"), "customer_id")
+    sums = joined.groupBy("customer_name").agg(F.sum("__rev").alias("__total"))
     top = sums.orderBy(F.col("__total").desc_nulls_last(), F.col("customer_name").asc_nulls_first()).limit(k)
     return top.select("customer_name", M.round_money("__total").alias("Top_Customer"))
 
@@ -129,6 +137,24 @@ WIDGETS = {
 }
 
 
+def widgets_frame(star: SalesStar) -> DataFrame:
+    """Every widget in one table: a row per widget, label and measure, with the value as money.
+    A card has no label."""
+    parts = []
+    for widget, (dataset, by, measures) in WIDGETS.items():
+        shown = widget_frame(DATASETS[dataset](star), by, measures)
+        label = by or next((m for m in measures if dict(shown.dtypes)[m] == "string"), None)
+        values = [F.struct(F.lit(m).alias("measure"), F.col(m).cast(M.TOTAL).alias("value")) for m in measures if m != label]
+        text = F.col(label) if label else F.lit(None).cast("string")
+        parts.append(shown.select(F.lit(widget).alias("widget"), text.alias("label"), F.inline(F.array(*values))))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def dashboard_widgets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each chart, table and card of the dashboard shows."""
+    return widgets_frame(SalesStar.from_dir(spark, source_dir))
+
+
 def widget_frame(dataset: DataFrame, by: str | None, measures) -> DataFrame:
     """What a widget shows: the dataset re-summed by ``by``, or projected when ``by`` is None."""
     if by is None:

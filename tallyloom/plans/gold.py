@@ -1,8 +1,8 @@
 """Gold layer: the star schema over the silver tables.
 
-``SalesStar`` wires the whole lineage from the raw tables to the facts. Each table is built on
-first use and shared by every report that needs it, so one query plan covers exactly the tables
-a report reads."""
+``SalesStar`` wires the whole lineage from the raw tables to the facts as lazy plans. A report
+over it computes only what it reads: flags and lookups whose columns it leaves out drop from its
+plan, and nothing is written on the way. Refresh jobs write each layer and read it back instead."""
 
 from __future__ import annotations
 
@@ -21,7 +21,7 @@ from tallyloom.operators.dimensional import (
 )
 from tallyloom.operators.snapshots import keep_first
 from tallyloom.plans.silver import build_silver_customers, build_silver_opportunities, build_silver_orders
-from tallyloom.sources.tables import read_source, shared_dir
+from tallyloom.sources.tables import new_warehouse, overwrite_table, read_source, read_table
 
 DIMENSIONS = ("dim_customer", "dim_sales_rep", "dim_product", "dim_date", "dim_phase")
 FACTS = ("orders_fact", "opportunities_fact")
@@ -107,39 +107,28 @@ class SalesStar:
         bronze_orders: DataFrame,
         bronze_opportunities: DataFrame,
         product_master: DataFrame | None = None,
-        share_silver: bool = False,
     ):
         self.bronze_customers = bronze_customers
         self.bronze_orders = bronze_orders
         self.bronze_opportunities = bronze_opportunities
         self.product_master = product_master
-        self.share_silver = share_silver
-
-    def _shared(self, df: DataFrame) -> DataFrame:
-        """A silver table read by several dependants is computed once: checkpointed to the
-        shared folder, which also cuts its lineage back to the raw loads."""
-        if not self.share_silver:
-            return df
-        shared_dir(df.sparkSession)
-        return df.checkpoint(eager=True)
 
     @classmethod
-    def from_dir(cls, spark: SparkSession, source_dir: str, share_silver: bool = True) -> "SalesStar":
+    def from_dir(cls, spark: SparkSession, source_dir: str) -> "SalesStar":
         return cls(
             read_source(spark, source_dir, "bronze_customers"),
             read_source(spark, source_dir, "bronze_orders"),
             read_source(spark, source_dir, "bronze_opportunities"),
             read_source(spark, source_dir, "product_master"),
-            share_silver,
         )
 
     @cached_property
     def silver_customers(self) -> DataFrame:
-        return self._shared(build_silver_customers(self.bronze_customers))
+        return build_silver_customers(self.bronze_customers)
 
     @cached_property
     def silver_orders(self) -> DataFrame:
-        return self._shared(build_silver_orders(self.bronze_orders, self.silver_customers))
+        return build_silver_orders(self.bronze_orders, self.silver_customers)
 
     @cached_property
     def silver_opportunities(self) -> DataFrame:
@@ -173,13 +162,22 @@ class SalesStar:
     def opportunity_lines(self) -> DataFrame:
         return OPPORTUNITY_LINES.over(self.silver_opportunities)
 
+    @cached_property
+    def rep_keys(self) -> DataFrame:
+        """The rep dimension as a written table. Its size is then known when a fact is planned,
+        so a short list of reps is broadcast and the fact is not shuffled by rep."""
+        spark = self.dim_sales_rep.sparkSession
+        path = f"{new_warehouse(spark, 'keys')}/dim_sales_rep"
+        overwrite_table(self.dim_sales_rep, path)
+        return read_table(spark, path)
+
     @cached_property
     def orders_fact(self) -> DataFrame:
-        return build_orders_fact(self.order_lines, self.dim_sales_rep)
+        return build_orders_fact(self.order_lines, self.rep_keys)
 
     @cached_property
     def opportunities_fact(self) -> DataFrame:
-        return build_opportunities_fact(self.opportunity_lines, self.dim_sales_rep)
+        return build_opportunities_fact(self.opportunity_lines, self.rep_keys)
 
     @cached_property
     def dim_product_detail(self) -> DataFrame:
@@ -196,17 +194,17 @@ class SalesStar:
 
 def silver_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Latest customer snapshot, one row per raw id, cleaned and flagged."""
-    return SalesStar.from_dir(spark, source_dir, share_silver=False).silver_customers
+    return SalesStar.from_dir(spark, source_dir).silver_customers
 
 
 def silver_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Latest order snapshot, one row per raw id, typed and flagged."""
-    return SalesStar.from_dir(spark, source_dir, share_silver=False).silver_orders
+    return SalesStar.from_dir(spark, source_dir).silver_orders
 
 
 def silver_opportunities(spark: SparkSession, source_dir: str) -> DataFrame:
     """Latest opportunity snapshot, one row per raw id, with a clean stage label and flags."""
-    return SalesStar.from_dir(spark, source_dir, share_silver=False).silver_opportunities
+    return SalesStar.from_dir(spark, source_dir).silver_opportunities
 
 
 def dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -69,14 +69,12 @@ def kmeans_fixed_point(features: DataFrame, k: int = SEGMENTS, seed: int = 7) ->
     while True:
         means, used = _means(features, centroids)
         if len(used) < len(centroids):
-            # Restart an empty cluster at the point farthest from its centroid.
-            far = features.orderBy(
-                F.desc(sum((F.col(FEATURES[j]) - F.lit(means[0][j])) ** 2 for j in range(2)))
-            ).first()
-            for i in range(len(centroids)):
-                if i not in used:
-                    means[i] = [far[FEATURES[0]], far[FEATURES[1]]]
-            centroids = means
+            # Restart each empty cluster at a point of its own, farthest from all centroids in use.
+            # Once every point is a centroid there is nothing to restart at: fewer clusters remain.
+            taken = [means[i] for i in sorted(used)]
+            gap = F.array_min(F.array(*[sum((F.col(FEATURES[j]) - F.lit(c[j])) ** 2 for j in range(2)) for c in taken]))
+            far = features.select(*FEATURES, gap.alias("gap")).where("gap > 0").distinct().orderBy(F.desc("gap"), *FEATURES)
+            centroids = taken + [[r[FEATURES[0]], r[FEATURES[1]]] for r in far.limit(len(means) - len(taken)).collect()]
             continue
         changed = features.where(_nearest(centroids) != _nearest(means)).limit(1).count()
         centroids = means

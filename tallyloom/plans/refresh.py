@@ -95,7 +95,7 @@ def refresh_silver(spark: SparkSession, star: SalesStar, warehouse: str) -> Data
 def silver_refresh(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Rebuild and overwrite the three silver tables, then audit their row counts."""
     warehouse = warehouse or new_warehouse(spark, "refresh")
-    return refresh_silver(spark, SalesStar.from_dir(spark, source_dir, share_silver=False), warehouse)
+    return refresh_silver(spark, SalesStar.from_dir(spark, source_dir), warehouse)
 
 
 # -- gold ----------------------------------------------------------------------------------
@@ -107,7 +107,7 @@ def refresh_gold(spark: SparkSession, star: SalesStar, warehouse: str) -> DataFr
     gold_dir = f"{warehouse}/gold"
     for name in DIMENSIONS:
         overwrite_table(star.table(name), f"{gold_dir}/{name}")
-    star.__dict__["dim_sales_rep"] = read_table(spark, f"{gold_dir}/dim_sales_rep")
+    star.__dict__["rep_keys"] = read_table(spark, f"{gold_dir}/dim_sales_rep")
     for name in FACTS:
         overwrite_table(star.table(name), f"{gold_dir}/{name}")
     audited = audit_tables(spark, {name: f"{gold_dir}/{name}" for name in (*DIMENSIONS, *FACTS)})
@@ -129,7 +129,7 @@ def gold_star(spark: SparkSession, warehouse: str) -> SalesStar:
 def gold_refresh(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Rebuild silver once, then build and overwrite the seven gold tables from it."""
     warehouse = warehouse or new_warehouse(spark, "refresh")
-    star = write_silver(SalesStar.from_dir(spark, source_dir, share_silver=False), f"{warehouse}/silver")
+    star = write_silver(SalesStar.from_dir(spark, source_dir), f"{warehouse}/silver")
     return refresh_gold(spark, star, warehouse)
 
 
@@ -148,11 +148,22 @@ def refresh_dashboard(spark: SparkSession, star: SalesStar, warehouse: str) -> D
 def dashboard_refresh(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Refresh silver and gold, then all twelve dashboard datasets from the written gold tables."""
     warehouse = warehouse or new_warehouse(spark, "refresh")
-    star = write_silver(SalesStar.from_dir(spark, source_dir, share_silver=False), f"{warehouse}/silver")
+    star = write_silver(SalesStar.from_dir(spark, source_dir), f"{warehouse}/silver")
     refresh_gold(spark, star, warehouse).collect()
     return refresh_dashboard(spark, gold_star(spark, warehouse), warehouse)
 
 
+def register_views(spark: SparkSession, warehouse: str) -> list[str]:
+    """Make the written tables of a warehouse queryable in SQL by name: ``silver_orders``,
+    ``orders_fact``, ``dim_customer`` and so on. Returns the names of the views made."""
+    paths = {view: f"{warehouse}/silver/{name}" for name, view in SILVER_TABLES.items()}
+    paths |= {name: f"{warehouse}/gold/{name}" for name in (*DIMENSIONS, *FACTS)}
+    found = [name for name, path in paths.items() if table_exists(spark, path)]
+    for name in found:
+        read_table(spark, paths[name]).createOrReplaceTempView(name)
+    return found
+
+
 # -- end to end ----------------------------------------------------------------------------
 
 LAYERS = ("bronze", "silver", "gold")

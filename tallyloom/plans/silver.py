@@ -98,9 +98,9 @@ def build_silver_orders(bronze_orders: DataFrame, silver_customers: DataFrame) -
             "salesrep_is_null": F.col("salesrep").isNull(),
         }
     ).drop("__orderdate_raw_null")
-    flagged = flag_duplicates(flagged, "orderid", [c for c in ORDER_COLUMNS if c != "orderid"], "__raw_key").drop("__raw_key")
+    flagged = flag_duplicates(flagged, "orderid", [c for c in ORDER_COLUMNS if c != "orderid"], "__raw_key")
     flagged = flagged.withColumns({"quantity_invalid": below("quantity", 1), "orderamt_invalid": below("orderamt", 0)})
-    flagged = unlisted(flagged, "customerid", silver_customers, "customerid", "is_orphan")
+    flagged = unlisted(flagged, "customerid", silver_customers, "customerid", "is_orphan", "__raw_key").drop("__raw_key")
     return flagged.withColumns(
         {
             "is_large_deal_suspicious": above("orderamt", LARGE_DEAL_LIMIT),
@@ -134,11 +134,9 @@ def build_silver_opportunities(bronze_opportunities: DataFrame, silver_orders: D
             "salesrep_is_null": F.col("salesrep").isNull(),
         }
     )
-    flagged = flag_duplicates(flagged, "opportunityid", [c for c in OPPORTUNITY_COLUMNS if c != "opportunityid"], "__raw_key").drop(
-        "__raw_key"
-    )
+    flagged = flag_duplicates(flagged, "opportunityid", [c for c in OPPORTUNITY_COLUMNS if c != "opportunityid"], "__raw_key")
     flagged = flagged.withColumn("amount_invalid", below("amount", 0))
-    flagged = unlisted(flagged, "customerid", silver_orders, "customerid", "is_orphan")
+    flagged = unlisted(flagged, "customerid", silver_orders, "customerid", "is_orphan", "__raw_key").drop("__raw_key")
     return flagged.withColumns(
         {
             "invalid_salesrep": placeholder_rep("salesrep"),
