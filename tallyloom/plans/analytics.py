@@ -97,13 +97,18 @@ def latest_load_date(bronze: DataFrame) -> F.Column:
     return bronze.select(utc_date(F.max("ingestion_timestamp"))).scalar()
 
 
+def _business_orders(star: SalesStar, today: F.Column) -> DataFrame:
+    """Order lines of the business period up to ``today``, with their date as ``__date``. NULL,
+    placeholder and future dates are left out."""
+    dated = star.order_lines.withColumn("__date", key_to_date("date_key"))
+    return dated.where((F.col("__date") >= F.lit(BUSINESS_START)) & (F.col("__date") <= today))
+
+
 def customer_recency_frequency_frame(star: SalesStar, today=None) -> DataFrame:
     """Recency, frequency and value per customer over the business period up to ``today``
-    (default: the date of the newest order load). NULL, placeholder and future dates are left out."""
+    (default: the date of the newest order load)."""
     today_col = F.lit(today) if today is not None else latest_load_date(star.bronze_orders)
-    dated = star.order_lines.withColumn("__date", key_to_date("date_key"))
-    counted = dated.where((F.col("__date") >= F.lit(BUSINESS_START)) & (F.col("__date") <= today_col))
-    return counted.groupBy("customer_id").agg(
+    return _business_orders(star, today_col).groupBy("customer_id").agg(
         F.min("__date").alias("first_order_date"),
         F.max("__date").alias("last_order_date"),
         M.rows().alias("orders"),
@@ -111,6 +116,33 @@ def customer_recency_frequency_frame(star: SalesStar, today=None) -> DataFrame:
     ).withColumn("days_since_last_order", F.datediff(today_col, F.col("last_order_date")).cast("int"))
 
 
+def customer_cohort_retention_frame(star: SalesStar, today=None) -> DataFrame:
+    """Share of each quarter's new customers that order again in every later quarter of the
+    business period, quarters without orders included.
+
+    A customer is reduced to the quarters in which it ordered, however many orders it has."""
+    today_col = F.lit(today) if today is not None else latest_load_date(star.bronze_orders)
+    quarter = F.trunc("__date", "quarter")
+    customers = _business_orders(star, today_col).groupBy("customer_id").agg(
+        F.min(quarter).alias("cohort_quarter"), F.collect_set(quarter).alias("__quarters")
+    )
+    active = (
+        customers.select("cohort_quarter", F.explode("__quarters").alias("__quarter"))
+        .groupBy("cohort_quarter", "__quarter")
+        .agg(M.rows().alias("active"))
+    )
+    # Every customer of a cohort is active in the cohort's own quarter.
+    cohorts = active.where(F.col("__quarter") == F.col("cohort_quarter")).select(
+        "cohort_quarter",
+        F.col("active").alias("customers"),
+        F.posexplode(F.sequence("cohort_quarter", F.trunc(today_col, "quarter"), F.expr("INTERVAL 3 MONTH"))).alias("quarters_since", "__quarter"),
+    )
+    seen = F.coalesce("active", F.lit(0))
+    return cohorts.join(active, ["cohort_quarter", "__quarter"], "left").select(
+        "cohort_quarter", "quarters_since", "customers", seen.alias("active"), M.ratio(seen, "customers").alias("retention")
+    )
+
+
 def namesake_customers_frame(star: SalesStar) -> DataFrame:
     """Names held by two or more customer ids (exact comparison, no Unicode normalisation)."""
     ids = star.dim_customer.select("customer_name", "customer_id").distinct()
@@ -232,6 +264,12 @@ def open_deal_value_frame(star: SalesStar) -> DataFrame:
     return opened.groupBy("state").agg(M.rows().alias("open_opportunities"), M.money_sum("amount").alias("open_value"))
 
 
+def open_pipeline_by_rep_frame(star: SalesStar) -> DataFrame:
+    """Open opportunities per sales rep; those without a rep form one row."""
+    opened = star.opportunity_lines.where(M.is_open("status"))
+    return opened.groupBy("salesrep").agg(M.rows().alias("open_opportunities"), M.money_sum("amount").alias("open_value"))
+
+
 def stage_distribution_frame(star: SalesStar) -> DataFrame:
     return star.opportunity_lines.groupBy("status").agg(M.rows().alias("opportunities"), M.money_sum("amount").alias("total_amount"))
 
@@ -418,6 +456,7 @@ regional_distribution = _query(regional_distribution_frame, "Customers, orders a
 state_scorecard = _query(state_scorecard_frame, "Per customer state: customers, orders, revenue, opportunities, win rate.")
 customer_360 = _query(customer_360_frame, "One profile row per customer.")
 customer_recency_frequency = _query(customer_recency_frequency_frame, "Recency, frequency and value per customer.")
+customer_cohort_retention = _query(customer_cohort_retention_frame, "Share of each quarter's new customers that order again later.")
 namesake_customers = _query(namesake_customers_frame, "Customer names shared by several customer ids.")
 product_performance = _query(product_performance_frame, "Revenue, units and order count per product.")
 revenue_by_category = _query(revenue_by_category_frame, "Revenue, units and order count per product category.")
@@ -428,6 +467,7 @@ win_loss_rates = _query(win_loss_rates_frame, "Win and loss rate of closed oppor
 dim_sales_rep_detail = _query(dim_sales_rep_detail_frame, "Sales reps with home region, revenue, order count and win rate.")
 rep_quarter_leaderboard = _query(rep_quarter_leaderboard_frame, "The three highest-revenue reps per quarter.")
 open_deal_value = _query(open_deal_value_frame, "Value and count of open opportunities per deal state.")
+open_pipeline_by_rep = _query(open_pipeline_by_rep_frame, "Value and count of open opportunities per sales rep.")
 stage_distribution = _query(stage_distribution_frame, "Count and value of opportunities per stage.")
 quarterly_win_rate_trend = _query(quarterly_win_rate_trend_frame, "Won, lost and win rate per creation quarter.")
 opportunity_conversion = _query(opportunity_conversion_frame, "Share of opportunities followed by an order within 90 days.")

@@ -12,8 +12,9 @@ from pyspark.sql import types as T
 
 from tallyloom.functions.dates import PLACEHOLDER_DATES, strict_date
 from tallyloom.functions.hashing import source_hash
-from tallyloom.functions.numbers import is_decimal_text, is_whole_number_text, to_bigint
-from tallyloom.functions.text import canonical_name, title_words
+from tallyloom.functions.numbers import is_decimal_text, is_whole_number_text, to_bigint, to_money
+from tallyloom.functions.text import canonical_name, clean_text, title_words
+from tallyloom.operators import metrics as M
 from tallyloom.operators.conform import enforce_schema
 from tallyloom.operators.quality import (
     FAIL,
@@ -113,21 +114,75 @@ def dq_issue_summary_frame(star: SalesStar) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def split_by_status(graded: DataFrame, path: str) -> DataFrame:
+    """Write graded rows to ``path``, FAIL rows in the partition ``route=quarantined`` and all others
+    in ``route=accepted``, and return them read back: one pass, and nothing is dropped."""
+    routed = route_by_status(graded)
+    overwrite_table(routed, path, partition_by=["route"])
+    # A table without rows has no partition to take a schema from.
+    return routed.sparkSession.read.schema(routed.schema).parquet(path)
+
+
 def orders_quarantine_frame(star: SalesStar, warehouse: str) -> DataFrame:
-    """Write accepted orders and quarantined FAIL orders (with their issues) as two tables, and
-    return both read back, each row with its route: nothing is dropped."""
-    routed = route_by_status(orders_quality_status_frame(star))
-    spark = routed.sparkSession
-    accepted_path, quarantined_path = f"{warehouse}/orders_accepted", f"{warehouse}/orders_quarantined"
-    columns = ["orderid", "customerid", "orderamt", "dq_status", "dq_issues"]
-    # One pass writes both tables, split by route.
-    overwrite_table(routed.select(*columns, "route"), f"{warehouse}/orders_routed", partition_by=["route"])
-    routed_back = read_table(spark, f"{warehouse}/orders_routed")
-    overwrite_table(routed_back.where(F.col("route") == "accepted").select(*columns), accepted_path)
-    overwrite_table(routed_back.where(F.col("route") == "quarantined").select(*columns), quarantined_path)
-    accepted = read_table(spark, accepted_path).withColumn("route", F.lit("accepted"))
-    quarantined = read_table(spark, quarantined_path).withColumn("route", F.lit("quarantined"))
-    return accepted.unionByName(quarantined)
+    """Accepted orders and quarantined FAIL orders with their issues, as ``<warehouse>/orders``."""
+    graded = orders_quality_status_frame(star).select("orderid", "customerid", "orderamt", "dq_status", "dq_issues")
+    return split_by_status(graded, f"{warehouse}/orders")
+
+
+# -- revenue that reports leave out --------------------------------------------------------
+
+
+def customer_orphans_report_frame(star: SalesStar) -> DataFrame:
+    """Orders and revenue per raw customer id that the customer table lacks: what the order fact
+    leaves out. Orders are summed per id before the ids are looked up."""
+    orders = current_rows(star.bronze_orders, "orderid", ORDER_COLUMNS).where(to_bigint("orderid").isNotNull())
+    per_id = orders.groupBy("customerid").agg(M.rows().alias("orders"), M.money_sum(to_money("orderamt")).alias("revenue"))
+    known = star.silver_customers.select(F.col("customerid").alias("__known"))
+    return per_id.join(known, clean_text("customerid") == F.col("__known"), "left_anti")
+
+
+def revenue_reconciliation_frame(star: SalesStar) -> DataFrame:
+    """Rows and revenue at each stage from the newest load to the charts, and what each stage drops
+    of the one before it; the charts are compared with the order fact.
+
+    One pass over the cleansed orders gives all stages but the first. Orders are summed per customer
+    before the customer dimension tells which of them the state chart counts."""
+    identified = ~F.col("orderid_is_null")
+    fact = identified & ~F.col("is_orphan")
+    counted = {
+        "cleansed": F.lit(True),
+        "identified": identified,
+        "fact": fact,
+        "by_month": fact & F.col("date_key").isNotNull(),
+        "by_rep": fact & F.col("salesrep").isNotNull(),
+    }
+    sums = [F.count_if(rule).alias(f"{stage}_rows") for stage, rule in counted.items()]
+    sums += [F.sum(F.when(rule, F.col("orderamt"))).alias(f"{stage}_revenue") for stage, rule in counted.items()]
+    listed = star.dim_customer.select(F.col("customer_id").alias("__listed"))
+    per_customer = star.silver_orders.groupBy("customerid").agg(*sums).join(listed, F.col("customerid") == F.col("__listed"), "left")
+    for figure in ("rows", "revenue"):
+        per_customer = per_customer.withColumn(f"by_state_{figure}", F.when(F.col("__listed").isNotNull(), F.col(f"fact_{figure}")))
+
+    raw = latest_load(lower_headers(star.bronze_orders))
+    loaded = raw.select(F.struct(M.rows().alias("rows"), F.sum(to_money("orderamt")).alias("revenue"))).scalar()
+
+    def figure(stage: str, name: str) -> F.Column:
+        total = loaded[name] if stage == "loaded" else F.sum(f"{stage}_{name}")
+        return F.coalesce(total, F.lit(0)).cast("bigint" if name == "rows" else M.TOTAL)
+
+    before = {"loaded": "loaded", "cleansed": "loaded", "identified": "cleansed", "fact": "identified"}
+    before |= {chart: "fact" for chart in ("by_month", "by_state", "by_rep")}
+    stages = [
+        F.struct(
+            F.lit(stage).alias("stage"),
+            figure(stage, "rows").alias("rows"),
+            figure(stage, "revenue").alias("revenue"),
+            (figure(previous, "rows") - figure(stage, "rows")).alias("dropped_rows"),
+            (figure(previous, "revenue") - figure(stage, "revenue")).cast(M.TOTAL).alias("dropped_revenue"),
+        )
+        for stage, previous in before.items()
+    ]
+    return per_customer.agg(F.array(*stages).alias("stages")).select(F.inline("stages"))
 
 
 def silver_source_trace_frame(bronze_orders: DataFrame) -> DataFrame:
@@ -261,10 +316,20 @@ def dq_issue_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def orders_quarantine(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Accepted and quarantined orders, written as two tables."""
+    """Accepted and quarantined orders, written as the two parts of one table."""
     return orders_quarantine_frame(SalesStar.from_dir(spark, source_dir), warehouse or new_warehouse(spark, "quarantine"))
 
 
+def customer_orphans_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order revenue of customers missing from the customer table, per raw customer id."""
+    return customer_orphans_report_frame(SalesStar.from_dir(spark, source_dir))
+
+
+def revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where order revenue drops out between the newest load, the order fact and the charts."""
+    return revenue_reconciliation_frame(SalesStar.from_dir(spark, source_dir))
+
+
 def silver_source_trace(spark: SparkSession, source_dir: str) -> DataFrame:
     """Hash of the raw values behind each cleansed order."""
     return silver_source_trace_frame(read_source(spark, source_dir, "bronze_orders"))

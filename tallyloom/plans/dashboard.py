@@ -125,38 +125,33 @@ DATASETS = {
 }
 
 
-# Widgets over the datasets: (dataset, grouping column or None, measure columns). A widget with
-# a grouping re-sums its dataset by that column; the others show the dataset's columns as they
-# are. The datasets are already at the widget's grain, so re-summing leaves values unchanged.
-WIDGETS = {
-    "revenue_by_state_chart": ("revenue_by_state", "state", ["total_revenue"]),
-    "revenue_by_rep_chart": ("revenue_by_rep", None, ["salesrep", "TopSales"]),
-    "opportunity_funnel_chart": ("opportunity_funnel", "status", ["opps"]),
-    "top_customers_table": ("top_customers", "customer_name", ["Top_Customer"]),
-    "executive_cards": ("executive_kpis", None, ["Total_Revenue", "Total_Orders", "Average_Deal_Size", "Pipeline_Value"]),
-}
-
-
-def widgets_frame(star: SalesStar) -> DataFrame:
-    """Every widget in one table: a row per widget, label and measure, with the value as money.
-    A card has no label."""
+# Dashboard widgets: (title, dataset, column with the category or None, columns shown by the name
+# of their measure). A measure that re-sums its dataset by category shows the dataset's own values,
+# which are already one per category.
+WIDGETS = [
+    ("Total Revenue by State", "revenue_by_state", "state", {"sum(total_revenue)": "total_revenue"}),
+    ("Sales Rep Performance", "revenue_by_rep", "salesrep", {"TopSales": "TopSales"}),
+    ("Sales Pipeline Funnel", "opportunity_funnel", "status", {"sum(opps)": "opps"}),
+    ("Top Five Customers", "top_customers", "customer_name", {"sum(Top_Customer)": "Top_Customer"}),
+    (
+        "Executive KPI Cards",
+        "executive_kpis",
+        None,
+        {m: m for m in ("Total_Revenue", "Total_Orders", "Average_Deal_Size", "Pipeline_Value")},
+    ),
+]
+
+
+def dashboard_widget_results_frame(star: SalesStar) -> DataFrame:
+    """Every charted value in one table: a row per widget, category and measure. Cards have no category."""
     parts = []
-    for widget, (dataset, by, measures) in WIDGETS.items():
-        shown = widget_frame(DATASETS[dataset](star), by, measures)
-        label = by or next((m for m in measures if dict(shown.dtypes)[m] == "string"), None)
-        values = [F.struct(F.lit(m).alias("measure"), F.col(m).cast(M.TOTAL).alias("value")) for m in measures if m != label]
-        text = F.col(label) if label else F.lit(None).cast("string")
-        parts.append(shown.select(F.lit(widget).alias("widget"), text.alias("label"), F.inline(F.array(*values))))
+    for title, dataset, category, measures in WIDGETS:
+        values = [F.struct(F.lit(name).alias("measure"), F.col(column).cast(M.TOTAL).alias("value")) for name, column in measures.items()]
+        label = F.col(category) if category else F.lit(None).cast("string")
+        parts.append(DATASETS[dataset](star).select(F.lit(title).alias("widget"), label.alias("category"), F.inline(F.array(*values))))
     return reduce(DataFrame.unionByName, parts)
 
 
-def dashboard_widgets(spark: SparkSession, source_dir: str) -> DataFrame:
+def dashboard_widget_results(spark: SparkSession, source_dir: str) -> DataFrame:
     """What each chart, table and card of the dashboard shows."""
-    return widgets_frame(SalesStar.from_dir(spark, source_dir))
-
-
-def widget_frame(dataset: DataFrame, by: str | None, measures) -> DataFrame:
-    """What a widget shows: the dataset re-summed by ``by``, or projected when ``by`` is None."""
-    if by is None:
-        return dataset.select(*measures)
-    return dataset.groupBy(by).agg(*[F.sum(m).alias(m) for m in measures])
+    return dashboard_widget_results_frame(SalesStar.from_dir(spark, source_dir))

@@ -5,12 +5,14 @@ from __future__ import annotations
 
 import datetime as dt
 from functools import reduce
+from operator import and_
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.dates import month_start, strict_date, utc_date
+from tallyloom.functions.hashing import source_hash
 from tallyloom.functions.numbers import to_bigint, to_money
 from tallyloom.functions.ordering import asc_nulls_last
 from tallyloom.functions.text import clean_code, clean_text
@@ -26,6 +28,8 @@ from tallyloom.operators.snapshots import (
     snapshot_changes,
     version_history,
 )
+from tallyloom.plans.dashboard import customer_count_frame, executive_kpis_frame
+from tallyloom.plans.gold import SalesStar
 from tallyloom.plans.silver import CUSTOMER_COLUMNS, OPPORTUNITY_COLUMNS, ORDER_COLUMNS, lower_headers, stage_status
 from tallyloom.sources.tables import new_warehouse, overwrite_table, read_source, read_table
 
@@ -129,6 +133,81 @@ def opportunity_stage_history_frame(bronze_opportunities: DataFrame) -> DataFram
     return out.select(F.col("__key").alias("opportunityid"), "status", "amount", "valid_from", "valid_to", "is_current")
 
 
+def open_deal_waterfall_frame(bronze_opportunities: DataFrame) -> DataFrame:
+    """How the value of open deals moved from each load to the next: a row per load after the first.
+
+    Each deal of a load is compared with the same deal one load earlier and later, so a deal is read
+    once; its window holds one row per load."""
+    calendar = F.broadcast(load_calendar(bronze_opportunities))
+    deals = opportunities_per_load(bronze_opportunities).select(
+        "__key",
+        STAMP,
+        stage_status(clean_text("phase")).alias("__status"),
+        F.coalesce(to_money("amount"), F.lit(0)).cast("decimal(18,2)").alias("__amount"),
+    )
+    of_deal = Window.partitionBy("__key").orderBy("load_index")
+    is_open = F.coalesce(M.is_open("__status"), F.lit(False))
+    deals = deals.join(calendar, STAMP).withColumn("__open", is_open)
+    deals = deals.withColumns(
+        {
+            "__was_open": F.coalesce((F.lag("load_index").over(of_deal) == F.col("load_index") - 1) & F.lag("__open").over(of_deal), F.lit(False)),
+            "__before": F.lag("__amount").over(of_deal),
+            "__stays": F.coalesce(F.lead("load_index").over(of_deal) == F.col("load_index") + 1, F.lit(False)),
+        }
+    )
+    now, before, status, was_open = F.col("__amount"), F.col("__before"), F.col("__status"), F.col("__was_open")
+    present = {
+        "opening_value": F.when(was_open, before),
+        "added_value": F.when(F.col("__open") & ~was_open, now),
+        "revised_value": F.when(was_open & status.isNotNull(), now - before),
+        "won_value": F.when(was_open & (status == M.WON), now),
+        "lost_value": F.when(was_open & (status == M.LOST), now),
+        "removed_value": F.when(was_open & status.isNull(), before),
+        "closing_value": F.when(F.col("__open"), now),
+    }
+    gone = {"opening_value": now, "removed_value": now}
+
+    def moves(at: F.Column, values: dict) -> F.Column:
+        return F.struct(at.alias(STAMP), *[values.get(name, F.lit(None)).cast(M.TOTAL).alias(name) for name in present])
+
+    leaves = F.col("__open") & ~F.col("__stays") & F.col("next_stamp").isNotNull()
+    each = F.array_compact(F.array(moves(F.col(STAMP), present), F.when(leaves, moves(F.col("next_stamp"), gone))))
+    sums = deals.select(F.inline(each)).groupBy(STAMP).agg(*[F.sum(name).alias(name) for name in present])
+    later = calendar.where(F.col("previous_stamp").isNotNull()).select(STAMP)
+    return later.join(sums, STAMP, "left").select(STAMP, *[F.coalesce(name, F.lit(0)).cast(M.TOTAL).alias(name) for name in present])
+
+
+# -- repeated loads ------------------------------------------------------------------------
+
+
+def repeated_loads(history: DataFrame) -> DataFrame:
+    """Per load its row count and whether it repeats the load just before it: the same rows equally
+    often, in any order.
+
+    A load is told by its row count and the sums of both 64-bit halves of its rows' SHA-256 digests
+    cut to 128 bits, so the history is read once and only one row per load is shuffled."""
+    digest = source_hash([c for c in history.columns if c != STAMP])
+    halves = {f"__half{i}": F.conv(F.substring(digest, 1 + 16 * i, 16), 16, 10).cast("decimal(28,0)") for i in range(2)}
+    loads = history.groupBy(STAMP).agg(M.rows().alias("row_count"), *[F.sum(half).alias(name) for name, half in halves.items()])
+    in_order = Window.orderBy(STAMP)
+    same = [F.lag(c).over(in_order) == F.col(c) for c in ("row_count", *halves)]
+    return loads.select(STAMP, "row_count", F.coalesce(reduce(and_, same), F.lit(False)).alias("repeated"))
+
+
+def bronze_retry_cleanup_frame(histories: dict[str, DataFrame], warehouse: str) -> DataFrame:
+    """Write each history anew as ``<warehouse>/bronze_<name>.parquet`` without its repeated loads, so
+    that ``warehouse`` can serve as source folder, and return every given load and its fate."""
+    reports = []
+    for name, history in histories.items():
+        path = f"{warehouse}/loads/{name}"
+        overwrite_table(repeated_loads(history), path)
+        loads = read_table(history.sparkSession, path)
+        repeats = F.broadcast(loads.where("repeated").select(STAMP))
+        overwrite_table(history.join(repeats, STAMP, "left_anti").select(*history.columns), f"{warehouse}/bronze_{name}.parquet")
+        reports.append(loads.select(F.lit(name).alias("table_name"), STAMP, "row_count", "repeated"))
+    return reduce(DataFrame.unionByName, reports)
+
+
 # -- upserts -------------------------------------------------------------------------------
 
 
@@ -197,6 +276,28 @@ def revenue_as_of_load_frame(bronze_orders: DataFrame) -> DataFrame:
     return typed.groupBy(STAMP, month_start("__date").alias("month")).agg(M.rows().alias("orders"), M.money_sum("__amt").alias("revenue"))
 
 
+KPI_SCHEMA = (
+    "load_date date, Customers bigint, Total_Revenue decimal(38,2), Total_Orders bigint, Average_Deal_Size decimal(38,2), Pipeline_Value decimal(38,2)"
+)
+
+
+def kpi_backfill_frame(star: SalesStar) -> DataFrame:
+    """The executive figures as each past load day would have reported them.
+
+    Every day is a run of its own over the loads that were current at its end, so the whole history
+    is read about once and no plan grows with the number of loads. One row per day comes back."""
+    spark = star.bronze_orders.sparkSession
+    histories = (star.bronze_customers, star.bronze_orders, star.bronze_opportunities)
+    stamps = reduce(DataFrame.union, [h.select(utc_date(STAMP).alias("day")) for h in histories])
+    figures = []
+    for (day,) in stamps.distinct().orderBy("day").collect():
+        end = dt.datetime.combine(day + dt.timedelta(days=1), dt.time(), dt.timezone.utc)
+        then = SalesStar(*[h.where(F.col(STAMP) < F.lit(end)) for h in histories])
+        customers = customer_count_frame(then).scalar()
+        figures.append((day, *executive_kpis_frame(then).select(customers.alias("Customers"), "*").first()))
+    return spark.createDataFrame(figures, KPI_SCHEMA)
+
+
 # -- query functions -----------------------------------------------------------------------
 
 
@@ -261,3 +362,23 @@ def late_order_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
 def revenue_as_of_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly order revenue as each load reported it."""
     return revenue_as_of_load_frame(_orders(spark, source_dir))
+
+
+def open_deal_waterfall(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the value of open deals moved from each load to the next."""
+    return open_deal_waterfall_frame(_opportunities(spark, source_dir))
+
+
+def bronze_retry_cleanup(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    """The bronze histories without loads that a retried run appended again."""
+    histories = {
+        "customers": _customers(spark, source_dir),
+        "orders": _orders(spark, source_dir),
+        "opportunities": _opportunities(spark, source_dir),
+    }
+    return bronze_retry_cleanup_frame(histories, warehouse or new_warehouse(spark, "cleanup"))
+
+
+def kpi_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Executive figures as of every past load day."""
+    return kpi_backfill_frame(SalesStar.from_dir(spark, source_dir))

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyloom.plans import dashboard
+from tallyloom.operators.quality import quality_status
+from tallyloom.plans import checks, dashboard
 from tallyloom.plans.gold import DIMENSIONS, FACTS, SalesStar
 from tallyloom.sources import bronze
 from tallyloom.sources.tables import (
@@ -153,17 +154,63 @@ def dashboard_refresh(spark: SparkSession, source_dir: str, warehouse: str | Non
     return refresh_dashboard(spark, gold_star(spark, warehouse), warehouse)
 
 
-def register_views(spark: SparkSession, warehouse: str) -> list[str]:
-    """Make the written tables of a warehouse queryable in SQL by name: ``silver_orders``,
-    ``orders_fact``, ``dim_customer`` and so on. Returns the names of the views made."""
-    paths = {view: f"{warehouse}/silver/{name}" for name, view in SILVER_TABLES.items()}
-    paths |= {name: f"{warehouse}/gold/{name}" for name in (*DIMENSIONS, *FACTS)}
-    found = [name for name, path in paths.items() if table_exists(spark, path)]
+def register_views(spark: SparkSession, warehouse: str, source_dir: str | None = None) -> dict[str, str]:
+    """Make the written tables of a warehouse, and the raw histories under ``source_dir`` if given,
+    queryable in SQL by name: ``silver_orders``, ``orders_fact``, ``dim_customer`` and so on. Returns
+    the layer of each name.
+
+    A view names the table's folder, not its files, so it gives the new rows after another refresh."""
+    tables = {view: ("silver", f"{warehouse}/silver/{name}") for name, view in SILVER_TABLES.items()}
+    tables |= {name: ("gold", f"{warehouse}/gold/{name}") for name in (*DIMENSIONS, *FACTS)}
+    if source_dir:
+        tables |= {name: ("bronze", f"{source_dir.rstrip('/')}/{name}.parquet") for name in BRONZE_TABLES.values()}
+    found = {name: layer for name, (layer, path) in tables.items() if table_exists(spark, path)}
     for name in found:
-        read_table(spark, paths[name]).createOrReplaceTempView(name)
+        path = tables[name][1].replace("`", "``")
+        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS SELECT * FROM parquet.`{path}`")
     return found
 
 
+def sql_layer_tables(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Rebuild silver and gold, make every table of the three layers available by name, and list the
+    names with their layer, row count and columns as SQL finds them."""
+    warehouse = warehouse or new_warehouse(spark, "layers")
+    gold_refresh(spark, source_dir, warehouse).collect()
+    listed = []
+    for name, layer in register_views(spark, warehouse, source_dir).items():
+        table = spark.table(name)
+        columns = F.array(*[F.lit(c) for c in sorted(table.columns)])
+        listed.append(
+            table.agg(F.count(F.lit(1)).alias("row_count")).select(
+                F.lit(name).alias("table_name"), F.lit(layer).alias("layer"), "row_count", columns.alias("columns")
+            )
+        )
+    return reduce(DataFrame.unionByName, listed)
+
+
+# -- trusted rows only ---------------------------------------------------------------------
+
+SILVER_RULES = {"customers": checks.CUSTOMER_RULES, "orders": checks.ORDER_RULES, "opportunities": checks.OPPORTUNITY_RULES}
+
+
+def strict_gold_refresh(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Build the star schema from rows without a critical failure. The cleansed rows are written once,
+    with their issues, split into accepted and quarantined; gold is built from the accepted ones.
+    All tables lie under ``<warehouse>/strict``, apart from those of ``gold_refresh``."""
+    strict = f"{warehouse or new_warehouse(spark, 'refresh')}/strict"
+    every, trusted = SalesStar.from_dir(spark, source_dir), SalesStar(None, None, None)
+    counts = []
+    for name, silver in SILVER_TABLES.items():
+        split = checks.split_by_status(quality_status(every.table(silver), SILVER_RULES[name]), f"{strict}/silver/{name}")
+        # Flags of dependent tables look at all rows, the star schema at accepted ones.
+        every.__dict__[silver] = split
+        trusted.__dict__[silver] = split.where(F.col("route") == "accepted")
+        for route in ("accepted", "quarantined"):
+            part = split.where(F.col("route") == route).agg(F.count(F.lit(1)).alias("row_count"))
+            counts.append(part.select(F.lit(f"{route}_{name}").alias("table_name"), "row_count"))
+    return reduce(DataFrame.unionByName, counts, refresh_gold(spark, trusted, strict))
+
+
 # -- end to end ----------------------------------------------------------------------------
 
 LAYERS = ("bronze", "silver", "gold")

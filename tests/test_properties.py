@@ -51,7 +51,7 @@ def test_quarantine_loses_no_rows(spark, odd, scratch):
     counts = {r["route"]: r["count"] for r in routed.groupBy("route").count().collect()}
     assert sum(counts.values()) == silver
     assert routed.where((F.col("route") == "quarantined") != (F.col("dq_status") == "FAIL")).count() == 0
-    assert spark.read.parquet(f"{scratch}/orders_quarantined").count() == counts["quarantined"]
+    assert spark.read.parquet(f"{scratch}/orders/route=quarantined").count() == counts["quarantined"]
 
 
 def test_month_names_are_sorted_as_text(spark, odd):
@@ -100,10 +100,8 @@ def test_scans_read_only_what_a_report_needs(spark, odd):
 
 def test_widgets_show_their_datasets_unchanged(spark, odd):
     star = SalesStar.from_dir(spark, odd)
-    for name, (dataset, by, measures) in dashboard.WIDGETS.items():
-        data = dashboard.DATASETS[dataset](star)
-        shown = dashboard.widget_frame(data, by, measures)
-        cols = ([by] if by else []) + [m for m in measures if m != by]
-        a = sorted(map(tuple, data.select(*cols).collect()), key=str)
-        b = sorted(map(tuple, shown.select(*cols).collect()), key=str)
-        assert a == b, name
+    shown = dashboard.dashboard_widget_results_frame(star).collect()
+    for title, dataset, category, measures in dashboard.WIDGETS:
+        for row in dashboard.DATASETS[dataset](star).collect():
+            for measure, column in measures.items():
+                assert (title, row[category] if category else None, measure, row[column]) in shown

@@ -59,12 +59,12 @@ def test_reports_give_the_answers_worked_out_by_hand(star):
 
 
 def test_widgets_show_their_datasets(star):
-    shown = {(r["widget"], r["label"], r["measure"]): r["value"] for r in dashboard.widgets_frame(star).collect()}
-    assert shown["revenue_by_state_chart", "WA", "total_revenue"] == 15
-    assert shown["revenue_by_rep_chart", "lee", "TopSales"] == 1
-    assert shown["opportunity_funnel_chart", "CLOSED WON", "opps"] == 1
-    assert shown["executive_cards", None, "Total_Orders"] == 4
-    assert shown["executive_cards", None, "Pipeline_Value"] == 100
+    shown = {(r["widget"], r["category"], r["measure"]): r["value"] for r in dashboard.dashboard_widget_results_frame(star).collect()}
+    assert shown["Total Revenue by State", "WA", "sum(total_revenue)"] == 15
+    assert shown["Sales Rep Performance", "lee", "TopSales"] == 1
+    assert shown["Sales Pipeline Funnel", "CLOSED WON", "sum(opps)"] == 1
+    assert shown["Executive KPI Cards", None, "Total_Orders"] == 4
+    assert shown["Executive KPI Cards", None, "Pipeline_Value"] == 100
 
 
 def test_a_report_leaves_out_flags_it_does_not_read(spark, data_root):
