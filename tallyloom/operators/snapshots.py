@@ -73,33 +73,39 @@ def load_calendar(df: DataFrame, stamp: str = STAMP) -> DataFrame:
     )
 
 
+def beside_neighbours(per_load: DataFrame, key: str, values, stamp: str = STAMP, loads: DataFrame | None = None) -> DataFrame:
+    """Put every row of a key and load beside the same key one load earlier and later.
+
+    ``per_load`` holds at most one row per key and load, so a key's window holds one row per load.
+    ``loads`` holds the stamps of all loads, also of those without a usable key (default: those in
+    ``per_load``). Adds the columns of ``load_calendar``, ``__earlier`` (the struct of ``values`` one
+    load before, NULL if the key was absent) and ``__stays`` (whether the next load has the key)."""
+    calendar = F.broadcast(load_calendar(per_load if loads is None else loads, stamp))
+    of_key = Window.partitionBy(key).orderBy("load_index")
+    index = F.col("load_index")
+    return per_load.join(calendar, stamp).withColumns(
+        {
+            "__earlier": F.when(F.lag(index).over(of_key) == index - 1, F.lag(F.struct(*values)).over(of_key)),
+            "__stays": F.coalesce(F.lead(index).over(of_key) == index + 1, F.lit(False)),
+        }
+    )
+
+
 def snapshot_changes(per_load: DataFrame, key: str, compare_cols, stamp: str = STAMP, loads: DataFrame | None = None) -> DataFrame:
     """Label each key 'inserted', 'updated' or 'deleted' between every load and the one before.
 
-    ``per_load`` holds at most one row per key and load. Unchanged keys give no row; values are
-    compared NULL-safely. ``loads`` holds the stamps of all loads, also of those without a usable
-    key (default: those in ``per_load``). Output: key, the newer load's stamp, change."""
-    loads = F.broadcast(load_calendar(per_load if loads is None else loads, stamp))
-    newer = per_load.join(loads.select(stamp, "previous_stamp"), stamp).where(F.col("previous_stamp").isNotNull())
-    newer = newer.select(F.col(key).alias("__k"), F.col(stamp).alias("__at"), *[F.col(c).alias(f"__n_{c}") for c in compare_cols])
-    older = per_load.join(loads.select(stamp, "next_stamp"), stamp).where(F.col("next_stamp").isNotNull())
-    older = older.select(F.col(key).alias("__k"), F.col("next_stamp").alias("__at"), *[F.col(c).alias(f"__o_{c}") for c in compare_cols])
-    newer = newer.withColumn("__in_new", F.lit(True))
-    older = older.withColumn("__in_old", F.lit(True))
-    both = newer.join(older, ["__k", "__at"], "full_outer")
-    differs = None
-    for c in compare_cols:
-        d = ~F.col(f"__n_{c}").eqNullSafe(F.col(f"__o_{c}"))
-        differs = d if differs is None else (differs | d)
-    change = (
-        F.when(F.col("__in_old").isNull(), F.lit("inserted"))
-        .when(F.col("__in_new").isNull(), F.lit("deleted"))
-        .when(differs, F.lit("updated"))
+    Unchanged keys give no row; values are compared NULL-safely. ``per_load`` and ``loads`` are as in
+    ``beside_neighbours``. Output: key, the newer load's stamp, change."""
+    rows = beside_neighbours(per_load, key, compare_cols, stamp, loads)
+    earlier = F.col("__earlier")
+    here = F.when(earlier.isNull() & F.col("previous_stamp").isNotNull(), F.lit("inserted")).when(
+        earlier.isNotNull() & ~earlier.eqNullSafe(F.struct(*compare_cols)), F.lit("updated")
     )
-    return (
-        both.select(F.col("__k").alias(key), F.col("__at").alias(stamp), change.alias("change"))
-        .where(F.col("change").isNotNull())
+    after = F.when(~F.col("__stays") & F.col("next_stamp").isNotNull(), F.lit("deleted"))
+    changes = F.array(
+        F.struct(F.col(stamp).alias(stamp), here.alias("change")), F.struct(F.col("next_stamp").alias(stamp), after.alias("change"))
     )
+    return rows.select(key, F.inline(changes)).where(F.col("change").isNotNull())
 
 
 def version_history(per_load: DataFrame, key: str, tracked, stamp: str = STAMP, loads: DataFrame | None = None) -> DataFrame:
@@ -107,30 +113,15 @@ def version_history(per_load: DataFrame, key: str, tracked, stamp: str = STAMP,
     present with the same tracked values (NULL equals NULL).
 
     valid_to is the stamp of the load after the run (where the key changed or was absent), NULL
-    when the run reaches the last load. The per-key window holds one row per load of that key.
-    ``loads`` is as in ``snapshot_changes``."""
-    every = load_calendar(per_load if loads is None else loads, stamp)
-    loads = F.broadcast(every.select(stamp, "load_index"))
-    rows = per_load.join(loads, stamp)
-    w = Window.partitionBy(key).orderBy("load_index")
-    same_as_prev = F.lag("load_index").over(w) == F.col("load_index") - 1
-    for c in tracked:
-        same_as_prev = same_as_prev & F.lag(c).over(w).eqNullSafe(F.col(c))
-    starts = rows.withColumn("__start", F.when(F.coalesce(same_as_prev, F.lit(False)), 0).otherwise(1))
-    versions = starts.withColumn("__version", F.sum("__start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    runs = versions.groupBy(key, "__version").agg(
-        F.min(stamp).alias("valid_from"),
-        F.max("load_index").alias("__last"),
-    )
-    # Tracked values are constant within a run; take them from the run's first row.
-    firsts = versions.where(F.col("__start") == 1).select(key, "__version", *tracked)
-    calendar = every.select(F.col("load_index").alias("__next_index"), F.col(stamp).alias("valid_to"))
-    out = (
-        runs.join(firsts, [key, "__version"])
-        .join(F.broadcast(calendar), F.col("__next_index") == F.col("__last") + 1, "left")
-        .select(key, *tracked, "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"))
-    )
-    return out
+    when the run reaches the last load. ``per_load`` and ``loads`` are as in ``beside_neighbours``."""
+    rows = beside_neighbours(per_load, key, tracked, stamp, loads)
+    starts = F.when(F.col("__earlier").eqNullSafe(F.struct(*tracked)), 0).otherwise(1)
+    so_far = Window.partitionBy(key).orderBy("load_index").rowsBetween(Window.unboundedPreceding, 0)
+    runs = rows.withColumn("__start", starts).withColumn("__version", F.sum("__start").over(so_far)).groupBy(key, "__version")
+    # Tracked values are constant within a run.
+    return runs.agg(
+        *[F.first(c).alias(c) for c in tracked], F.min(stamp).alias("valid_from"), F.max_by("next_stamp", "load_index").alias("valid_to")
+    ).select(key, *tracked, "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"))
 
 
 def merge_into(target: DataFrame | None, updates: DataFrame, key: str) -> DataFrame:

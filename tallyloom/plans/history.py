@@ -20,6 +20,7 @@ from tallyloom.operators import metrics as M
 from tallyloom.operators.ranking import rank_within_groups
 from tallyloom.operators.snapshots import (
     STAMP,
+    beside_neighbours,
     first_per_key_and_load,
     keep_first,
     latest_load,
@@ -136,26 +137,17 @@ def opportunity_stage_history_frame(bronze_opportunities: DataFrame) -> DataFram
 def open_deal_waterfall_frame(bronze_opportunities: DataFrame) -> DataFrame:
     """How the value of open deals moved from each load to the next: a row per load after the first.
 
-    Each deal of a load is compared with the same deal one load earlier and later, so a deal is read
-    once; its window holds one row per load."""
-    calendar = F.broadcast(load_calendar(bronze_opportunities))
+    Each deal of a load is compared with the same deal one load earlier and later."""
     deals = opportunities_per_load(bronze_opportunities).select(
         "__key",
         STAMP,
         stage_status(clean_text("phase")).alias("__status"),
         F.coalesce(to_money("amount"), F.lit(0)).cast("decimal(18,2)").alias("__amount"),
     )
-    of_deal = Window.partitionBy("__key").orderBy("load_index")
-    is_open = F.coalesce(M.is_open("__status"), F.lit(False))
-    deals = deals.join(calendar, STAMP).withColumn("__open", is_open)
-    deals = deals.withColumns(
-        {
-            "__was_open": F.coalesce((F.lag("load_index").over(of_deal) == F.col("load_index") - 1) & F.lag("__open").over(of_deal), F.lit(False)),
-            "__before": F.lag("__amount").over(of_deal),
-            "__stays": F.coalesce(F.lead("load_index").over(of_deal) == F.col("load_index") + 1, F.lit(False)),
-        }
-    )
-    now, before, status, was_open = F.col("__amount"), F.col("__before"), F.col("__status"), F.col("__was_open")
+    deals = deals.withColumn("__open", F.coalesce(M.is_open("__status"), F.lit(False)))
+    deals = beside_neighbours(deals, "__key", ["__open", "__amount"], loads=bronze_opportunities)
+    now, before, status = F.col("__amount"), F.col("__earlier.__amount"), F.col("__status")
+    was_open = F.coalesce("__earlier.__open", F.lit(False))
     present = {
         "opening_value": F.when(was_open, before),
         "added_value": F.when(F.col("__open") & ~was_open, now),
@@ -173,7 +165,7 @@ def open_deal_waterfall_frame(bronze_opportunities: DataFrame) -> DataFrame:
     leaves = F.col("__open") & ~F.col("__stays") & F.col("next_stamp").isNotNull()
     each = F.array_compact(F.array(moves(F.col(STAMP), present), F.when(leaves, moves(F.col("next_stamp"), gone))))
     sums = deals.select(F.inline(each)).groupBy(STAMP).agg(*[F.sum(name).alias(name) for name in present])
-    later = calendar.where(F.col("previous_stamp").isNotNull()).select(STAMP)
+    later = load_calendar(bronze_opportunities).where(F.col("previous_stamp").isNotNull()).select(STAMP)
     return later.join(sums, STAMP, "left").select(STAMP, *[F.coalesce(name, F.lit(0)).cast(M.TOTAL).alias(name) for name in present])
 
 
