@@ -176,8 +176,8 @@ def repeated_loads(history: DataFrame) -> DataFrame:
     """Per load its row count and whether it repeats the load just before it: the same rows equally
     often, in any order.
 
-    A load is told by its row count and the sums of both 64-bit halves of its rows' SHA-256 digests
-    cut to 128 bits, so the history is read once and only one row per load is shuffled."""
+    Loads are compared by their row counts and by two sums, each over 64 bits of every row's SHA-256
+    digest. So the history is read once, and only one row per load is shuffled."""
     digest = source_hash([c for c in history.columns if c != STAMP])
     halves = {f"__half{i}": F.conv(F.substring(digest, 1 + 16 * i, 16), 16, 10).cast("decimal(28,0)") for i in range(2)}
     loads = history.groupBy(STAMP).agg(M.rows().alias("row_count"), *[F.sum(half).alias(name) for name, half in halves.items()])
