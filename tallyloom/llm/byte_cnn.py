@@ -20,8 +20,8 @@ from tallyloom.llm import samples, words
 WIDTH, FILTERS, HIDDEN = 5, 24, 16
 #: Chunks are two neighbouring halves; each half but the first and last is in two chunks.
 HALF = 128
-#: Chunks of a text, evenly spread over it, that training looks at.
-VIEWS = 4
+#: Halves whose responses training holds at once.
+TOGETHER = 4096
 
 
 class Network(NamedTuple):
@@ -47,21 +47,26 @@ def _probability(network: Network, pooled: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(pooled @ network.output[:-1] + network.output[-1], -30, 30)))
 
 
+def _halves(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The texts with zeros between them, start, end and text of each half, and halves of each text."""
+    # Zeros after each text keep filters from reaching into the next one.
+    n, sizes = len(bounds) - 1, np.diff(bounds)
+    starts = bounds[:-1] + np.arange(n) * WIDTH
+    padded = np.zeros(len(data) + n * WIDTH, np.uint8)
+    padded[np.arange(len(data)) + np.repeat(np.arange(n) * WIDTH, sizes)] = data
+    halves = np.maximum(-(-sizes // HALF), 1)
+    text = np.repeat(np.arange(n), halves)
+    begin = starts[text] + (np.arange(len(text)) - (np.cumsum(halves) - halves)[text]) * HALF
+    # Each half ends where the next begins, the last with its text.
+    return padded, begin, np.minimum(begin + HALF, starts[text] + np.maximum(sizes[text], 1)), text, halves
+
+
 def score_texts(network: Network, column: pa.Array) -> np.ndarray:
     """The probability of every text of a column. Neighbours don't influence each other."""
     scores = []
     for _, data, bounds in words.slices(column, 1 << 18):
-        # Zeros after each text keep filters from reaching into the next one.
-        n, sizes = len(bounds) - 1, np.diff(bounds)
-        starts = bounds[:-1] + np.arange(n) * WIDTH
-        padded = np.zeros(len(data) + n * WIDTH, np.uint8)
-        padded[np.arange(len(data)) + np.repeat(np.arange(n) * WIDTH, sizes)] = data
-        halves = np.maximum(-(-sizes // HALF), 1)
-        text = np.repeat(np.arange(n), halves)
-        at = np.concatenate([[0], np.cumsum(halves)])
-        begin = starts[text] + (np.arange(at[-1]) - at[text]) * HALF
-        # Each half ends where the next begins, the last with its text.
-        edges = np.stack([begin, np.minimum(begin + HALF, starts[text] + np.maximum(sizes[text], 1))], 1).ravel()
+        padded, begin, end, text, halves = _halves(data, bounds)
+        n, edges = len(halves), np.stack([begin, end], 1).ravel()
         peaks = np.maximum.reduceat(np.concatenate([respond(network.filters, padded), np.zeros((1, FILTERS), np.float32)]), edges)[::2]
         pairs = np.append(text[1:] == text[:-1], False)
         peaks[pairs] = np.maximum(peaks[pairs], peaks[1:][pairs[:-1]])
@@ -73,9 +78,9 @@ def score_texts(network: Network, column: pa.Array) -> np.ndarray:
     return np.concatenate(scores).astype(np.float64) if scores else np.zeros(0)
 
 
-def train(chunks: np.ndarray, labels: np.ndarray, steps: int = 500, batch: int = 48, rate: float = 0.01) -> Network:
-    """Fit a network by Adam on ``chunks`` (texts x VIEWS x bytes) and labels 0 or 1, with as many
-    texts of either label in every step."""
+def train(texts: list[bytes], labels: np.ndarray, steps: int = 500, batch: int = 48, rate: float = 0.01) -> Network:
+    """Fit a network by Adam on whole texts and labels 0 or 1, with as many texts of either label in
+    every step."""
     rng = np.random.default_rng(5)
     network = Network(
         rng.normal(0, 0.3, (WIDTH, 256, FILTERS)).astype(np.float32),
@@ -86,64 +91,69 @@ def train(chunks: np.ndarray, labels: np.ndarray, steps: int = 500, batch: int =
     sides = [np.flatnonzero(labels == x) for x in (0, 1)]
     for step in range(1, steps + 1):
         rows = np.concatenate([rng.choice(x, batch // 2) for x in sides])
-        for value, slope, (mean, square) in zip(network, _slopes(network, chunks[rows], labels[rows]), moments):
+        for value, slope, (mean, square) in zip(network, _slopes(network, [texts[i] for i in rows], labels[rows]), moments):
             mean += 0.1 * (slope - mean)
             square += 0.001 * (slope**2 - square)
             value -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
     return network
 
 
-def _slopes(network: Network, chunks: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
-    n, views, size = chunks.shape
-    flat = chunks.reshape(n * views, size)
-    places = size - WIDTH + 1
-    response = respond(network.filters, np.append(flat.ravel(), np.zeros(WIDTH - 1, np.uint8))).reshape(n * views, size, FILTERS)
-    where = response[:, :places].argmax(1)
-    peaks = np.take_along_axis(response, where[:, None], 1)[:, 0]
+def _peaks(filters: np.ndarray, padded: np.ndarray, begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Largest response of each filter in each half, and where it is."""
+    padded = np.append(padded, np.zeros(HALF + WIDTH, np.uint8))
+    peaks, where = np.empty((len(begin), FILTERS), np.float32), np.empty((len(begin), FILTERS), np.int64)
+    for i in range(0, len(begin), TOGETHER):
+        own = slice(i, i + TOGETHER)
+        data = padded[begin[own, None] + np.arange(HALF + WIDTH - 1)]
+        response = sum(np.take(filters[k], data[:, k : k + HALF], axis=0) for k in range(WIDTH))
+        response[np.arange(HALF) >= (end - begin)[own, None]] = -np.inf
+        at = response.argmax(1)
+        peaks[own], where[own] = np.take_along_axis(response, at[:, None], 1)[:, 0], at + begin[own, None]
+    return peaks, where
+
+
+def _slopes(network: Network, texts: list[bytes], labels: np.ndarray) -> list[np.ndarray]:
+    n = len(texts)
+    bounds = np.cumsum([0, *map(len, texts)])
+    padded, begin, end, text, halves = _halves(np.frombuffer(b"".join(texts), np.uint8), bounds)
+    peaks, where = _peaks(network.filters, padded, begin, end)
+    pairs = np.append(text[1:] == text[:-1], False)
+    later = pairs[:, None] & (np.roll(peaks, -1, 0) > peaks)
+    peaks, where = (np.where(later, np.roll(x, -1, 0), x) for x in (peaks, where))
+    chunk = pairs | (halves[text] == 1)
+    peaks, where, text = peaks[chunk], where[chunk], text[chunk]
+    first, views = np.searchsorted(text, np.arange(n)), np.maximum(halves - 1, 1)[:, None]
     active = np.maximum(peaks, 0)
-    hidden = _hidden(network, peaks).reshape(n, views, HIDDEN)
-    pooled = np.concatenate([hidden.max(1), hidden.mean(1)], 1)
+    hidden = _hidden(network, peaks)
+    most = np.maximum.reduceat(hidden, first)
+    pooled = np.concatenate([most, np.add.reduceat(hidden, first) / views], 1)
     error = (_probability(network, pooled) - labels) / n
     output = np.append(pooled.T @ error, error.sum())
     back = error[:, None] * network.output[:-1]
-    slope = np.repeat(back[:, None, HIDDEN:] / views, views, 1)
-    top = hidden.argmax(1)[:, None]
-    np.put_along_axis(slope, top, np.take_along_axis(slope, top, 1) + back[:, None, :HIDDEN], 1)
-    slope = (slope * (hidden > 0)).reshape(n * views, HIDDEN)
+    slope = (back[:, HIDDEN:] / views)[text]
+    top = np.minimum.reduceat(np.where(hidden == most[text], np.arange(len(text))[:, None], len(text)), first)
+    slope[top, np.arange(HIDDEN)] += back[:, :HIDDEN]
+    slope *= hidden > 0
     weights = np.concatenate([active.T @ slope, slope.sum(0, keepdims=True)])
     slope = (slope @ network.weights[:-1].T) * (peaks > 0)
     filters = np.zeros((WIDTH, 256, FILTERS), np.float32)
     for k in range(WIDTH):
-        cell = np.take_along_axis(flat, where + k, 1).astype(np.int64) * FILTERS + np.arange(FILTERS)
+        cell = padded[where + k].astype(np.int64) * FILTERS + np.arange(FILTERS)
         filters[k] = np.bincount(cell.ravel(), slope.ravel(), 256 * FILTERS).reshape(256, FILTERS)
     return [filters, weights, output]
 
 
-def _views(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        views = []
-        for _, data, bounds in words.slices(batch["text"]):
-            for start, end in zip(bounds, bounds[1:]):
-                size = min(int(end - start), 2 * HALF)
-                for at in np.linspace(start, end - size, VIEWS).astype(int):
-                    views.append(bytes(data[at : at + size]).ljust(2 * HALF, b"\0"))
-        views = [b"".join(views[i : i + VIEWS]) for i in range(0, len(views), VIEWS)]
-        yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["label"], pa.array(views, pa.binary())], ["doc_id", "label", "views"])
-
-
 def learn(docs: DataFrame, labels: DataFrame, per_label: int = 2500) -> Network | None:
     """Fit a network on whole texts of about ``per_label`` rows of each ``label`` (0 or 1) in
     ``labels``, which has one row per ``doc_id``; nothing if one of the two labels is missing."""
     chosen = samples.per_class(labels.where("label in (0, 1)"), "label", "doc_id", per_label)
     # The sample's size is bounded, so it goes to the texts and not the texts to it.
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen.select("doc_id", F.col("label").cast("int").alias("label"))), "doc_id")
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    table = rows.mapInArrow(_views, f"doc_id {kind}, label int, views binary").toPandas()
+    table = rows.withColumn("text", F.coalesce("text", F.lit(""))).toPandas()
     if table["label"].nunique() < 2:
         return None
-    table = table.sort_values(["doc_id", "views"])
-    chunks = np.frombuffer(b"".join(table["views"]), np.uint8).reshape(len(table), VIEWS, 2 * HALF)
-    return train(chunks, table["label"].to_numpy(np.float32))
+    table = table.sort_values(["doc_id", "text"])
+    return train([x.encode() for x in table["text"]], table["label"].to_numpy(np.float32))
 
 
 def _score(batches: Iterator[pa.RecordBatch], network: Broadcast) -> Iterator[pa.RecordBatch]:
