@@ -97,7 +97,7 @@ def _similar(cell: pa.Table, threshold: float) -> np.ndarray:
 
 
 def join_near_texts(
-    docs: DataFrame, n: int = 5, threshold: float = 0.8, recall: float = 0.99, hashes: int = 64, block: int = 512
+    docs: DataFrame, n: int = 5, threshold: float = 0.8, recall: float = 0.9999, hashes: int = 128, block: int = 512
 ) -> DataFrame:
     """Link texts whose sets of ``n`` consecutive words have a Jaccard similarity of ``threshold``
     at least.

@@ -28,7 +28,7 @@ def texts():
 
 def test_near_texts_match_brute_force(spark, texts):
     docs = spark.createDataFrame(texts, "doc_id long, text string")
-    found = ngram_join.join_near_texts(docs, recall=0.9999, hashes=128, block=5).collect()
+    found = ngram_join.join_near_texts(docs, block=5).collect()
     sets = [grams(t) for _, t in texts]
     linked = lambda a, b: bool(a) and bool(b) and len(a & b) >= 0.8 * len(a | b)
     want = [(i, sum(linked(a, b) for k, b in enumerate(sets) if k != n)) for n, ((i, _), a) in enumerate(zip(texts, sets))]
@@ -37,6 +37,16 @@ def test_near_texts_match_brute_force(spark, texts):
     assert ids[1004] == 1003 and ids[1000] == 1000 and ids[None] is None
 
 
+def test_pairs_at_the_threshold_are_found(spark):
+    rows = []
+    for i in range(1000):
+        own = [f"w{i}x{k}" for k in range(104)]
+        rows += [(2 * i, " ".join(own[:94])), (2 * i + 1, " ".join(own[:84] + own[94:]))]
+    assert len(grams(rows[0][1]) & grams(rows[1][1])) == 0.8 * len(grams(rows[0][1]) | grams(rows[1][1]))
+    found = ngram_join.join_near_texts(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert found.where("n_links = 1").count() == len(rows)
+
+
 def test_one_of_each_group_stays(spark, texts):
     docs = spark.createDataFrame([(*x, "extra") for x in texts], "doc_id long, text string, component string")
     kept = ngram_join.keep_one_of_each(docs)
