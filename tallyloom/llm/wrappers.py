@@ -61,7 +61,7 @@ def _label(tag: str, rest: str) -> str:
     """Tag and first name of an element, marked if the names or the tag tell its part."""
     names = [x.lower() for _, value in NAMES.findall(rest) for x in re.findall(r"[A-Za-z]+", value)]
     if tag in ASIDE_TAGS or (ASIDE_WORDS.intersection(names) and tag not in ("html", "body")):
-        return ASIDE + tag
+        return ASIDE + ".".join([tag, *names])
     return MAIN + tag if tag in ("article", "main") or "main" in names[:1] else ".".join([tag, *names[:1]])
 
 
@@ -157,28 +157,45 @@ def _read(value: list) -> Part:
     return Part(*value[:6], [_read(x) for x in value[6]])
 
 
-def _inside(part: Part) -> Iterator[Part]:
+def _inside(part: Part, content: set[str]) -> Iterator[Part]:
     yield part
     for x in part.parts:
-        if not x.label.startswith(ASIDE):
-            yield from _inside(x)
+        if not x.label.startswith(ASIDE) or x.label in content:
+            yield from _inside(x, content)
 
 
-def main_part(wrapper: Part) -> tuple[str, list[str]]:
-    """Label of the element that holds the host's main text, and the template's own texts in it.
+def _around_content(part: Part, size: int) -> tuple[set[str], bool]:
+    """Marked elements that hold the declared main element or most of ``size``, and whether ``part``
+    is or holds a declared one."""
+    found, declared = set(), part.label.startswith(MAIN)
+    for x in part.parts:
+        inner, holds = _around_content(x, size)
+        found |= inner
+        declared |= holds
+    if part.label.startswith(ASIDE) and (declared or 2 * part.size > size):
+        found.add(part.label)
+    return found, declared
+
+
+def main_part(wrapper: Part) -> tuple[str, list[str], list[str]]:
+    """Label of the element that holds the host's main text, the template's own texts in it, and the
+    elements that are part of the content although their names or tags tell otherwise.
 
     An element declared as main wins; what it holds is never taken for template. Otherwise it is
     the innermost one with most of the text outside menus and the like."""
-    declared = [x for x in _inside(wrapper) if x.label.startswith(MAIN)]
+    content, _ = _around_content(wrapper, wrapper.size)
+    declared = [x for x in _inside(wrapper, content) if x.label.startswith(MAIN)]
     if declared:
-        return max(declared, key=lambda x: x.size).label, []
+        return max(declared, key=lambda x: x.size).label, [], sorted(content)
     part = wrapper
-    while inner := [x for x in part.parts if x.label[0] not in "#" + ASIDE and not x.repeated and 2 * x.size > part.size]:
+    while inner := [
+        x for x in part.parts if (x.label[0] not in "#" + ASIDE or x.label in content) and not x.repeated and 2 * x.size > part.size
+    ]:
         part = inner[0]
-    texts = [x for x in _inside(part) if x.label == "#"]
+    texts = [x for x in _inside(part, content) if x.label == "#"]
     if all(x.text for x in texts):  # copies of one page, not a template
-        return part.label, []
-    return part.label, [x.text for x in texts if x.text and x.pages >= AGREE]
+        return part.label, [], sorted(content)
+    return part.label, [x.text for x in texts if x.text and x.pages >= AGREE], sorted(content)
 
 
 def _partial_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -206,31 +223,31 @@ def _host_rule(wrappers: pd.Series) -> pd.DataFrame:
         for part in rest:
             first = align(first, part)
         rows.append(main_part(first))
-    return pd.DataFrame(rows, columns=["region", "template"])
+    return pd.DataFrame(rows, columns=["region", "template", "content"])
 
 
 def infer(pages: DataFrame) -> DataFrame:
-    """Where each host keeps its main text: ``host``, ``region``, ``template``.
+    """Where each host keeps its main text: ``host``, ``region``, ``template``, ``content``.
 
     Every task aligns its own pages, so that of a host with many pages only one wrapper for each
     task remains to be aligned in one place."""
     partial = pages.select("host", "html").mapInArrow(_partial_wrappers, "host string, wrapper string")
     merged = partial.groupBy("host").agg(F.collect_list("wrapper").alias("wrappers"))
-    rule = F.pandas_udf(_host_rule, "region string, template array<string>")
-    return merged.withColumn("rule", rule("wrappers")).select("host", "rule.region", "rule.template")
+    rule = F.pandas_udf(_host_rule, "region string, template array<string>, content array<string>")
+    return merged.withColumn("rule", rule("wrappers")).select("host", "rule.region", "rule.template", "rule.content")
 
 
-def main_text(html: str, region: str, template: list[str]) -> str:
+def main_text(html: str, region: str, template: list[str], content: list[str]) -> str:
     """The blocks of a page in ``region`` outside menus and the like, one to a line. A page without
     the region gives all its blocks outside those."""
-    found = [x for x in blocks(html) if not any(label.startswith(ASIDE) for label in x.path)]
+    found = [x for x in blocks(html) if not any(label.startswith(ASIDE) and label not in content for label in x.path)]
     inside = [x for x in found if region in x.path] or found
     template = set(template)
     return "\n".join(x.text for x in inside if x.text not in template)
 
 
-def _main_texts(html: pd.Series, region: pd.Series, template: pd.Series) -> pd.Series:
-    return pd.Series([main_text(*x) for x in zip(html, region, template)], dtype=object)
+def _main_texts(html: pd.Series, region: pd.Series, template: pd.Series, content: pd.Series) -> pd.Series:
+    return pd.Series([main_text(*x) for x in zip(html, region, template, content)], dtype=object)
 
 
 def extract(pages: DataFrame) -> DataFrame:
@@ -242,5 +259,5 @@ def extract(pages: DataFrame) -> DataFrame:
     Rows that repeat are extracted each."""
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), host_of("url").alias("host"))
     rules = written(infer(pages), "wrappers")
-    text = F.pandas_udf(_main_texts, "string")("html", "region", "template")
+    text = F.pandas_udf(_main_texts, "string")("html", "region", "template", "content")
     return pages.join(rules, "host").select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
