@@ -48,7 +48,7 @@ TOKEN = re.compile(
 NAMES = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
 #: Marks an element outside the main text, and one that a page declares to hold it.
 ASIDE, MAIN = "-", "+"
-#: Pages that must agree on a text before it counts as part of the template.
+#: Pages that must agree on a text, besides most of the host's, before it counts as part of the template.
 AGREE = 3
 
 
@@ -127,6 +127,10 @@ def stream(html: str) -> Part:
     return _folded(root)
 
 
+def _in_one_page(part: Part) -> Part:
+    return part._replace(pages=1, parts=[_in_one_page(x) for x in part.parts])
+
+
 def _folded(node: list) -> Part:
     if node[0] == "#":
         return Part("#", False, False, 1, len(node[1]), node[1], [])
@@ -134,7 +138,7 @@ def _folded(node: list) -> Part:
     for part in map(_folded, node[1]):
         if parts and parts[-1].label == part.label:
             both = align(parts[-1], part)
-            parts[-1] = both._replace(repeated=True, pages=1)
+            parts[-1] = _in_one_page(both)._replace(repeated=True)
         else:
             parts.append(part)
     return Part(node[0], False, False, 1, sum(x.size for x in parts), None, parts)
@@ -195,7 +199,7 @@ def main_part(wrapper: Part) -> tuple[str, list[str], list[str]]:
     texts = [x for x in _inside(part, content) if x.label == "#"]
     if all(x.text for x in texts):  # copies of one page, not a template
         return part.label, [], sorted(content)
-    return part.label, [x.text for x in texts if x.text and x.pages >= AGREE], sorted(content)
+    return part.label, [x.text for x in texts if x.text and x.pages >= AGREE and 2 * x.pages > wrapper.pages], sorted(content)
 
 
 def _partial_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -230,7 +234,9 @@ def infer(pages: DataFrame) -> DataFrame:
     """Where each host keeps its main text: ``host``, ``region``, ``template``, ``content``.
 
     Every task aligns its own pages, so that of a host with many pages only one wrapper for each
-    task remains to be aligned in one place."""
+    task remains to be aligned in one place. Copies of a page count once."""
+    keys = [F.xxhash64(F.lit(seed), "html").alias(f"html_{seed}") for seed in (1, 2)]
+    pages = pages.groupBy("host", *keys).agg(F.first("html").alias("html"))
     partial = pages.select("host", "html").mapInArrow(_partial_wrappers, "host string, wrapper string")
     merged = partial.groupBy("host").agg(F.collect_list("wrapper").alias("wrappers"))
     rule = F.pandas_udf(_host_rule, "region string, template array<string>, content array<string>")
