@@ -40,7 +40,9 @@ ASIDE_WORDS = frozenset(
 )
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>"
-    r"|<(?P<raw>head|iframe|noscript|object|script|select|style|svg|template|textarea|title)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
+    r"""|<svg\b(?:[^>"']++|"[^"]*+"|'[^']*+')*+(?<=/)>"""
+    r"|<(?P<code>script|style)\b[^>]*>.*?(?:</(?P=code)\s*>|\Z)"
+    r"|<(?P<raw>iframe|noscript|object|select|svg|template|textarea|title)\b[^>]*>.*?</(?P=raw)\s*>"
     r"""|<(?P<close>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<rest>(?:[^>"']++|"[^"]*+"|'[^']*+')*+)>"""
     r"|</?[a-z][^>]*>",
     re.DOTALL | re.IGNORECASE,
