@@ -2,10 +2,27 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.llm import byte_cnn, embedding_links, languages, ngram_join, packing, samples, suffix_tree, tiling, token_counts, url_rules, wrappers
+from tallyloom.llm import (
+    byte_cnn,
+    embedding_links,
+    languages,
+    ngram_join,
+    packing,
+    pieces,
+    samples,
+    source_terms,
+    suffix_tree,
+    tiling,
+    token_counts,
+    url_rules,
+    vector_codes,
+    wrappers,
+)
 from tallyloom.llm.url_rules import Rule
 from tallyloom.sources.tables import read_source
 
@@ -94,3 +111,25 @@ def text_probabilities(spark: SparkSession, source_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The main text of every page."""
     return wrappers.extract(read_source(spark, source_dir, "pages"))
+
+
+def source_differences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the wording of each source differs from the other sources of its language."""
+    return source_terms.compare_sources(read_source(spark, source_dir, "documents"))
+
+
+def embedding_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The code of every usable vector, with its error, that of its label, and a digest of the codebooks."""
+    found = vector_codes.compress(read_source(spark, source_dir, "embeddings"))
+    numbers = ",".join(map(str, found.codebooks.ravel().tolist()))
+    code = F.array_join(F.transform("code", lambda x: F.lpad(F.lower(F.hex(x)), 2, "0")), "").alias("code")
+    digest = F.lit(hashlib.sha256(numbers.encode()).hexdigest()).alias("codebooks_sha256")
+    return vector_codes.with_label_errors(found.vectors).select("vec_id", code, "error", "label_error", digest)
+
+
+def piece_digests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Number and digest of every document's SentencePiece ids, and a digest of the text decoded from them."""
+    found = pieces.decode(pieces.encode(read_source(spark, source_dir, "documents")))
+    ids = F.array_join(F.col("ids").cast("array<string>"), ",")
+    digests = (F.sha2(x, 256).alias(name) for x, name in ((ids, "ids_sha256"), (F.col("decoded"), "decoded_sha256")))
+    return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), *digests)

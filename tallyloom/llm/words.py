@@ -84,10 +84,11 @@ class RangeHashes:
         return mix((self.sums[end] - self.sums[start]) * self.inverses[start] + (end - start).astype(np.uint64))
 
 
-def spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, end and text index of each word of a slice given by ``slices``."""
+def spans(data: np.ndarray, bounds: np.ndarray, between: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and text index of each word of a slice given by ``slices``. ``between`` tells of each
+    byte value whether it separates words."""
     inside = np.zeros(len(data) + 2, bool)
-    np.logical_not(SPACE[data], out=inside[1:-1])
+    np.logical_not(between[data], out=inside[1:-1])
     # A word starts where its text starts or after white space, and ends likewise.
     cut = np.zeros(len(data) + 1, bool)
     cut[bounds] = True
@@ -102,6 +103,12 @@ def split(data: np.ndarray, bounds: np.ndarray) -> Words:
     return Words(start, end, text, RangeHashes(LOWER[data])(start, end))
 
 
+def holds(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Place of each key in an ascending table, and whether it is there."""
+    at = np.minimum(np.searchsorted(table, keys), max(len(table) - 1, 0))
+    return at, table[at] == keys if len(table) else np.zeros(len(keys), bool)
+
+
 def first_words(text: np.ndarray, texts: int) -> np.ndarray:
     """For each text the index of its first word; one more entry closes the last text."""
     return np.searchsorted(text, np.arange(texts + 1))
