@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.llm import samples, words
+from tallyloom.llm.scratch import to_python
 
 WIDTH, FILTERS, HIDDEN = 5, 24, 16
 #: Chunks are two neighbouring halves; each half but the first and last is in two chunks.
@@ -174,7 +175,7 @@ def score(docs: DataFrame, network: Network | None) -> DataFrame:
         return docs.select("doc_id", F.lit(1.0).alias("score"))
     network = docs.sparkSession.sparkContext.broadcast(network)
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, score double"
-    return docs.select("doc_id", "text").mapInArrow(partial(_score, network=network), schema)
+    return to_python(docs.select("doc_id", "text")).mapInArrow(partial(_score, network=network), schema)
 
 
 def of_quality(docs: DataFrame, network: Network | None, least: float = 0.7) -> DataFrame:
@@ -182,4 +183,4 @@ def of_quality(docs: DataFrame, network: Network | None, least: float = 0.7) ->
     if network is None:
         return docs
     network = docs.sparkSession.sparkContext.broadcast(network)
-    return docs.mapInArrow(partial(_keep, network=network, least=least), docs.schema)
+    return to_python(docs).mapInArrow(partial(_keep, network=network, least=least), docs.schema)

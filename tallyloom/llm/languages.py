@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.llm import samples, words
+from tallyloom.llm.scratch import to_python
 
 UNKNOWN = "und"
 CELLS = 1 << 16
@@ -84,7 +85,7 @@ def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def learn(docs: DataFrame, per_language: int = 2000) -> Model:
     """Fit a model on whole texts of about ``per_language`` rows of each ``lang``."""
     rows = samples.per_class(docs.select("doc_id", "text", "lang").where("text is not null"), "lang", "doc_id", per_language)
-    counts = rows.select("text", "lang").mapInArrow(_counts, "lang string, cell long, n long")
+    counts = to_python(rows.select("text", "lang")).mapInArrow(_counts, "lang string, cell long, n long")
     table = counts.groupBy("lang", "cell").agg(F.sum("n").alias("n")).toPandas()
     names = sorted(table["lang"].unique())
     full = np.zeros((len(names), CELLS + 32))
@@ -213,7 +214,7 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
         nothing = [F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), F.array().cast(schema.split("spans ")[1]).alias("spans")]
         return docs.select("doc_id", *nothing)
     model = docs.sparkSession.sparkContext.broadcast(model)
-    return docs.select("doc_id", "text").mapInArrow(partial(_identify, model=model), schema)
+    return to_python(docs.select("doc_id", "text")).mapInArrow(partial(_identify, model=model), schema)
 
 
 def in_one_language(docs: DataFrame, model: Model, least: float = 0.5) -> DataFrame:
@@ -221,4 +222,4 @@ def in_one_language(docs: DataFrame, model: Model, least: float = 0.5) -> DataFr
     if not model.names:
         return docs.limit(0)
     model = docs.sparkSession.sparkContext.broadcast(model)
-    return docs.mapInArrow(partial(_keep, model=model, least=least), docs.schema)
+    return to_python(docs).mapInArrow(partial(_keep, model=model, least=least), docs.schema)

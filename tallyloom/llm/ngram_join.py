@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.llm import similarity, words
-from tallyloom.llm.scratch import written
+from tallyloom.llm.scratch import to_python, written
 
 TEXT_KEYS = ["text_1", "text_2"]
 
@@ -110,7 +110,7 @@ def join_near_texts(
     smallest unless a component has no other."""
     bands, rows = choose_bands(threshold, recall, hashes)
     texts = docs.select("doc_id", "text", *text_keys("text"))
-    signed = texts.mapInArrow(
+    signed = to_python(texts).mapInArrow(
         partial(_band_keys, n=n, bands=bands, rows=rows),
         f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_1 long, text_2 long, keys array<long>",
     )
@@ -126,7 +126,7 @@ def join_near_texts(
         F.expr("t.text_1 = f.text_1 and t.text_2 = f.text_2 and t.first_id <=> f.first_id"),
     )
     full = full.select("f.item", "t.text")
-    sets = full.mapInArrow(partial(_gram_sets, n=n), "item long, grams binary").dropDuplicates(["item"])
+    sets = to_python(full).mapInArrow(partial(_gram_sets, n=n), "item long, grams binary").dropDuplicates(["item"])
     items_with_sets = found.select("item", "copies", "meets").join(sets, "item")
     linked = similarity.link(items_with_sets, found, partial(_similar, threshold=threshold), block)
     classes = written(

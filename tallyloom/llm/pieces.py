@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.llm import words
-from tallyloom.llm.scratch import written
+from tallyloom.llm.scratch import to_python, written
 
 MARKER = "▁"
 #: Words of at least 1 / COMMON of all words are sent to every executor; there can't be more of them.
@@ -150,7 +150,7 @@ def _content(df: DataFrame, model_file: str | None) -> Broadcast:
 
 def common_words(docs: DataFrame, encoder) -> Table:
     """The words that ``docs`` have most often, segmented once."""
-    counts = docs.select("text").mapInArrow(_count, "word string, n long")
+    counts = to_python(docs.select("text")).mapInArrow(_count, "word string, n long")
     counts = written(counts.groupBy("word").agg(F.sum("n").alias("n")), "words")
     total = counts.agg(F.sum("n")).first()[0] or 0
     common = counts.where(F.col("n") >= max(1, -(-total // COMMON))).select("word").toArrow()["word"].combine_chunks()
@@ -174,7 +174,7 @@ def encode(docs: DataFrame, model_file: str | None = None) -> DataFrame:
     content = _content(docs, model_file)
     encoder, separable = model(content.value)
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>"
-    texts = docs.select("doc_id", "text")
+    texts = to_python(docs.select("doc_id", "text"))
     if not separable:
         return texts.mapInArrow(partial(_encode_whole, content=content), schema)
     table = docs.sparkSession.sparkContext.broadcast(common_words(docs, encoder))
@@ -185,4 +185,4 @@ def decode(encoded: DataFrame, model_file: str | None = None) -> DataFrame:
     """Add ``decoded``, the text of each row's ``ids``; null and empty ids give an empty text."""
     content = _content(encoded, model_file)
     schema = encoded.select("*", F.lit("").alias("decoded")).schema
-    return encoded.mapInArrow(partial(_decode, content=content), schema)
+    return to_python(encoded).mapInArrow(partial(_decode, content=content), schema)

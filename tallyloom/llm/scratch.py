@@ -16,3 +16,16 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path = f"{new_warehouse(spark, 'llm')}/{name}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+#: Bytes of a batch that a Python worker gets at once; a single longer text is a batch of its own.
+BATCH_BYTES = 8 << 20
+
+
+def to_python(df: DataFrame) -> DataFrame:
+    """``df`` for use in Python workers. Spark bounds only the rows of a batch, and texts can be long, so
+    this bounds the session's batches in bytes too."""
+    conf, name = df.sparkSession.conf, "spark.sql.execution.arrow.maxBytesPerBatch"
+    if not 0 < int(conf.get(name, "0")) <= BATCH_BYTES:
+        conf.set(name, str(BATCH_BYTES))
+    return df

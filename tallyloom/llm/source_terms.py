@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.llm import words
-from tallyloom.llm.scratch import written
+from tallyloom.llm.scratch import to_python, written
 
 #: Bytes of the first level's prefixes.
 SHORTEST = 6
@@ -95,7 +95,7 @@ def frequent_terms(docs: DataFrame, least: int) -> DataFrame:
     """Terms in at least ``least`` documents of their language: ``lang``, ``term``, and for each source that
     has it ``source`` and ``n``, how often it stands there."""
     spark = docs.sparkSession
-    texts = docs.select("text", "lang", "source")
+    texts = to_python(docs.select("text", "lang", "source"))
     levels, shorter, length, alive = [], 0, SHORTEST, None
     while True:
         counts = texts.mapInArrow(partial(_level, shorter=shorter, length=length, alive=alive), "lang string, source string, term string, prefix long, docs long, n long")

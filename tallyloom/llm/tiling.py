@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.llm import words
+from tallyloom.llm.scratch import to_python
 
 #: Bytes of benchmark text that go to the executors at once; a larger benchmark takes more passes.
 BLOCK_BYTES = 16 << 20
@@ -140,12 +141,12 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, n: int = 5, threshold:
     types = [x.schema[c].dataType.simpleString() for x, c in ((docs, "doc_id"), (benchmark, "item_id"))]
     schema = "doc_id {}, item_id {}, coverage double, tiles long, first_word long, end_word long".format(*types)
     texts = docs.select("doc_id", "text")
-    found = [texts.mapInArrow(partial(_pairs, seeds=x, n=n, threshold=threshold), schema) for x in _blocks(benchmark, n)]
+    found = [to_python(texts).mapInArrow(partial(_pairs, seeds=x, n=n, threshold=threshold), schema) for x in _blocks(benchmark, n)]
     return reduce(DataFrame.union, found) if found else docs.sparkSession.createDataFrame([], schema)
 
 
 def without_passages(docs: DataFrame, benchmark: DataFrame, n: int = 5, threshold: float = 0.5) -> DataFrame:
     """``docs`` without the rows that ``find_passages`` finds."""
     for seeds in _blocks(benchmark, n):
-        docs = docs.mapInArrow(partial(_clean, seeds=seeds, n=n, threshold=threshold), docs.schema)
+        docs = to_python(docs).mapInArrow(partial(_clean, seeds=seeds, n=n, threshold=threshold), docs.schema)
     return docs

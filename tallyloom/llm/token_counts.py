@@ -17,6 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from tallyloom.llm import words
+from tallyloom.llm.scratch import to_python
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Rules for a token that crosses borders: the section of its first byte, or the one that holds
@@ -99,4 +100,4 @@ def count_section_tokens(docs: DataFrame, rank_file: str | None = None, rule: st
     with open(rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
         ranks = docs.sparkSession.sparkContext.broadcast(file.read())
     schema = RESULT.format(id=docs.schema["doc_id"].dataType.simpleString())
-    return docs.select("doc_id", "text").mapInArrow(partial(_count, ranks=ranks, rule=rule), schema)
+    return to_python(docs.select("doc_id", "text")).mapInArrow(partial(_count, ranks=ranks, rule=rule), schema)

@@ -76,7 +76,7 @@ class RangeHashes:
     """64-bit hashes of byte ranges of ``data``, equal for equal bytes wherever they stand."""
 
     def __init__(self, data: np.ndarray):
-        powers, self.inverses = _powers(1 << max(20, int(len(data)).bit_length()))
+        powers, self.inverses = _powers(1 << max(20, (len(data) - 1).bit_length()))
         self.sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(_BYTE_VALUES[data] * powers[: len(data)], out=self.sums[1:])
 

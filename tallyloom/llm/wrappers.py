@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.llm.scratch import written
+from tallyloom.llm.scratch import to_python, written
 from tallyloom.llm.url_rules import host_of
 
 BLOCKS = frozenset(
@@ -239,7 +239,7 @@ def infer(pages: DataFrame) -> DataFrame:
     task remains to be aligned in one place. Copies of a page count once."""
     keys = [F.xxhash64(F.lit(seed), "html").alias(f"html_{seed}") for seed in (1, 2)]
     pages = pages.groupBy("host", *keys).agg(F.first("html").alias("html"))
-    partial = pages.select("host", "html").mapInArrow(_partial_wrappers, "host string, wrapper string")
+    partial = to_python(pages.select("host", "html")).mapInArrow(_partial_wrappers, "host string, wrapper string")
     merged = partial.groupBy("host").agg(F.collect_list("wrapper").alias("wrappers"))
     rule = F.pandas_udf(_host_rule, "region string, template array<string>, content array<string>")
     return merged.withColumn("rule", rule("wrappers")).select("host", "rule.region", "rule.template", "rule.content")
