@@ -45,55 +45,73 @@ def placeholder_rep(c, placeholders=REP_PLACEHOLDERS) -> Column:
     return is_placeholder(c, placeholders)
 
 
-# Parts that the rows of one key are dealt to when they are looked up by it.
-SPREAD = 32
+# Keys with at least 1 / BUSIEST of the rows are spread; there can't be more than BUSIEST of them.
+BUSIEST = 200
 
+# Parts that the rows of such a key are dealt to when they are looked up by it.
+SPREAD = 32
 
-def spread_join(rows: DataFrame, key: str, lookup: DataFrame, lookup_key: str, how: str = "inner", row_id: str | None = None) -> DataFrame:
-    """Join ``rows`` to a ``lookup`` with one row per key, adding its other columns.
 
-    Lookups are short next to the rows that refer to them, and one key can hold a large share of
-    the rows. So every lookup row is repeated ``SPREAD`` times, and a row meets the copy that its
-    own hash picks: the busiest key is shared out over as many tasks. The hash is that of ``row_id``,
-    or of the whole row."""
-    copies = lookup.withColumnRenamed(lookup_key, "__listed").withColumn("__copy", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
-    part = F.pmod(F.xxhash64(*([row_id] if row_id else rows.columns)), F.lit(SPREAD)).cast("int")
+def busy_keys(keys: DataFrame) -> DataFrame:
+    """The values of a one-column table that at least 1 / ``BUSIEST`` of its rows have, as ``__busy``.
+
+    They come from a frequent-items sketch of fixed size that every partition fills and Spark merges. Its
+    counts are estimates, so a key close to that share may be named or not."""
+    (name,) = keys.columns
+    # With so many keys tracked, estimates are off by less than a thousandth of all rows.
+    found = keys.where(F.col(name).isNotNull()).agg(F.expr(f"approx_top_k(`{name}`, {BUSIEST}, 4096)").alias("top"), F.count("*").alias("n"))
+    top = found.select(F.explode("top").alias("top"), "n").where(F.col("top.count") * BUSIEST >= F.col("n"))
+    return top.groupBy(F.col("top.item").alias("__busy")).agg(F.lit(True).alias("__is_busy"))
+
+
+def spread_join(
+    rows: DataFrame, key: str, lookup: DataFrame, lookup_key: str, how: str = "inner", row_id: str | None = None, busy: DataFrame | None = None
+) -> DataFrame:
+    """Join ``rows`` to a ``lookup``, adding its other columns. ``lookup`` has one row per key, or equal ones.
+
+    One key can hold a large share of the rows. Such keys, and only those, are spread: their lookup row is
+    repeated ``SPREAD`` times, and each of their rows meets the copy that its own hash picks. All other keys
+    are joined as they are. ``busy`` names the busy keys (see ``busy_keys``); by default ``rows`` are
+    computed once more to find them. The hash is that of ``row_id``, or of the whole row. A left join whose added columns are
+    not read costs nothing, as Spark can tell that each row meets one lookup row at most."""
+    busy = F.broadcast(busy_keys(rows.select(key)) if busy is None else busy)
+    others = [c for c in lookup.columns if c != lookup_key]
+    copies = F.when(F.col("__is_busy"), SPREAD).otherwise(1)
+    listed = lookup.join(busy, F.col(lookup_key) == F.col("__busy"), "left")
+    listed = listed.withColumn("__copy", F.explode(F.sequence(F.lit(0), copies - 1)))
+    listed = listed.groupBy(F.col(lookup_key).alias("__listed"), "__copy").agg(*[F.first(c).alias(c) for c in others])
+    part = F.when(F.col("__is_busy"), F.pmod(F.xxhash64(*([row_id] if row_id else rows.columns)), F.lit(SPREAD)).cast("int")).otherwise(0)
+    dealt = rows.join(busy, F.col(key) == F.col("__busy"), "left").select(*rows.columns, part.alias("__part"))
     met = (F.col(key) == F.col("__listed")) & (F.col("__part") == F.col("__copy"))
-    return rows.withColumn("__part", part).join(copies, met, how).drop("__part", "__listed", "__copy")
+    return dealt.join(listed, met, how).drop("__part", "__listed", "__copy")
 
 
-def unlisted(rows: DataFrame, key: str, listed: DataFrame, listed_key: str, flag: str, row_id: str | None = None) -> DataFrame:
+def unlisted(rows: DataFrame, key: str, listed: DataFrame, listed_key: str, flag: str, row_id: str | None = None, busy: DataFrame | None = None) -> DataFrame:
     """Add ``flag``: true where ``key`` is NULL or not among the values of ``listed_key``.
-    ``row_id`` is as in ``spread_join``."""
-    values = listed.select(F.col(listed_key).alias("__value")).where(F.col("__value").isNotNull()).distinct()
-    looked_up = spread_join(rows, key, values.withColumn("__absent", F.lit(False)), "__value", "left", row_id)
+    ``row_id`` and ``busy`` are as in ``spread_join``. A report that does not read the flag skips the lookup."""
+    values = listed.select(F.col(listed_key).alias("__value"), F.lit(False).alias("__absent")).where(F.col("__value").isNotNull())
+    looked_up = spread_join(rows, key, values, "__value", "left", row_id, busy)
     return looked_up.select(*rows.columns, F.coalesce("__absent", F.lit(True)).alias(flag))
 
 
-def nulls_last_key(cols) -> Column:
-    """A struct that sorts like ``cols`` ascending with NULLs last: each column is preceded by
-    its NULL marker, so ``min`` of the struct picks the first row of that order."""
-    fields = []
-    for i, c in enumerate(cols):
-        col = as_col(c)
-        fields += [col.isNull().alias(f"n{i}"), col.alias(f"v{i}")]
-    return F.struct(*fields)
-
-
-def flag_duplicates(df: DataFrame, key: str, order_cols, tiebreak: str, name: str = "is_duplicate") -> DataFrame:
+def flag_duplicates(df: DataFrame, key: str, order_cols, tiebreak: str, name: str = "is_duplicate", keyless_parts: int = 1) -> DataFrame:
     """Add ``name``: true on every row but the first among rows sharing ``key`` (all NULL keys
     share one group), first by ``order_cols`` ascending with NULLs last, then by ``tiebreak``,
     a column unique per row.
 
-    Rows with a key are numbered within it. Rows without one, such as every id that fails to
-    convert, can be a large share of the table: their first row comes from an aggregate, and they
-    are never sorted together. A report that does not read the flag pays for neither."""
-    order = [*order_cols, tiebreak]
-    alone = F.when(F.col(key).isNull(), F.xxhash64(tiebreak))
-    place = F.row_number().over(Window.partitionBy(key, alone).orderBy(*asc_nulls_last(order)))
-    first_without_key = df.where(F.col(key).isNull()).select(F.min(nulls_last_key(order))).scalar()
-    later = F.when(F.col(key).isNotNull(), place > 1).otherwise(~nulls_last_key(order).eqNullSafe(first_without_key))
-    return df.withColumn(name, later)
+    Rows without a key, such as every id that fails to convert, can be a large share of the table. With
+    ``keyless_parts`` above 1 they are ranked in two steps: in as many parts first, then only the first
+    rows of the parts among each other. Either way the rows are read once, and a report that does not read
+    the flag pays for none of it."""
+    order = asc_nulls_last([*order_cols, tiebreak])
+    if keyless_parts == 1:
+        return df.withColumn(name, F.row_number().over(Window.partitionBy(key).orderBy(*order)) > 1)
+    part = F.when(F.col(key).isNull(), F.pmod(F.xxhash64(tiebreak), F.lit(keyless_parts)))
+    ranked = df.withColumn("__place", F.row_number().over(Window.partitionBy(key, part).orderBy(*order)))
+    # Later rows of a part are settled. They keep their part, so that only first rows meet.
+    settled = F.when(F.col("__place") > 1, F.coalesce(part, F.lit(0)))
+    first = F.row_number().over(Window.partitionBy(key, settled).orderBy(*order)) == 1
+    return ranked.withColumn(name, ~(first & (F.col("__place") == 1))).drop("__place")
 
 
 @dataclass(frozen=True)

@@ -400,7 +400,7 @@ def revenue_rollup_state_year_frame(star: SalesStar) -> DataFrame:
 
 def sales_fact_detail_frame(star: SalesStar) -> DataFrame:
     states = star.dim_customer.select(F.col("customer_id").alias("id"), "state")
-    return spread_join(star.orders_fact, "customer_id", states, "id", "left").select(
+    return spread_join(star.orders_fact, "customer_id", states, "id", "left", busy=star.busy_buyers).select(
         *star.orders_fact.columns, "state", F.col("order_amt").alias("revenue")
     )
 
@@ -431,7 +431,7 @@ def deal_size_quantiles_frame(star: SalesStar, accuracy: int = 10000) -> DataFra
     """Median and 90th percentile of order amounts per customer state, from a mergeable
     quantile sketch (rank error 1/accuracy); each value is one of the group's amounts."""
     amounts = star.order_lines.where(F.col("order_amt").isNotNull()).select("customer_id", "order_id", "order_amt")
-    facts = spread_join(amounts, "customer_id", star.dim_customer.select(F.col("customer_id").alias("id"), "state"), "id")
+    facts = spread_join(amounts, "customer_id", star.dim_customer.select(F.col("customer_id").alias("id"), "state"), "id", busy=star.busy_buyers)
     q = F.percentile_approx("order_amt", [0.5, 0.9], accuracy)
     out = facts.groupBy("state").agg(F.count("order_amt").alias("orders"), q.alias("__q"))
     return out.select(

@@ -31,7 +31,7 @@ from tallyloom.operators.quality import (
 from tallyloom.operators.snapshots import latest_load
 from tallyloom.plans.analytics import latest_load_date
 from tallyloom.plans.gold import SalesStar
-from tallyloom.plans.silver import ORDER_COLUMNS, current_rows, lower_headers
+from tallyloom.plans.silver import ORDER_COLUMNS, busy_customers, current_rows, lower_headers
 from tallyloom.sources.tables import new_warehouse, overwrite_table, read_source, read_table
 
 # Days after today beyond which an order date is treated as a future-dated entry.
@@ -219,7 +219,8 @@ def order_opportunity_sequence_frame(star: SalesStar, tolerance_days: int = SEQU
     orders = star.silver_orders.where(F.col("customerid").isNotNull() & F.col("orderdate").isNotNull()).select(
         "orderid", "customerid", "orderdate"
     )
-    joined = spread_join(orders, "customerid", firsts.withColumnRenamed("customerid", "id"), "id").withColumn("days_before", F.datediff("first_opportunity_date", "orderdate").cast("int"))
+    joined = spread_join(orders, "customerid", firsts.withColumnRenamed("customerid", "id"), "id", busy=star.busy_buyers)
+    joined = joined.withColumn("days_before", F.datediff("first_opportunity_date", "orderdate").cast("int"))
     return joined.where(F.col("days_before") > tolerance_days).select(
         "orderid", "customerid", "orderdate", "first_opportunity_date", "days_before"
     )
@@ -248,7 +249,7 @@ def opportunity_customer_conformance_frame(star: SalesStar) -> DataFrame:
     """Opportunities checked against the customer table (not orders), with upper-cased and
     validated state codes."""
     opp = star.silver_opportunities.select("opportunityid", "customerid", F.upper("state").alias("state_code"))
-    checked = unlisted(opp, "customerid", star.silver_customers, "customerid", "is_orphan_customer")
+    checked = unlisted(opp, "customerid", star.silver_customers, "customerid", "is_orphan_customer", busy=busy_customers(star.bronze_opportunities))
     return checked.withColumn("invalid_state", outside_domain("state_code"))
 
 

@@ -20,7 +20,7 @@ from tallyloom.operators.dimensional import (
     surrogate_keys,
 )
 from tallyloom.operators.snapshots import keep_first
-from tallyloom.plans.silver import build_silver_customers, build_silver_opportunities, build_silver_orders
+from tallyloom.plans.silver import busy_customers, build_silver_customers, build_silver_opportunities, build_silver_orders
 from tallyloom.sources.tables import new_warehouse, overwrite_table, read_source, read_table
 
 DIMENSIONS = ("dim_customer", "dim_sales_rep", "dim_product", "dim_date", "dim_phase")
@@ -122,6 +122,11 @@ class SalesStar:
             read_source(spark, source_dir, "product_master"),
         )
 
+    @cached_property
+    def busy_buyers(self) -> DataFrame:
+        """Customers with a large share of the orders; lookups by customer spread them."""
+        return busy_customers(self.bronze_orders)
+
     @cached_property
     def silver_customers(self) -> DataFrame:
         return build_silver_customers(self.bronze_customers)

@@ -12,6 +12,7 @@ from tallyloom.functions.text import clean_code, clean_text
 from tallyloom.operators.quality import (
     above,
     below,
+    busy_keys,
     flag_duplicates,
     outside_domain,
     placeholder_rep,
@@ -29,6 +30,9 @@ STAGE_PREFIX = r"^[0-9]+- *"
 # Money limit above which a deal is suspiciously large.
 LARGE_DEAL_LIMIT = 750000
 
+# Parts that orders whose id is no number are ranked in.
+KEYLESS_PARTS = 32
+
 
 def lower_headers(df: DataFrame) -> DataFrame:
     """Lower-case every column name."""
@@ -43,6 +47,11 @@ def current_rows(bronze: DataFrame, key: str, columns) -> DataFrame:
     return keep_latest(latest_load(bronze), [key], others)
 
 
+def busy_customers(bronze: DataFrame) -> DataFrame:
+    """Customers with a large share of the newest load's rows, read from their ids alone."""
+    return busy_keys(latest_load(lower_headers(bronze)).select(clean_text("customerid").alias("customerid")))
+
+
 def stage_status(phase) -> F.Column:
     """Clean status of a cleaned phase: '2- closed won' gives 'CLOSED WON'. A space before the
     hyphen defeats the rule: '2 - closed won' gives '2 - CLOSED WON'."""
@@ -98,9 +107,9 @@ def build_silver_orders(bronze_orders: DataFrame, silver_customers: DataFrame) -
             "salesrep_is_null": F.col("salesrep").isNull(),
         }
     ).drop("__orderdate_raw_null")
-    flagged = flag_duplicates(flagged, "orderid", [c for c in ORDER_COLUMNS if c != "orderid"], "__raw_key")
+    flagged = flag_duplicates(flagged, "orderid", [c for c in ORDER_COLUMNS if c != "orderid"], "__raw_key", keyless_parts=KEYLESS_PARTS)
     flagged = flagged.withColumns({"quantity_invalid": below("quantity", 1), "orderamt_invalid": below("orderamt", 0)})
-    flagged = unlisted(flagged, "customerid", silver_customers, "customerid", "is_orphan", "__raw_key").drop("__raw_key")
+    flagged = unlisted(flagged, "customerid", silver_customers, "customerid", "is_orphan", "__raw_key", busy_customers(bronze_orders)).drop("__raw_key")
     return flagged.withColumns(
         {
             "is_large_deal_suspicious": above("orderamt", LARGE_DEAL_LIMIT),
@@ -136,7 +145,7 @@ def build_silver_opportunities(bronze_opportunities: DataFrame, silver_orders: D
     )
     flagged = flag_duplicates(flagged, "opportunityid", [c for c in OPPORTUNITY_COLUMNS if c != "opportunityid"], "__raw_key")
     flagged = flagged.withColumn("amount_invalid", below("amount", 0))
-    flagged = unlisted(flagged, "customerid", silver_orders, "customerid", "is_orphan", "__raw_key").drop("__raw_key")
+    flagged = unlisted(flagged, "customerid", silver_orders, "customerid", "is_orphan", "__raw_key", busy_customers(bronze_opportunities)).drop("__raw_key")
     return flagged.withColumns(
         {
             "invalid_salesrep": placeholder_rep("salesrep"),

@@ -4,10 +4,11 @@ for the tests."""
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallyloom.operators.dimensional import surrogate_keys
-from tallyloom.operators.quality import FAIL, WARN, Rule, flag_duplicates, quality_status, unlisted
+from tallyloom.operators.quality import FAIL, SPREAD, WARN, Rule, busy_keys, flag_duplicates, quality_status, spread_join, unlisted
 from tallyloom.operators.ranking import global_positions, global_rank, rank_within_groups
 from tallyloom.operators.snapshots import keep_first, keep_latest, latest_load, merge_into, snapshot_changes, version_history
 
@@ -71,13 +72,31 @@ def test_flag_duplicates_marks_all_but_first(spark):
     assert got == {1: True, 2: False, 3: True, 4: False, 5: False, 6: False, 7: True}
 
 
-def test_flag_duplicates_with_a_hot_null_key(spark):
-    rows = [(None, i % 7, i) for i in range(3000)] + [("k", 1, 9999)]
+@pytest.mark.parametrize("parts", [1, 32])
+def test_flag_duplicates_with_a_hot_null_key(spark, parts):
+    rows = [(None, i % 7, i) for i in range(3000)] + [("k", 1, 9999), ("k", None, 9998), ("k", 1, 9997)]
     df = spark.createDataFrame(rows, "k string, v int, id int").repartition(8)
-    flagged = flag_duplicates(df, "k", ["v"], "id")
+    flagged = flag_duplicates(df, "k", ["v"], "id", keyless_parts=parts)
     firsts = [r["id"] for r in flagged.where(~F.col("is_duplicate")).collect()]
-    assert sorted(firsts) == [0, 9999]
-    assert flagged.count() == 3001
+    assert sorted(firsts) == [0, 9997]
+    assert flagged.count() == 3003
+
+
+def test_only_busy_keys_are_spread(spark):
+    rows = [("hot", i) for i in range(5000)] + [(f"k{i % 4000}", i) for i in range(5000)] + [(None, i) for i in range(100)]
+    df = spark.createDataFrame(rows, "k string, id int").repartition(8)
+    busy = busy_keys(df.select("k"))
+    assert [r[0] for r in busy.collect()] == ["hot"]
+    lookup = spark.createDataFrame([("hot", 1), *((f"k{i}", i) for i in range(3000))], "name string, v int")
+    for how, n in (("inner", 5000 + 3000 + 1000), ("left", len(rows))):
+        joined = spread_join(df, "k", lookup, "name", how, "id", busy)
+        found = {r["id"]: r["v"] for r in joined.where("k = 'hot'").collect()}
+        assert joined.count() == n and found == {i: 1 for i in range(5000)}
+    # Each part of the busy key is a key of its own for the shuffle; the others have one part.
+    part = F.when(F.col("k") == "hot", F.pmod(F.xxhash64("id"), F.lit(SPREAD))).otherwise(0)
+    sizes = df.groupBy("k", part).count().where("k = 'hot'")
+    assert sizes.count() == SPREAD and sizes.agg(F.max("count")).first()[0] < 5000 / SPREAD * 2
+    assert spread_join(df.limit(0), "k", lookup, "name").count() == 0
 
 
 def test_unlisted_never_multiplies_rows(spark):

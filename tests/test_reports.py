@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from tallyloom.plans import dashboard
+from tallyloom.plans import checks, dashboard, gold
 from tallyloom.plans.gold import SalesStar
 from tallyloom.plans.refresh import refresh_gold, register_views, write_silver
 
@@ -74,6 +74,24 @@ def test_a_report_leaves_out_flags_it_does_not_read(spark, data_root):
     assert "date_key" not in plan and "is_large_deal_suspicious" not in plan
 
 
+def tables_read(report):
+    return {path.rsplit("/", 1)[-1].removesuffix(".parquet") for path in report.inputFiles()}
+
+
+def test_a_report_reads_only_the_tables_it_needs(spark, data_root):
+    source = f"{data_root}/sf0.001"
+    assert tables_read(checks.display_labels(spark, source)) == {"bronze_opportunities"}
+    assert tables_read(checks.large_deal_monitor(spark, source)) == {"bronze_opportunities", "bronze_orders"}
+    assert tables_read(gold.dim_date(spark, source)) == {"bronze_opportunities", "bronze_orders"}
+
+
+def test_duplicate_flags_read_their_load_once(spark, data_root):
+    source = f"{data_root}/sf0.001"
+    # Each load is read once for its rows, where one row of each key is kept: the table's own and the one it is checked against.
+    for report in (gold.silver_orders(spark, source), gold.silver_opportunities(spark, source)):
+        assert report._jdf.queryExecution().optimizedPlan().toString().count("(__rn#") == 2
+
+
 def test_written_tables_can_be_queried_by_name(spark, star, scratch):
     tables = SalesStar(star.bronze_customers, star.bronze_orders, star.bronze_opportunities)
     refresh_gold(spark, write_silver(tables, f"{scratch}/silver"), scratch).collect()
