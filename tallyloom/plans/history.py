@@ -7,8 +7,7 @@ import datetime as dt
 from functools import reduce
 from operator import and_
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.dates import month_start, strict_date, utc_date
@@ -32,6 +31,7 @@ from tallyloom.operators.snapshots import (
 from tallyloom.plans.dashboard import customer_count_frame, executive_kpis_frame
 from tallyloom.plans.gold import SalesStar
 from tallyloom.plans.silver import CUSTOMER_COLUMNS, OPPORTUNITY_COLUMNS, ORDER_COLUMNS, lower_headers, stage_status
+from tallyloom.sources.keyed import merge_new_loads, read_keyed
 from tallyloom.sources.tables import new_warehouse, overwrite_table, read_source, read_table
 
 # The moment whose order snapshot ``replay_as_of`` returns by default.
@@ -203,41 +203,23 @@ def bronze_retry_cleanup_frame(histories: dict[str, DataFrame], warehouse: str)
 # -- upserts -------------------------------------------------------------------------------
 
 
-def _committed_versions(spark: SparkSession, warehouse: str) -> int | None:
-    """The newest merged version recorded as complete, or None."""
-    try:
-        return spark.read.parquet(f"{warehouse}/_versions").agg(F.max("version")).first()[0]
-    except AnalysisException:
-        return None
+def upsert_loads(bronze: DataFrame, key: Column, columns, warehouse: str) -> DataFrame:
+    """Merge the loads of ``bronze`` into the table kept in ``warehouse``: a key has the row of the newest load
+    that holds it, the smallest raw row within a load; new keys are inserted, absent keys stay.
 
-
-def upsert_loads(per_load: DataFrame, key: str, columns, warehouse: str) -> DataFrame:
-    """Merge loads into the table kept in ``warehouse``: a key has the row of the newest load that
-    holds it, new keys are inserted, absent keys stay.
-
-    The stamps decide, not the order of arrival, so a load that comes late, in parts or again
-    leaves the table as one run over all loads would. Each run writes a new version and records it
-    when it is complete; a stopped run changes nothing."""
-    spark = per_load.sparkSession
-    done = _committed_versions(spark, warehouse)
-    rows = per_load.select(*columns, F.lit(0).alias("__held"))
-    if done is not None:
-        rows = rows.unionByName(read_table(spark, f"{warehouse}/version={done}").select(*columns, F.lit(1).alias("__held")))
-    version = 0 if done is None else done + 1
-    merged = keep_first(rows, [key], [F.col(STAMP).desc(), F.col("__held").asc()]).drop("__held")
-    overwrite_table(merged, f"{warehouse}/version={version}")
-    spark.createDataFrame([(version,)], "version int").write.mode("append").parquet(f"{warehouse}/_versions")
-    return read_table(spark, f"{warehouse}/version={version}").select(*columns)
+    Each run reads only loads that are new or have grown, and rewrites only the parts of the table that
+    their keys fall into. ``columns`` begin with the raw id, which the cleaned ``key`` replaces."""
+    rows = bronze.select(*columns, STAMP)
+    merge_new_loads(rows, warehouse, key, [F.col(STAMP).desc(), *asc_nulls_last(columns)])
+    return read_keyed(bronze.sparkSession, warehouse, rows.schema).withColumn(columns[0], key)
 
 
 def customer_upsert_frame(bronze_customers: DataFrame, warehouse: str) -> DataFrame:
-    per_load = customers_per_load(bronze_customers).withColumn("customerid", F.col("__key"))
-    return upsert_loads(per_load, "customerid", [*CUSTOMER_COLUMNS, STAMP], warehouse)
+    return upsert_loads(bronze_customers, clean_text("customerid"), CUSTOMER_COLUMNS, warehouse)
 
 
 def opportunity_upsert_frame(bronze_opportunities: DataFrame, warehouse: str) -> DataFrame:
-    per_load = opportunities_per_load(bronze_opportunities).withColumn("opportunityid", F.col("__key"))
-    return upsert_loads(per_load, "opportunityid", [*OPPORTUNITY_COLUMNS, STAMP], warehouse)
+    return upsert_loads(bronze_opportunities, clean_text("opportunityid"), OPPORTUNITY_COLUMNS, warehouse)
 
 
 # -- replay and restatements ---------------------------------------------------------------

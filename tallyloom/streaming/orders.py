@@ -7,22 +7,25 @@ replayed micro-batch rewrites its own output instead of adding to it."""
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.functions.dates import strict_date
+from tallyloom.functions.dates import strict_date, utc_date
 from tallyloom.functions.numbers import to_bigint, to_double, to_money
 from tallyloom.functions.ordering import asc_nulls_last
 from tallyloom.functions.text import clean_text
 from tallyloom.operators import metrics as M
 from tallyloom.operators.snapshots import STAMP, keep_first
 from tallyloom.plans.silver import ORDER_COLUMNS
+from tallyloom.sources.keyed import merge_rows, read_keyed
 from tallyloom.sources.tables import new_warehouse, read_table
 
 BATCH = "batch_id"
+RAW_SCHEMA = ", ".join(f"{c} string" for c in ORDER_COLUMNS) + f", {STAMP} timestamp"
 
 
 def source_stream(spark: SparkSession, source_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -84,14 +87,23 @@ def _batch_writer(path: str, prepare=None):
     return write
 
 
+def upsert_batch(spark: SparkSession, table_dir: str):
+    """``foreachBatch`` function merging a micro-batch into the table of current orders.
+
+    The table keeps raw rows, so that of a load that arrives in pieces the same row stays as if it came
+    whole, and a replayed batch changes nothing. Only parts that the batch's orders fall into are rewritten."""
+
+    def merge(df: DataFrame, batch_id: int) -> None:
+        rows = df.select(*ORDER_COLUMNS, STAMP)
+        merge_rows(table_dir, rows, to_bigint("orderid"), [F.col(STAMP).desc(), *asc_nulls_last(ORDER_COLUMNS)])
+
+    return merge
+
+
 def typed_orders(raw: DataFrame) -> DataFrame:
-    """Per numeric order id (NULL ids dropped), the row of the newest load in ``raw``, smallest
-    raw row within a load, converted to the current-orders schema."""
-    keyed = raw.withColumn("__key", to_bigint("orderid")).where(F.col("__key").isNotNull())
-    order = [F.col(STAMP).desc()] + asc_nulls_last(ORDER_COLUMNS)
-    latest = keep_first(keyed, ["__key"], order)
-    return latest.select(
-        F.col("__key").alias("orderid"),
+    """Raw order rows in the schema of the current-orders table."""
+    return raw.select(
+        to_bigint("orderid").alias("orderid"),
         clean_text("customerid").alias("customerid"),
         clean_text("productid").alias("productid"),
         strict_date("orderdate").alias("orderdate"),
@@ -102,34 +114,8 @@ def typed_orders(raw: DataFrame) -> DataFrame:
     )
 
 
-def upsert_batch(spark: SparkSession, table_dir: str):
-    """``foreachBatch`` function merging a micro-batch into the current-orders table.
-
-    Versions live in ``table_dir/batch_id=<n>``, each a full table. A batch reads the newest
-    version written by an earlier batch, keeps per key the row of the newest load (the
-    batch's row on equal stamps) and writes its own version, so replaying a batch after a stop
-    reproduces the same version instead of applying the load twice."""
-
-    def merge(df: DataFrame, batch_id: int) -> None:
-        incoming = typed_orders(df).withColumn("__rank", F.lit(0))
-        try:
-            versions = spark.read.parquet(table_dir).where(F.col(BATCH) < batch_id)
-            last = versions.agg(F.max(BATCH)).first()[0]
-        except AnalysisException:
-            last = None
-        if last is not None:
-            current = spark.read.parquet(f"{table_dir}/{BATCH}={last}").withColumn("__rank", F.lit(1))
-            candidates = current.unionByName(incoming)
-        else:
-            candidates = incoming
-        merged = keep_first(candidates, ["orderid"], [F.col(STAMP).desc(), F.col("__rank").asc()]).drop("__rank")
-        merged.write.mode("overwrite").parquet(f"{table_dir}/{BATCH}={batch_id}")
-
-    return merge
-
-
 def latest_version(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The newest version of a table written by ``_batch_writer`` or ``upsert_batch``."""
+    """The newest version of a table written by ``_batch_writer``."""
     versions = spark.read.parquet(table_dir)
     newest = versions.select(F.max(BATCH)).scalar()
     return versions.where(F.col(BATCH) == newest).drop(BATCH)
@@ -146,24 +132,31 @@ def hourly_record_counts(streams: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def daily_revenue_with_lateness(stream: DataFrame, lateness: str = "30 days") -> DataFrame:
-    """Daily revenue by order date. Order dates are event time (midnight UTC of the day); the
-    watermark trails the newest order date seen by ``lateness``, and records for a day whose
-    window has closed are dropped. An order counts once, though later loads repeat it."""
-    day = strict_date("orderdate")
-    event = F.timestamp_seconds(F.unix_date(day).cast("bigint") * 86400)
-    # Every load repeats the orders of the one before; rows without an id are told apart by content.
-    order = F.coalesce(to_bigint("orderid"), F.xxhash64(*ORDER_COLUMNS))
-    dated = stream.select(event.alias("__event"), order.alias("__order"), to_money("orderamt").alias("__amt"), STAMP)
-    # A date after the record's own load is an error and must not close the windows before it.
-    dated = dated.where(F.col("__event") <= F.col(STAMP)).drop(STAMP)
-    return (
-        dated.withWatermark("__event", lateness)
-        .dropDuplicates(["__order", "__event"])
-        .groupBy(F.window("__event", "1 day").alias("w"))
-        .agg(F.count(F.lit(1)).alias("orders"), M.money_sum("__amt").alias("revenue"))
-        .select(F.date_from_unix_date(F.floor(F.unix_seconds(F.col("w.start")) / 86400).cast("int")).alias("order_date"), "orders", "revenue")
-    )
+def orders_in_time(spark: SparkSession, work: str, lateness_days: int):
+    """``foreachBatch`` function merging dated orders into ``work/orders``, unless they come too late.
+
+    The newest order date that earlier batches had, less ``lateness_days``, closes the days before it:
+    records dated there are dropped. A date after the record's own load is an error, which neither counts
+    nor closes any day. A correction from a later load replaces its order, so it moves revenue from one
+    day to another instead of counting twice."""
+
+    def merge(df: DataFrame, batch_id: int) -> None:
+        day = strict_date("orderdate")
+        dated = df.select(*ORDER_COLUMNS, STAMP).where(day <= utc_date(STAMP))
+        try:
+            newest = spark.read.parquet(f"{work}/newest").where(F.col(BATCH) < batch_id).agg(F.max("day")).first()[0]
+        except AnalysisException:
+            newest = None  # the first batch
+        in_time = dated if newest is None else dated.where(day >= newest - dt.timedelta(days=lateness_days))
+        merge_rows(f"{work}/orders", in_time, _order_or_content(), [F.col(STAMP).desc(), *asc_nulls_last(ORDER_COLUMNS)])
+        dated.agg(F.max(day).alias("day")).write.mode("overwrite").parquet(f"{work}/newest/{BATCH}={batch_id}")
+
+    return merge
+
+
+def _order_or_content() -> Column:
+    """Identifies an order by its number; rows without one are told apart by content."""
+    return F.coalesce(to_bigint("orderid"), F.xxhash64(*ORDER_COLUMNS))
 
 
 # -- jobs ----------------------------------------------------------------------------------
@@ -190,7 +183,7 @@ def silver_orders_stream_upsert(spark: SparkSession, source_dir: str, work: str
     table_dir = f"{work}/current_orders"
     stream = source_stream(spark, source_dir, "bronze_orders")
     _run(stream.writeStream.foreachBatch(upsert_batch(spark, table_dir)), f"{work}/checkpoints/upsert")
-    return latest_version(spark, table_dir)
+    return typed_orders(read_keyed(spark, table_dir, RAW_SCHEMA))
 
 
 def stream_load_row_counts(spark: SparkSession, source_dir: str, work: str | None = None) -> DataFrame:
@@ -208,13 +201,10 @@ def stream_load_row_counts(spark: SparkSession, source_dir: str, work: str | Non
     return latest_version(spark, f"{work}/hourly_counts")
 
 
-def late_order_windows_stream(spark: SparkSession, source_dir: str, work: str | None = None, lateness: str = "30 days") -> DataFrame:
-    """Daily revenue by order date with a lateness limit; returns the latest value per day."""
+def late_order_windows_stream(spark: SparkSession, source_dir: str, work: str | None = None, lateness_days: int = 30) -> DataFrame:
+    """Daily revenue by order date from the order feed, without orders that came after their day was closed."""
     work = work or new_warehouse(spark, "stream_late")
-    daily = daily_revenue_with_lateness(source_stream(spark, source_dir, "bronze_orders"), lateness)
-    out_dir = f"{work}/daily_revenue"
-    writer = daily.writeStream.outputMode("update").foreachBatch(_batch_writer(out_dir))
-    _run(writer, f"{work}/checkpoints/late")
-    updates = spark.read.parquet(out_dir)
-    # Each micro-batch emits the days it changed; the newest emission of a day is its value.
-    return keep_first(updates, ["order_date"], [F.col(BATCH).desc()]).drop(BATCH)
+    stream = source_stream(spark, source_dir, "bronze_orders")
+    _run(stream.writeStream.foreachBatch(orders_in_time(spark, work, lateness_days)), f"{work}/checkpoints/late")
+    orders = read_keyed(spark, f"{work}/orders", RAW_SCHEMA).select(strict_date("orderdate").alias("order_date"), to_money("orderamt").alias("__amt"))
+    return orders.groupBy("order_date").agg(F.count("*").alias("orders"), M.money_sum("__amt").alias("revenue"))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyloom.plans import refresh
-from tallyloom.sources import bronze
+from tallyloom.sources import bronze, keyed
 from tallyloom.sources.tables import read_source
 from tallyloom.streaming import orders as stream_orders
 
@@ -109,12 +109,13 @@ def test_stream_upsert_replay_gives_same_table(spark, scratch):
     assert sorted(a, key=str) == sorted(b, key=str)
 
 
-# Made-up order loads: a first one; a second in two files, of which one repeats a record and one has
-# an impossible date; and an older load that arrives last.
+# Made-up order loads: a first one; a second in three files, of which one has an impossible date
+# and one repeats a record and then names another rep; and an older load that arrives last.
 LOADS = [
     [("1", "c1", "p1", "2024-01-05", "1", "10.00", "ann", "2024-01-08"), ("2", "c1", "p1", "2024-01-06", "1", "5.00", "ann", "2024-01-08")],
     [("1", "c1", "p1", "2024-01-05", "1", "12.00", "bob", "2024-01-15"), ("3", "c2", "p1", "9999-12-31", "1", "7.00", "ann", "2024-01-15")],
-    [("1", "c1", "p1", "2024-01-05", "1", "12.00", "bob", "2024-01-15"), ("4", "c2", "p1", "2024-01-09", "1", "1.00", "ann", "2024-01-15")],
+    [("1", "c1", "p1", "2024-01-05", "1", "12.00", "bob", "2024-01-15"), ("1", "c1", "p1", "2024-01-05", "1", "12.00", "ann", "2024-01-15")],
+    [("4", "c2", "p1", "2024-01-09", "1", "1.00", "ann", "2024-01-15")],
     [("1", "c1", "p1", "2024-01-05", "1", "9.00", "old", "2024-01-01"), ("5", "c3", "p1", "2024-01-01", "1", "2.00", "old", "2024-01-01")],
 ]
 
@@ -134,11 +135,25 @@ def test_new_loads_give_what_one_run_gives(spark, scratch, job):
     once = run(spark, f"{scratch}/source", f"{scratch}/once")
     assert sorted(map(str, got.select(once.columns).collect())) == sorted(map(str, once.collect()))
     if job == "orders_stream_dedup":
-        assert once.count() == 7
+        assert once.count() == 8
     if job == "late_order_windows_stream":
         assert once.agg(F.sum("orders")).first()[0] == 4
 
 
+def test_a_corrected_order_date_moves_its_revenue(spark, scratch):
+    # Made-up loads: the second corrects a date; the third comes after January's days are closed.
+    loads = [
+        [("1", "c", "p", "2024-01-05", "1", "10.00", "ann", "2024-01-08"), ("2", "c", "p", "2024-01-05", "1", "4.00", "ann", "2024-01-08")],
+        [("1", "c", "p", "2024-01-06", "1", "10.00", "ann", "2024-01-15"), ("3", "c", "p", "2024-03-20", "1", "1.00", "ann", "2024-03-25")],
+        [("4", "c", "p", "2024-01-07", "1", "9.00", "ann", "2024-03-26")],
+    ]
+    for load in loads:
+        _deliver(spark, f"{scratch}/source", load)
+        daily = stream_orders.late_order_windows_stream(spark, f"{scratch}/source", f"{scratch}/work")
+    found = {(str(r.order_date), r.orders, float(r.revenue)) for r in daily.collect()}
+    assert found == {("2024-01-05", 1, 4.0), ("2024-01-06", 1, 10.0), ("2024-03-20", 1, 1.0)}
+
+
 def test_upsert_continues_with_new_loads(spark, scratch):
     from tallyloom.plans import history
 
@@ -152,6 +167,32 @@ def test_upsert_continues_with_new_loads(spark, scratch):
     assert {r.customerid: r.ingestion_timestamp.day for r in once.collect()} == {"c1": 15, "c8": 8, "c15": 15, "c2": 2}
 
 
+def test_a_small_load_rewrites_few_parts(spark, scratch):
+    columns = "id string, v string, ingestion_timestamp timestamp"
+    load = lambda day, ids: spark.createDataFrame([(f" K{i}", str(day), dt.datetime(2024, 1, day)) for i in ids], columns)
+    key, order = F.lower(F.trim("id")), [F.col("ingestion_timestamp").desc(), F.col("id").asc(), F.col("v").asc()]
+    read = lambda: keyed.read_keyed(spark, scratch, columns)
+    history = load(8, range(500))
+    keyed.merge_new_loads(history, scratch, key, order)
+    before = set(read().inputFiles())
+    history = history.union(load(15, [3, 700]))
+    keyed.merge_new_loads(history, scratch, key, order)
+    after = set(read().inputFiles())
+    assert len(before & after) >= keyed.PARTS - 2 and len(after) == keyed.PARTS
+    assert {r.id: r.v for r in read().collect()} == {f" K{i}": "15" if i in (3, 700) else "8" for i in [*range(500), 700]}
+    # A late load, and one that comes again, only in part and then whole.
+    late = load(2, [3, 900]).union(load(15, [3, 4]))
+    for more in (late, late.union(load(15, [4, 5]))):
+        keyed.merge_new_loads(history.union(more), scratch, key, order)
+        rows, loads = keyed.new_loads(history.union(more), scratch)
+        assert rows.count() == loads.count() == 0
+    assert {r.id: r.v for r in read().where("id in (' K3', ' K4', ' K5', ' K6', ' K900')").collect()} == {" K3": "15", " K4": "15", " K5": "15", " K6": "8", " K900": "2"}
+    # Once every part has been rewritten, nothing needs the older folders.
+    used = {x.split("/data/")[1].split("/")[0] for x in read().inputFiles()}
+    keyed.merge_new_loads(history.union(late).union(load(22, range(500))), scratch, key, order)
+    assert used <= {x.rsplit("/", 1)[1] for x in keyed.unused_folders(spark, scratch)}
+
+
 def test_a_load_without_keys_deletes_and_inserts(spark):
     from tallyloom.plans import history
 
