@@ -6,7 +6,7 @@ them; a Viterbi pass over the words, with a penalty for switching, labels spans.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import lru_cache, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -44,8 +44,14 @@ class Model(NamedTuple):
     scripts: np.ndarray
 
 
+@lru_cache(maxsize=1)
+def _letters() -> np.ndarray:
+    """Which code points are letters; digits, signs and marks of a script are not."""
+    return np.array([chr(x).isalpha() for x in range(STARTS[-1])])
+
+
 def scripts_of(data: np.ndarray) -> np.ndarray:
-    """The script of the character that starts at each byte; 0 for none and inside characters."""
+    """The script of the letter that starts at each byte; 0 for other characters and inside them."""
     out = NUMBERS[np.searchsorted(STARTS, np.arange(128), "right") - 1][np.minimum(data, 127)].astype(np.uint8)
     out[data > 127] = 0
     lead = np.flatnonzero(data >= 0xC0)
@@ -54,7 +60,7 @@ def scripts_of(data: np.ndarray) -> np.ndarray:
     for k in range(1, 4):
         more = np.take(data, lead + k, mode="clip") & 0x3F if len(lead) else lead
         point = np.where(k < size, point.astype(np.int64) << 6 | more, point)
-    out[lead] = NUMBERS[np.searchsorted(STARTS, point, "right") - 1]
+    out[lead] = NUMBERS[np.searchsorted(STARTS, point, "right") - 1] * np.take(_letters(), point, mode="clip")
     return out
 
 
@@ -218,8 +224,9 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
 
 
 def in_one_language(docs: DataFrame, model: Model, least: float = 0.5) -> DataFrame:
-    """The rows of ``docs`` whose main language has a share of ``least`` of the letters at least."""
+    """The rows of ``docs`` whose main language has a share of ``least`` of the letters at least.
+    A model without languages can't tell, so all rows stay."""
     if not model.names:
-        return docs.limit(0)
+        return docs
     model = docs.sparkSession.sparkContext.broadcast(model)
     return to_python(docs).mapInArrow(partial(_keep, model=model, least=least), docs.schema)

@@ -17,9 +17,13 @@ from tallyloom.operators.ranking import global_positions
 EXACT, STEPS = 2048, 256
 
 
+#: Thai, Lao, Burmese, Khmer, Chinese and Japanese, which are written without spaces between words.
+UNSPACED = r"\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}"
+
+
 def count_words(text: str) -> Column:
-    """Words between ASCII white space; 0 for null."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0))
+    """Words between ASCII white space; 0 for null. Each character of scripts without spaces is a word."""
+    return F.coalesce(F.regexp_count(text, F.lit(rf"[{UNSPACED}]|[^\x20\x09-\x0D{UNSPACED}]+")), F.lit(0))
 
 
 def _cell(length: Column) -> Column:

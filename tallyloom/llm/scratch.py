@@ -26,6 +26,7 @@ def to_python(df: DataFrame) -> DataFrame:
     """``df`` for use in Python workers. Spark bounds only the rows of a batch, and texts can be long, so
     this bounds the session's batches in bytes too."""
     conf, name = df.sparkSession.conf, "spark.sql.execution.arrow.maxBytesPerBatch"
-    if not 0 < int(conf.get(name, "0")) <= BATCH_BYTES:
+    size = conf.get(name).rstrip("b")
+    if not size.isdigit() or int(size) > BATCH_BYTES:
         conf.set(name, str(BATCH_BYTES))
     return df

@@ -20,12 +20,15 @@ from pyspark.sql import functions as F
 from tallyloom.llm import words
 from tallyloom.llm.scratch import to_python
 
+#: Items of fewer words are everyday phrases, and found only in texts that are nothing else.
+SHORTEST = 3
 #: Bytes of benchmark text that go to the executors at once; a larger benchmark takes more passes.
 BLOCK_BYTES = 16 << 20
 
 
 class Seeds(NamedTuple):
-    """Hashes of the word runs of all items, ascending, with item and place of each."""
+    """Hashes of the word runs of all items, ascending, with item and place of each, and the number of
+    words of each item. Runs of an item that is shorter than a run are the whole item."""
 
     hash: np.ndarray
     item: np.ndarray
@@ -75,12 +78,30 @@ def tile(a: np.ndarray, b: np.ndarray, n: int) -> list[tuple[int, int, int]]:
     return tiles
 
 
+def _whole_items(row: int, runs: np.ndarray, begin: np.ndarray, sizes: np.ndarray, seeds: Seeds, k: int) -> Iterator[tuple[int, int, float, int, int, int]]:
+    """Where longer texts hold items of ``k`` words, as ``covered`` gives them."""
+    low, high = (np.searchsorted(seeds.hash, runs, side) for side in ("left", "right"))
+    seen = set()
+    for run in np.flatnonzero(high > low):
+        text = int(np.searchsorted(begin, run, "right")) - 1
+        place = int(run - begin[text])
+        for item in seeds.item[low[run] : high[run]]:
+            # A text of just these words is met elsewhere.
+            if seeds.sizes[item] == k and sizes[text] > k and (text, item) not in seen:
+                seen.add((text, item))
+                yield row + text, int(item), 1.0, 1, place, place + k
+
+
 def covered(column: pa.Array, seeds: Seeds, n: int, threshold: float) -> Iterator[tuple[int, int, float, int, int, int]]:
     """Row, item, covered share of the item, tiles, and first and last word of the tiles in the row,
     for each pair whose share is ``threshold`` at least."""
+    short = [k for k in np.unique(seeds.sizes) if SHORTEST <= k < n]
     for first, data, bounds in words.slices(column):
         split = words.split(data, bounds)
-        runs, begin = words.grams(split.hash, words.first_words(split.text, len(bounds) - 1), n)
+        starts = words.first_words(split.text, len(bounds) - 1)
+        for k in short:
+            yield from _whole_items(first, *words.grams(split.hash, starts, k), np.diff(starts), seeds, k)
+        runs, begin = words.grams(split.hash, starts, n)
         low = np.searchsorted(seeds.hash, runs)
         hit = np.flatnonzero(np.take(seeds.hash, low, mode="clip") == runs) if len(seeds.hash) else low[:0]
         if not len(hit):
@@ -136,7 +157,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, n: int = 5, threshold:
     Reads ``doc_id`` and ``text``, and ``item_id`` and ``text``; returns ``doc_id``, ``item_id``,
     ``coverage`` (share of the item's words), ``tiles`` (passages), ``first_word`` and
     ``end_word`` (where in the document they lie). Case of A-Z doesn't count. An item of fewer than
-    ``n`` words is found only in a text that is just these words. Null, empty and blank texts are
+    ``n`` words is found as a whole; one of fewer than ``SHORTEST`` only in a text that is just these words. Null, empty and blank texts are
     in no pair; repeated documents give a pair each, repeated items one."""
     types = [x.schema[c].dataType.simpleString() for x, c in ((docs, "doc_id"), (benchmark, "item_id"))]
     schema = "doc_id {}, item_id {}, coverage double, tiles long, first_word long, end_word long".format(*types)

@@ -50,6 +50,10 @@ TOKEN = re.compile(
 NAMES = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
 #: Marks an element outside the main text, and one that a page declares to hold it.
 ASIDE, MAIN = "-", "+"
+#: Elements nested deeper count as part of the last one in the wrapper.
+DEEPEST = 64
+#: Elements in a row that are looked for as a repeated group.
+GROUP = 4
 #: Pages that must agree on a text, besides most of the host's, before it counts as part of the template.
 AGREE = 3
 
@@ -59,10 +63,15 @@ class Block(NamedTuple):
     text: str
 
 
-def _label(tag: str, rest: str) -> str:
-    """Tag and first name of an element, marked if the names or the tag tell its part."""
-    names = [x.lower() for _, value in NAMES.findall(rest) for x in re.findall(r"[A-Za-z]+", value)]
-    if tag in ASIDE_TAGS or (ASIDE_WORDS.intersection(names) and tag not in ("html", "body")):
+def _label(tag: str, rest: str, declared: bool) -> str:
+    """Tag and first name of an element, marked if the names or the tag tell its part.
+
+    Inside an element ``declared`` as main text, a name of several words, such as ``section-header``, tells
+    only if all of them are listed."""
+    whole = [re.findall(r"[a-z]+", x) for _, value in NAMES.findall(rest) for x in value.lower().split()]
+    names = [x for name in whole for x in name]
+    telling = any(name and ASIDE_WORDS.issuperset(name) for name in whole) if declared else ASIDE_WORDS.intersection(names)
+    if tag in ASIDE_TAGS or (telling and tag not in ("html", "body")):
         return ASIDE + ".".join([tag, *names])
     return MAIN + tag if tag in ("article", "main") or "main" in names[:1] else ".".join([tag, *names[:1]])
 
@@ -96,7 +105,7 @@ def blocks(html: str) -> Iterator[Block]:
         while path and path[-1][0] in ENDS.get(tag, {"p"}):
             path.pop()
         if tag != "hr":
-            path.append((tag, _label(tag, token["rest"])))
+            path.append((tag, _label(tag, token["rest"], any(label.startswith(MAIN) for _, label in path))))
     pieces.append(html[end:])
     yield from block()
 
@@ -121,7 +130,7 @@ def stream(html: str) -> Part:
     root: list = ["", []]
     for path, text in blocks(html):
         node = root
-        for label in path:
+        for label in path[:DEEPEST]:
             if not node[1] or node[1][-1][0] != label or label.lstrip(ASIDE + MAIN).split(".")[0] in ("p", "li", "tr", "td", "dt", "dd"):
                 node[1].append([label, []])
             node = node[1][-1]
@@ -143,9 +152,18 @@ def _folded(node: list) -> Part:
             parts[-1] = _in_one_page(both)._replace(repeated=True)
         else:
             parts.append(part)
+            _fold_groups(parts)
     return Part(node[0], False, False, 1, sum(x.size for x in parts), None, parts)
 
 
+def _fold_groups(parts: list[Part]) -> None:
+    """If the last few parts repeat those before them, such as a heading and a paragraph, keep one such group."""
+    for n in range(2, GROUP + 1):
+        last, before = parts[-n:], parts[-2 * n : -n]
+        if [x.label for x in last] == [x.label for x in before]:
+            parts[-2 * n :] = [_in_one_page(align(x, y))._replace(repeated=True) for x, y in zip(before, last)]
+
+
 def align(a: Part, b: Part) -> Part:
     """The wrapper that fits what either of two with the same label fits."""
     parts: list[Part] = []
@@ -187,15 +205,18 @@ def main_part(wrapper: Part) -> tuple[str, list[str], list[str]]:
     """Label of the element that holds the host's main text, the template's own texts in it, and the
     elements that are part of the content although their names or tags tell otherwise.
 
-    An element declared as main wins; what it holds is never taken for template. Otherwise it is
-    the innermost one with most of the text outside menus and the like."""
+    An element declared as main wins, an article with most of the text before the one around it; what it
+    holds is never taken for template. Otherwise it is the innermost one that has most of the text outside
+    menus and the like, and more than one block."""
     content, _ = _around_content(wrapper, wrapper.size)
     declared = [x for x in _inside(wrapper, content) if x.label.startswith(MAIN)]
     if declared:
-        return max(declared, key=lambda x: x.size).label, [], sorted(content)
+        largest = max(declared, key=lambda x: x.size)
+        articles = [x for x in declared if x.label == MAIN + "article" and 2 * x.size > largest.size]
+        return max(articles or [largest], key=lambda x: x.size).label, [], sorted(content)
     part = wrapper
     while inner := [
-        x for x in part.parts if (x.label[0] not in "#" + ASIDE or x.label in content) and not x.repeated and 2 * x.size > part.size
+        x for x in part.parts if (x.label[0] not in "#" + ASIDE or x.label in content) and not x.repeated and 2 * x.size > part.size and [y.label for y in x.parts] != ["#"]
     ]:
         part = inner[0]
     texts = [x for x in _inside(part, content) if x.label == "#"]
