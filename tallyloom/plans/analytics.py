@@ -45,7 +45,7 @@ def _opportunities_per_customer(star: SalesStar) -> DataFrame:
 def customer_revenue_rank_frame(star: SalesStar) -> DataFrame:
     per_customer = _orders_per_customer(star).select("customer_id", "orders", "revenue")
     named = per_customer.join(star.dim_customer.select("customer_id", "customer_name"), "customer_id", "left")
-    ranked = global_rank(named, [F.col("revenue").desc_nulls_last()], ["revenue"], "revenue_rank")
+    ranked = global_rank(named, [F.col("revenue").desc_nulls_last(), F.col("customer_id")], ["revenue"], "revenue_rank")
     return ranked.select("customer_id", "customer_name", F.col("orders").cast("bigint"), "revenue", "revenue_rank")
 
 

@@ -67,18 +67,19 @@ def ingest_sources(spark: SparkSession, sources: dict[str, DataFrame], bronze_di
 def write_silver(star: SalesStar, silver_dir: str) -> SalesStar:
     """Write the three silver tables, each read back before its dependants are built, and
     return a star over the written tables."""
-    spark = star.bronze_customers.sparkSession
-    overwrite_table(star.silver_customers, f"{silver_dir}/customers")
-    customers = read_table(spark, f"{silver_dir}/customers")
-    star.__dict__["silver_customers"] = customers
-    overwrite_table(star.silver_orders, f"{silver_dir}/orders")
-    orders = read_table(spark, f"{silver_dir}/orders")
-    star.__dict__["silver_orders"] = orders
-    overwrite_table(star.silver_opportunities, f"{silver_dir}/opportunities")
-    star.__dict__["silver_opportunities"] = read_table(spark, f"{silver_dir}/opportunities")
+    write_silver_counted(star, silver_dir)
     return star
 
 
+def write_silver_counted(star: SalesStar, silver_dir: str) -> dict[str, int | None]:
+    """``write_silver`` on ``star`` itself; returns the rows of each table."""
+    spark, counts = star.bronze_customers.sparkSession, {}
+    for name, silver in SILVER_TABLES.items():
+        counts[name] = overwrite_table(star.table(silver), f"{silver_dir}/{name}")
+        star.__dict__[silver] = read_table(spark, f"{silver_dir}/{name}")
+    return counts
+
+
 def silver_star(spark: SparkSession, silver_dir: str) -> SalesStar:
     """A star whose silver tables are read from ``silver_dir`` (bronze is not needed)."""
     star = SalesStar(None, None, None)
@@ -89,14 +90,16 @@ def silver_star(spark: SparkSession, silver_dir: str) -> SalesStar:
 
 def refresh_silver(spark: SparkSession, star: SalesStar, warehouse: str) -> DataFrame:
     silver_dir = f"{warehouse}/silver"
-    write_silver(star, silver_dir)
-    return audit_tables(spark, {name: f"{silver_dir}/{name}" for name in SILVER_TABLES})
+    counts = write_silver_counted(star, silver_dir)
+    return audit_tables(spark, {name: f"{silver_dir}/{name}" for name in SILVER_TABLES}, counts=counts)
 
 
 def silver_refresh(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Rebuild and overwrite the three silver tables, then audit their row counts."""
     warehouse = warehouse or new_warehouse(spark, "refresh")
-    return refresh_silver(spark, SalesStar.from_dir(spark, source_dir), warehouse)
+    written = refresh_silver(spark, SalesStar.from_dir(spark, source_dir), warehouse)
+    _names_follow(spark, warehouse)
+    return written
 
 
 # -- gold ----------------------------------------------------------------------------------
@@ -106,12 +109,10 @@ def refresh_gold(spark: SparkSession, star: SalesStar, warehouse: str) -> DataFr
     """Write the five dimensions, then the two facts keyed against the written rep dimension, so
     rep keys and facts always come from the same run."""
     gold_dir = f"{warehouse}/gold"
-    for name in DIMENSIONS:
-        overwrite_table(star.table(name), f"{gold_dir}/{name}")
+    counts = {name: overwrite_table(star.table(name), f"{gold_dir}/{name}") for name in DIMENSIONS}
     star.__dict__["rep_keys"] = read_table(spark, f"{gold_dir}/dim_sales_rep")
-    for name in FACTS:
-        overwrite_table(star.table(name), f"{gold_dir}/{name}")
-    audited = audit_tables(spark, {name: f"{gold_dir}/{name}" for name in (*DIMENSIONS, *FACTS)})
+    counts |= {name: overwrite_table(star.table(name), f"{gold_dir}/{name}") for name in FACTS}
+    audited = audit_tables(spark, {name: f"{gold_dir}/{name}" for name in (*DIMENSIONS, *FACTS)}, counts=counts)
     return audited.select("table_name", "row_count")
 
 
@@ -131,7 +132,9 @@ def gold_refresh(spark: SparkSession, source_dir: str, warehouse: str | None = N
     """Rebuild silver once, then build and overwrite the seven gold tables from it."""
     warehouse = warehouse or new_warehouse(spark, "refresh")
     star = write_silver(SalesStar.from_dir(spark, source_dir), f"{warehouse}/silver")
-    return refresh_gold(spark, star, warehouse)
+    written = refresh_gold(spark, star, warehouse)
+    _names_follow(spark, warehouse)
+    return written
 
 
 # -- dashboard -----------------------------------------------------------------------------
@@ -140,9 +143,8 @@ def gold_refresh(spark: SparkSession, source_dir: str, warehouse: str | None = N
 def refresh_dashboard(spark: SparkSession, star: SalesStar, warehouse: str) -> DataFrame:
     """Write every dashboard dataset over the gold tables; returns (dataset, row_count)."""
     out_dir = f"{warehouse}/dashboard"
-    for name, build in dashboard.DATASETS.items():
-        overwrite_table(build(star), f"{out_dir}/{name}")
-    audited = audit_tables(spark, {name: f"{out_dir}/{name}" for name in dashboard.DATASETS})
+    counts = {name: overwrite_table(build(star), f"{out_dir}/{name}") for name, build in dashboard.DATASETS.items()}
+    audited = audit_tables(spark, {name: f"{out_dir}/{name}" for name in dashboard.DATASETS}, counts=counts)
     return audited.select(F.col("table_name").alias("dataset"), "row_count")
 
 
@@ -151,6 +153,7 @@ def dashboard_refresh(spark: SparkSession, source_dir: str, warehouse: str | Non
     warehouse = warehouse or new_warehouse(spark, "refresh")
     star = write_silver(SalesStar.from_dir(spark, source_dir), f"{warehouse}/silver")
     refresh_gold(spark, star, warehouse).collect()
+    _names_follow(spark, warehouse)
     return refresh_dashboard(spark, gold_star(spark, warehouse), warehouse)
 
 
@@ -171,6 +174,13 @@ def register_views(spark: SparkSession, warehouse: str, source_dir: str | None =
     return found
 
 
+def _names_follow(spark: SparkSession, warehouse: str) -> None:
+    """Let names that ``register_views`` gave in this session show what was just refreshed, also if it was
+    written to another folder than before."""
+    if spark.catalog.tableExists(SILVER_TABLES["orders"]):
+        register_views(spark, warehouse)
+
+
 def sql_layer_tables(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Rebuild silver and gold, make every table of the three layers available by name, and list the
     names with their layer, row count and columns as SQL finds them."""
@@ -256,9 +266,8 @@ def end_to_end(
         return None
     if not _layer_done(spark, run_id, "silver"):
         star = SalesStar(
-            bronze.read_history(spark, f"{bronze_dir}/customers"),
-            bronze.read_history(spark, f"{bronze_dir}/orders"),
-            bronze.read_history(spark, f"{bronze_dir}/opportunities"),
+            # The silver layer shows the newest load alone.
+            *(bronze.read_newest_load(spark, f"{bronze_dir}/{name}") for name in BRONZE_TABLES),
             product_master,
         )
         report = refresh_silver(spark, star, warehouse).select(F.lit("silver").alias("layer"), "table_name", "row_count")

@@ -63,6 +63,13 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
     return data.join(F.broadcast(committed), LOAD_ID, "left_semi").drop(LOAD_ID)
 
 
+def read_newest_load(spark: SparkSession, path: str) -> DataFrame:
+    """The newest committed load, with the columns of the whole history. The manifest tells which load it
+    is, so only that load's folder is read, however long the history."""
+    newest = manifest(spark, path).agg(F.max(LOAD_ID)).first()[0]
+    return spark.read.option("mergeSchema", "true").parquet(path).where(F.col(LOAD_ID) == F.lit(newest)).drop(LOAD_ID)
+
+
 def history_exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).schema

@@ -11,7 +11,7 @@ import uuid
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -43,13 +43,16 @@ def new_warehouse(spark: SparkSession, prefix: str = "warehouse") -> str:
     return f"{shared_dir(spark)}/tallyloom-{prefix}/{uuid.uuid4().hex}"
 
 
-def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by=None) -> None:
+def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by=None) -> int | None:
     """Replace the table at ``path`` with ``df``. Columns added upstream are carried into the
-    table; readers merge schemas across files."""
-    writer = df.write.format(fmt).mode("overwrite").option("mergeSchema", "true")
+    table; readers merge schemas across files. Returns the number of rows, counted while they are written,
+    or None if Spark did not report it."""
+    seen = Observation()
+    writer = df.observe(seen, F.count(F.lit(1)).alias("rows")).write.format(fmt).mode("overwrite").option("mergeSchema", "true")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
+    return seen.get.get("rows")
 
 
 def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
@@ -73,11 +76,17 @@ AUDIT_SCHEMA = T.StructType(
 )
 
 
-def audit_tables(spark: SparkSession, tables: dict[str, str], fmt: str = "parquet") -> DataFrame:
-    """Row count of each written table, read back from storage: one row per table with status
-    'ok', or a NULL count and status 'missing' when the table cannot be read."""
+def audit_tables(spark: SparkSession, tables: dict[str, str], fmt: str = "parquet", counts: dict[str, int | None] | None = None) -> DataFrame:
+    """Row count of each written table: one row per table with status 'ok', or a NULL count and status
+    'missing' when the table cannot be read.
+
+    ``counts`` holds what ``overwrite_table`` returned; such a table is only looked up, not read again."""
     parts = []
     for name, path in tables.items():
+        rows = (counts or {}).get(name)
+        if rows is not None and table_exists(spark, path, fmt):
+            parts.append(spark.createDataFrame([(name, rows, "ok")], AUDIT_SCHEMA))
+            continue
         try:
             df = spark.read.format(fmt).load(path)
             parts.append(

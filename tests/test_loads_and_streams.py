@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyloom.plans import refresh
-from tallyloom.sources import bronze, keyed
+from tallyloom.sources import bronze, keyed, tables
 from tallyloom.sources.tables import read_source
 from tallyloom.streaming import orders as stream_orders
 
@@ -167,6 +167,32 @@ def test_upsert_continues_with_new_loads(spark, scratch):
     assert {r.customerid: r.ingestion_timestamp.day for r in once.collect()} == {"c1": 15, "c8": 8, "c15": 15, "c2": 2}
 
 
+def test_the_newest_load_is_read_alone(spark, scratch):
+    path = f"{scratch}/history"
+    for day, rows in ((1, [("C1",)]), (8, [("C1",), ("C2",)])):
+        bronze.write_load(spark, path, spark.createDataFrame(rows, "customerid string"), stamp(day))
+    newest = bronze.read_newest_load(spark, path)
+    assert sorted(r.customerid for r in newest.collect()) == ["C1", "C2"]
+    scan = newest._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(load_id" in scan and bronze.load_id_of(stamp(8)) in scan
+
+
+def test_row_counts_come_from_the_write(spark, scratch):
+    counts = {name: tables.overwrite_table(spark.range(n), f"{scratch}/{name}") for name, n in (("some", 7), ("none", 0))}
+    assert counts["some"] == 7 and not counts["none"]
+    paths = {name: f"{scratch}/{name}" for name in ("some", "none", "gone")}
+    audit = tables.audit_tables(spark, paths, counts=counts | {"gone": 3})
+    assert {tuple(r) for r in audit.collect()} == {("some", 7, "ok"), ("none", 0, "ok"), ("gone", None, "missing")}
+    assert not any("/some/" in path for path in audit.inputFiles())
+
+
+def test_sql_names_follow_a_refresh(spark, scratch):
+    source = compare.data_dir("sf0.001")
+    refresh.sql_layer_tables(spark, source, f"{scratch}/first").collect()
+    refresh.gold_refresh(spark, source, f"{scratch}/second").collect()
+    assert all("/second/" in path for name in ("orders_fact", "silver_orders") for path in spark.table(name).inputFiles())
+
+
 def test_a_small_load_rewrites_few_parts(spark, scratch):
     columns = "id string, v string, ingestion_timestamp timestamp"
     load = lambda day, ids: spark.createDataFrame([(f" K{i}", str(day), dt.datetime(2024, 1, day)) for i in ids], columns)
