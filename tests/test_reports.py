@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from tallyloom.plans import checks, dashboard, gold
+from tallyloom.plans import checks, customer_buckets, dashboard, gold
 from tallyloom.plans.gold import SalesStar
 from tallyloom.plans.refresh import refresh_gold, register_views, write_silver
 
@@ -92,6 +92,16 @@ def test_duplicate_flags_read_their_load_once(spark, data_root):
         assert report._jdf.queryExecution().optimizedPlan().toString().count("(__rn#") == 2
 
 
+def test_buckets_by_customer_join_without_an_exchange(spark, data_root, scratch):
+    source = f"{data_root}/sf0.01"
+    found = customer_buckets.customer_bucket_refresh(spark, source, scratch, "made_for_test")
+    assert sorted(map(str, found.collect())) == sorted(map(str, dashboard.revenue_by_state(spark, source).collect()))
+    busy, others = ({r[0] for r in spark.table(f"made_for_test.{name}").select("customer_id").distinct().collect()} for name in ("busy_orders", "orders_fact"))
+    assert "c7" in busy and len(busy) < len(others) and not busy & others
+    plan = customer_buckets.bucketed_revenue(spark, "made_for_test")._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and plan.count("Exchange") == plan.count("Exchange hashpartitioning(state") == 1
+
+
 def test_written_tables_can_be_queried_by_name(spark, star, scratch):
     tables = SalesStar(star.bronze_customers, star.bronze_orders, star.bronze_opportunities)
     refresh_gold(spark, write_silver(tables, f"{scratch}/silver"), scratch).collect()
