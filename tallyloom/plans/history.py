@@ -169,6 +169,33 @@ def open_deal_waterfall_frame(bronze_opportunities: DataFrame) -> DataFrame:
     return later.join(sums, STAMP, "left").select(STAMP, *[F.coalesce(name, F.lit(0)).cast(M.TOTAL).alias(name) for name in present])
 
 
+def open_deal_forecast_frame(bronze_opportunities: DataFrame) -> DataFrame:
+    """What the open deals of the newest load will bring, by status: their value times the share of deals
+    that were won among those that once had this status and are closed now.
+
+    A deal counts once for each open status it had, however many loads showed it there."""
+    deals = opportunities_per_load(bronze_opportunities).select(
+        "__key", STAMP, stage_status(clean_text("phase")).alias("status"), to_money("amount").alias("__amount")
+    )
+    newest = bronze_opportunities.select(F.max(STAMP)).scalar()
+    is_open = F.coalesce(M.is_open("status"), F.lit(False))
+    now = deals.where(F.col(STAMP) == newest)
+    still_open = now.where(is_open).groupBy("status").agg(
+        M.rows().alias("open_deals"), F.coalesce(F.sum("__amount"), F.lit(0)).cast(M.TOTAL).alias("open_value")
+    )
+    closed = now.where(F.col("status").isin(M.WON, M.LOST)).select("__key", (F.col("status") == M.WON).alias("__won"))
+    had = deals.where((F.col(STAMP) < newest) & is_open).select("__key", "status").distinct()
+    past = had.join(closed, "__key").groupBy("status").agg(M.rows().alias("closed_deals"), F.avg(F.col("__won").cast("int")).alias("win_rate"))
+    return still_open.join(past, "status", "left").select(
+        "status",
+        "open_deals",
+        "open_value",
+        F.coalesce("closed_deals", F.lit(0)).cast("bigint").alias("closed_deals"),
+        "win_rate",
+        (F.col("open_value").cast("double") * F.col("win_rate")).alias("expected_value"),
+    )
+
+
 # -- repeated loads ------------------------------------------------------------------------
 
 
@@ -343,6 +370,11 @@ def open_deal_waterfall(spark: SparkSession, source_dir: str) -> DataFrame:
     return open_deal_waterfall_frame(_opportunities(spark, source_dir))
 
 
+def open_deal_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Expected value of the open deals by status, from how often such deals were won."""
+    return open_deal_forecast_frame(_opportunities(spark, source_dir))
+
+
 def bronze_retry_cleanup(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """The bronze histories without loads that a retried run appended again."""
     histories = {

@@ -102,6 +102,37 @@ def silver_refresh(spark: SparkSession, source_dir: str, warehouse: str | None =
     return written
 
 
+#: A load with fewer rows than this percentage of the last accepted one is taken for truncated.
+LEAST_PERCENT = 90
+
+
+def accepted_loads(sizes: list[int], least_percent: int = LEAST_PERCENT) -> list[bool]:
+    """For loads in time order, given by their rows, whether each is complete enough. The measure is the last
+    accepted load, so that one truncated load doesn't let smaller ones pass."""
+    accepted, last = [], 0
+    for rows in sizes:
+        accepted.append(100 * rows >= least_percent * last)
+        last = rows if accepted[-1] else last
+    return accepted
+
+
+def load_acceptance_gate(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Rebuild the silver tables from accepted loads only, and return every load of each table with its
+    rows and whether it was accepted. The bronze histories stay as they are."""
+    given, report, histories = SalesStar.from_dir(spark, source_dir), [], []
+    for name, source in BRONZE_TABLES.items():
+        history = getattr(given, source)
+        # One row per load.
+        loads = history.groupBy(F.unix_micros(bronze.STAMP).alias("load")).agg(F.count("*").alias("rows")).orderBy("load").collect()
+        accepted = accepted_loads([r.rows for r in loads])
+        held_back = [F.timestamp_micros(F.lit(r.load)) for r, ok in zip(loads, accepted) if not ok]
+        histories.append(history.where(~F.col(bronze.STAMP).isin(held_back)) if held_back else history)
+        report += [(name, r.load, r.rows, ok) for r, ok in zip(loads, accepted)]
+    refresh_silver(spark, SalesStar(*histories), warehouse or new_warehouse(spark, "gate"))
+    report = spark.createDataFrame(report, "table_name string, load bigint, row_count bigint, accepted boolean")
+    return report.select("table_name", F.timestamp_micros("load").alias(bronze.STAMP), "row_count", "accepted")
+
+
 # -- gold ----------------------------------------------------------------------------------
 
 

@@ -193,6 +193,21 @@ def test_sql_names_follow_a_refresh(spark, scratch):
     assert all("/second/" in path for name in ("orders_fact", "silver_orders") for path in spark.table(name).inputFiles())
 
 
+def test_truncated_loads_do_not_reach_silver(spark, scratch):
+    assert refresh.accepted_loads([100, 90, 80, 50, 81, 72]) == [True, True, False, False, True, False]
+    source = compare.data_dir("sf0.001")
+    for name in refresh.BRONZE_TABLES.values():
+        history = read_source(spark, source, name)
+        cut = history.where(F.col("ingestion_timestamp") == history.select(F.max("ingestion_timestamp")).scalar()).limit(20)
+        later = cut.withColumn("ingestion_timestamp", F.col("ingestion_timestamp") + F.expr("INTERVAL 7 DAYS"))
+        history.union(later).write.parquet(f"{scratch}/source/{name}.parquet")
+    read_source(spark, source, "product_master").write.parquet(f"{scratch}/source/product_master.parquet")
+    report = refresh.load_acceptance_gate(spark, f"{scratch}/source", scratch)
+    assert report.where("NOT accepted").count() == 3
+    want = refresh.silver_refresh(spark, source, f"{scratch}/want").collect()
+    assert [spark.read.parquet(f"{scratch}/silver/{r.table_name}").count() for r in want] == [r.row_count for r in want]
+
+
 def test_a_small_load_rewrites_few_parts(spark, scratch):
     columns = "id string, v string, ingestion_timestamp timestamp"
     load = lambda day, ids: spark.createDataFrame([(f" K{i}", str(day), dt.datetime(2024, 1, day)) for i in ids], columns)
