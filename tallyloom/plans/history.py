@@ -16,6 +16,7 @@ from tallyloom.functions.numbers import to_bigint, to_money
 from tallyloom.functions.ordering import asc_nulls_last
 from tallyloom.functions.text import clean_code, clean_text
 from tallyloom.operators import metrics as M
+from tallyloom.operators.quality import STATE_CODES
 from tallyloom.operators.ranking import rank_within_groups
 from tallyloom.operators.snapshots import (
     STAMP,
@@ -126,6 +127,40 @@ def customer_history_frame(bronze_customers: DataFrame) -> DataFrame:
     return out.select(F.col("__key").alias("customerid"), "customername", "city", "state", "valid_from", "valid_to", "is_current")
 
 
+# Full names of the Australian states and territories, with their codes.
+STATE_NAMES = {
+    "NEW SOUTH WALES": "NSW",
+    "VICTORIA": "VIC",
+    "QUEENSLAND": "QLD",
+    "WESTERN AUSTRALIA": "WA",
+    "SOUTH AUSTRALIA": "SA",
+    "TASMANIA": "TAS",
+    "AUSTRALIAN CAPITAL TERRITORY": "ACT",
+    "NORTHERN TERRITORY": "NT",
+}
+
+
+def customer_state_repair_frame(star: SalesStar) -> DataFrame:
+    """A valid state for each customer whose own is missing or invalid, and where it comes from: another
+    spelling of it, the customer's newest load with a valid one, or the state that most customers of the same
+    city have. Both are NULL if none of them tells."""
+    valid = lambda c: F.coalesce(F.col(c).isin(*STATE_CODES), F.lit(False))
+    customers = star.dim_customer.select("customer_id", "city", "state")
+    plain = F.replace("state", F.lit("."), F.lit(""))
+    named = F.create_map(*[F.lit(x) for pair in STATE_NAMES.items() for x in pair])[F.col("state")]
+    spelled = F.when(plain.isin(*STATE_CODES), plain).otherwise(named).alias("spelling")
+    earlier = customers_per_load(star.bronze_customers).select("__key", STAMP, clean_code("state").alias("__state")).where(valid("__state"))
+    earlier = earlier.groupBy("__key").agg(F.max_by("__state", STAMP).alias("history"))
+    # A city has one row for each valid state, eight at most.
+    held = customers.where(valid("state") & F.col("city").isNotNull()).groupBy("city", "state").agg(F.count("*").alias("n"))
+    held = held.groupBy(F.col("city").alias("__city")).agg(F.max_by("state", "n").alias("city_state"), F.sort_array(F.collect_list("n"), False).alias("sizes"))
+    held = held.where(~F.col("sizes")[0].eqNullSafe(F.get("sizes", F.lit(1)))).drop("sizes")
+    found = customers.where(~valid("state")).select("*", spelled).join(earlier, F.col("customer_id") == F.col("__key"), "left")
+    found = found.join(held, F.col("city") == F.col("__city"), "left")
+    source = F.when(F.col("spelling").isNotNull(), "spelling").when(F.col("history").isNotNull(), "history").when(F.col("city_state").isNotNull(), "city")
+    return found.select("customer_id", "state", F.coalesce("spelling", "history", "city_state").alias("repaired_state"), source.alias("source"))
+
+
 def opportunity_stage_history_frame(bronze_opportunities: DataFrame) -> DataFrame:
     per_load = opportunities_per_load(bronze_opportunities).select(
         "__key", STAMP, stage_status(clean_text("phase")).alias("status"), to_money("amount").alias("amount")
@@ -335,6 +370,11 @@ def customer_history_scd2(spark: SparkSession, source_dir: str, warehouse: str |
     return read_table(spark, path)
 
 
+def customer_state_repair(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Likely states of customers whose state is missing or invalid."""
+    return customer_state_repair_frame(SalesStar.from_dir(spark, source_dir))
+
+
 def opportunity_stage_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Type-2 history of each opportunity's status and amount."""
     return opportunity_stage_history_frame(_opportunities(spark, source_dir))
