@@ -143,6 +143,10 @@ def _decode(batches: Iterator[pa.RecordBatch], content: Broadcast) -> Iterator[p
             yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], [*part.schema.names, "decoded"])
 
 
+def _encode_and_decode(batches: Iterator[pa.RecordBatch], encoding, content: Broadcast) -> Iterator[pa.RecordBatch]:
+    return _decode(encoding(batches), content)
+
+
 def _content(df: DataFrame, model_file: str | None) -> Broadcast:
     with open(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
         return df.sparkSession.sparkContext.broadcast(file.read())
@@ -164,8 +168,9 @@ def common_words(docs: DataFrame, encoder) -> Table:
     return Table(hashes[order], bounds, lists[1][at])
 
 
-def encode(docs: DataFrame, model_file: str | None = None) -> DataFrame:
-    """The ids of every whole text: ``doc_id`` and ``ids``, without begin or end ids.
+def encode(docs: DataFrame, model_file: str | None = None, decoded: bool = False) -> DataFrame:
+    """The ids of every whole text: ``doc_id`` and ``ids``, without begin or end ids, and if ``decoded`` is set
+    the text that they give, as ``decode`` adds it, but from the same worker.
 
     Reads ``doc_id`` and ``text``; a null or empty text has no ids. Repeated rows stay. The driver reads
     ``model_file``, which defaults to the one in the folder that the environment variable
@@ -175,10 +180,14 @@ def encode(docs: DataFrame, model_file: str | None = None) -> DataFrame:
     encoder, separable = model(content.value)
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>"
     texts = to_python(docs.select("doc_id", "text"))
-    if not separable:
-        return texts.mapInArrow(partial(_encode_whole, content=content), schema)
-    table = docs.sparkSession.sparkContext.broadcast(common_words(docs, encoder))
-    return texts.mapInArrow(partial(_encode, content=content, table=table), schema)
+    if separable:
+        table = docs.sparkSession.sparkContext.broadcast(common_words(docs, encoder))
+        encoding = partial(_encode, content=content, table=table)
+    else:
+        encoding = partial(_encode_whole, content=content)
+    if decoded:
+        return texts.mapInArrow(partial(_encode_and_decode, encoding=encoding, content=content), f"{schema}, decoded string")
+    return texts.mapInArrow(encoding, schema)
 
 
 def decode(encoded: DataFrame, model_file: str | None = None) -> DataFrame:

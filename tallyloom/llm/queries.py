@@ -129,7 +129,7 @@ def embedding_codes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def piece_digests(spark: SparkSession, source_dir: str) -> DataFrame:
     """Number and digest of every document's SentencePiece ids, and a digest of the text decoded from them."""
-    found = pieces.decode(pieces.encode(read_source(spark, source_dir, "documents")))
+    found = pieces.encode(read_source(spark, source_dir, "documents"), decoded=True)
     ids = F.array_join(F.col("ids").cast("array<string>"), ",")
     digests = (F.sha2(x, 256).alias(name) for x, name in ((ids, "ids_sha256"), (F.col("decoded"), "decoded_sha256")))
     return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), *digests)

@@ -96,6 +96,7 @@ def test_pieces_match_the_tokenizer(spark):
     found = pieces.decode(pieces.encode(docs)).orderBy("doc_id").collect()
     assert [r.ids for r in found] == want
     assert [r.decoded for r in found] == [encoder.decode(ids) if ids else "" for ids in want]
+    assert pieces.encode(docs, decoded=True).orderBy("doc_id").collect() == found
     assert pieces.encode(docs.limit(0)).count() == 0
 
 
