@@ -7,7 +7,7 @@ from __future__ import annotations
 
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.operators import metrics as M
 from tallyloom.plans.gold import SalesStar
-from tallyloom.sources.tables import shared_dir
+from tallyloom.sources.tables import new_warehouse, shared_dir
 
 SEGMENTS = 4
 FEATURES = ("log_revenue", "log_orders")
@@ -124,6 +124,13 @@ def opportunity_training_frame(star: SalesStar) -> DataFrame:
     )
 
 
+def _stored(model: LogisticRegressionModel, path: str) -> LogisticRegressionModel:
+    """The model as read back from ``path``. A freshly fitted one holds its training summary and through it
+    the session, which can't be sent to executors once it has observed a write."""
+    model.save(path)
+    return LogisticRegressionModel.load(path)
+
+
 def win_probabilities_frame(star: SalesStar, folds: int = FOLDS) -> DataFrame:
     """Cross-fitted logistic regression: the rows of each fold (split by opportunity id, so all
     rows of an id share a fold) are scored by a model trained on the labelled rows of the other
@@ -139,10 +146,11 @@ def win_probabilities_frame(star: SalesStar, folds: int = FOLDS) -> DataFrame:
         ]
     ).fit(data)
     encoded = encode.transform(data).select("opportunity_id", "label", "fold", "features").checkpoint(eager=True)
-    scored = []
+    scored, models = [], new_warehouse(spark, "win_models")
     for f in range(folds):
         train = encoded.where((F.col("fold") != f) & F.col("label").isNotNull()).withColumn("label_d", F.col("label").cast("double"))
         model = LogisticRegression(featuresCol="features", labelCol="label_d", regParam=0.01, maxIter=100).fit(train)
+        model = _stored(model, f"{models}/fold_{f}")
         held = encoded.where(F.col("fold") == f)
         scored.append(model.transform(held).select("opportunity_id", "label", vector_to_array("probability")[1].alias("p")))
     out = scored[0]
