@@ -3,10 +3,13 @@
 import math
 
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from tallyloom.plans import analytics, models
 from tallyloom.plans.gold import SalesStar
+from tallyloom.sources.tables import overwrite_table
 
 from . import compare
 
@@ -86,6 +89,15 @@ def test_win_model_is_held_out_accurate_and_calibrated(star):
     assert abs(lab.win_probability.mean() - lab.label.mean()) <= 0.05
 
 
+def test_fitted_model_scores_rows_after_an_observed_write(spark, scratch):
+    rows = [(Vectors.dense([x / 10]), float(x > 5)) for x in range(10)]
+    data = spark.createDataFrame(rows, ["features", "label"])
+    assert overwrite_table(data.select("label"), f"{scratch}/labels") == 10
+    model = models._stored(LogisticRegression().fit(data), f"{scratch}/model")
+    scored = model.transform(data).select("label", "prediction").collect()
+    assert [r.prediction for r in scored] == [r.label for r in scored]
+
+
 def test_win_model_folds_keep_an_id_together(star):
     data = models.opportunity_training_frame(star)
     assert data.groupBy("opportunity_id").agg(F.countDistinct("fold").alias("n")).where("n > 1").count() == 0
