@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tallyloom.sources.tables import new_warehouse
+from tallyloom.sources.tables import limit_bytes, new_warehouse
 
 
 def written(df: DataFrame, name: str) -> DataFrame:
@@ -25,8 +25,5 @@ BATCH_BYTES = 8 << 20
 def to_python(df: DataFrame) -> DataFrame:
     """``df`` for use in Python workers. Spark bounds only the rows of a batch, and texts can be long, so
     this bounds the session's batches in bytes too."""
-    conf, name = df.sparkSession.conf, "spark.sql.execution.arrow.maxBytesPerBatch"
-    size = conf.get(name).rstrip("b")
-    if not size.isdigit() or int(size) > BATCH_BYTES:
-        conf.set(name, str(BATCH_BYTES))
+    limit_bytes(df.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     return df

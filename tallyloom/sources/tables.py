@@ -16,8 +16,28 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+#: Bytes of Parquet that a task reads at once. Raw tables repeat their values, so they grow manyfold when
+#: they are read, and most jobs begin by sorting or grouping what a task has read.
+READ_BYTES = 16 << 20
+
+
+def limit_bytes(spark: SparkSession, setting: str, most: int) -> None:
+    """Lower a size among the session's settings to ``most`` bytes, unless it is that low already."""
+    size = spark.conf.get(setting).rstrip("b")
+    if not size.isdigit() or int(size) > most:
+        spark.conf.set(setting, str(most))
+
+
+def read_in_small_parts(spark: SparkSession) -> None:
+    """Let the session's tasks read at most ``READ_BYTES`` each, so that their memory doesn't grow with the
+    table. Spark would give each task a larger share of a larger table, up to 128 MB. A row group of a
+    file is never split."""
+    limit_bytes(spark, "spark.sql.files.maxPartitionBytes", READ_BYTES)
+
+
 def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read the source table ``name`` (a Parquet file or directory) under ``source_dir``."""
+    read_in_small_parts(spark)
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 
