@@ -22,7 +22,7 @@ from tallyloom.operators import metrics as M
 from tallyloom.operators.snapshots import STAMP, keep_first
 from tallyloom.plans.silver import ORDER_COLUMNS
 from tallyloom.sources.keyed import merge_rows, read_keyed
-from tallyloom.sources.tables import new_warehouse, read_table
+from tallyloom.sources.tables import new_warehouse, read_in_small_parts, read_table
 
 BATCH = "batch_id"
 RAW_SCHEMA = ", ".join(f"{c} string" for c in ORDER_COLUMNS) + f", {STAMP} timestamp"
@@ -32,6 +32,7 @@ def source_stream(spark: SparkSession, source_dir: str, name: str, max_files_per
     """Stream the raw table ``<source_dir>/<name>.parquet``, a folder of files or a single file.
     The schema is taken from the table as it is now."""
     path = f"{source_dir.rstrip('/')}/{name}.parquet"
+    read_in_small_parts(spark)
     batch = spark.read.parquet(path)
     reader = spark.readStream.schema(batch.schema)
     if max_files_per_trigger:

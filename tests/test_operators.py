@@ -11,6 +11,8 @@ from tallyloom.operators.dimensional import surrogate_keys
 from tallyloom.operators.quality import FAIL, SPREAD, WARN, Rule, busy_keys, flag_duplicates, quality_status, spread_join, unlisted
 from tallyloom.operators.ranking import global_positions, global_rank, rank_within_groups
 from tallyloom.operators.snapshots import keep_first, keep_latest, latest_load, merge_into, snapshot_changes, version_history
+from tallyloom.sources import tables
+from tallyloom.streaming.orders import source_stream
 
 
 def test_global_positions_are_a_sorted_numbering(spark):
@@ -167,3 +169,20 @@ def test_enforce_schema_lists_failures_in_schema_order(spark):
     assert [r["failed_columns"] for r in out] == [[], ["id", "day", "qty"], []]
     assert out[0]["id"] == 7 and out[0]["day"] == dt.date(2024, 1, 5) and out[0]["qty"] == 1.5
     assert out[1]["id"] is None and out[1]["note"] is None
+
+
+def test_tasks_read_small_parts_of_a_table(spark, scratch, monkeypatch):
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    spark.range(100_000).select(F.xxhash64("id").alias("v")).coalesce(1).write.parquet(f"{scratch}/values.parquet")
+    try:
+        monkeypatch.setattr(tables, "READ_BYTES", 1 << 16)
+        for read in (tables.read_source, source_stream):
+            spark.conf.set(setting, "128m")
+            read(spark, scratch, "values")
+            assert spark.read.parquet(f"{scratch}/values.parquet").rdd.getNumPartitions() > 8
+        spark.conf.set(setting, str(1 << 14))
+        tables.read_source(spark, scratch, "values")
+        assert spark.conf.get(setting).rstrip("b") == str(1 << 14)
+    finally:
+        spark.conf.set(setting, before)
