@@ -4,6 +4,7 @@ import math
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tallyloom.llm import suffix_tree
@@ -57,3 +58,13 @@ def test_word_contexts_match_a_plain_loop(spark):
         closed = (*words, "")
         expected = sum(math.log10(tree.p(closed[max(0, j - ORDER) : j], x)) for j, x in enumerate(closed))
         assert found[i] == pytest.approx(expected, abs=1e-3)
+
+
+def test_spelling_keeps_its_longest_contexts_however_large_the_tree(spark, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "SENT", 1)
+    words = spark.createDataFrame([("abcde",), ("xbcdf",)] * LEAST, "text string")
+    states = suffix_tree.grow(words)
+    tree = suffix_tree.gathered(states)
+    assert len(tree.windows) == states.count() > 1
+    likely, unlikely = suffix_tree.spell(tree, pa.array(["abcde", "abcdf"]))
+    assert likely > unlikely + 1
