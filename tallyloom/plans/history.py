@@ -289,10 +289,10 @@ def opportunity_upsert_frame(bronze_opportunities: DataFrame, warehouse: str) ->
 
 def late_order_arrivals_frame(bronze_orders: DataFrame) -> DataFrame:
     """Orders first seen in a later load although dated before the previous load's date."""
-    per_load = orders_per_load(bronze_orders)
     calendar = F.broadcast(load_calendar(bronze_orders))
-    # Each key has at most one row per load, so this window holds a handful of rows per key.
-    first_rows = keep_first(per_load, ["__key"], [F.col(STAMP).asc()]).select(
+    keyed = bronze_orders.withColumn("__key", to_bigint("orderid")).where(F.col("__key").isNotNull())
+    # One order over loads and raw rows finds an order's row in its first load in a single shuffle.
+    first_rows = keep_first(keyed, ["__key"], [F.col(STAMP).asc(), *asc_nulls_last(ORDER_COLUMNS)]).select(
         "__key", F.col(STAMP).alias("first_seen"), strict_date("orderdate").alias("orderdate")
     )
     with_prev = first_rows.join(calendar.select(F.col(STAMP).alias("first_seen"), "previous_stamp"), "first_seen")
