@@ -1,13 +1,17 @@
 """Scores by the tree of words against a plain loop over the same texts."""
 
 import math
+import os
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tallyloom.llm import suffix_tree
+from tallyloom.llm.scratch import REMOVE_SHUFFLES, written
 from tallyloom.llm.suffix_tree import DISCOUNT, DIVERGENCE, LEAST, ORDER, PRIOR
 
 
@@ -68,3 +72,28 @@ def test_spelling_keeps_its_longest_contexts_however_large_the_tree(spark, monke
     assert len(tree.windows) == states.count() > 1
     likely, unlikely = suffix_tree.spell(tree, pa.array(["abcde", "abcdf"]))
     assert likely > unlikely + 1
+
+
+def test_a_stored_table_leaves_no_shuffle_files(spark):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffled():
+        files = disk.getAllFiles()
+        return {files.apply(i).getName() for i in range(files.size()) if files.apply(i).getName().endswith(".data")}
+
+    before, setting = shuffled(), spark.conf.get(REMOVE_SHUFFLES, None)
+    counts = written(spark.range(1000).groupBy((F.col("id") % 7).alias("key")).count(), "counts")
+    until = time.time() + 20
+    while shuffled() - before and time.time() < until:
+        time.sleep(0.1)
+    assert not shuffled() - before
+    assert counts.count() == 7 and spark.conf.get(REMOVE_SHUFFLES, None) == setting
+
+
+def test_scoring_keeps_only_the_model_on_disk(spark):
+    docs = spark.createDataFrame([(i, "a b c d e") for i in range(100)], "doc_id long, text string")
+    folder = spark.sparkContext._temp_dir
+    before = set(os.listdir(folder))
+    scores = suffix_tree.score_texts(docs, docs)
+    assert len(set(os.listdir(folder)) - before) == 1
+    assert scores.count() == 100
