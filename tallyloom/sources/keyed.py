@@ -60,7 +60,8 @@ def merge_rows(path: str, rows: DataFrame, key: Column, order: list[Column], par
         rows = rows.unionByName(_rows(spark, path, [r for r in current if r.part in touched], rows.schema))
     folder = uuid.uuid4().hex
     merged = keep_first(rows.withColumn(KEY, key), [KEY], order).drop(KEY)
-    merged.withColumn(PART, part).repartition(PART).write.partitionBy(PART).parquet(f"{path}/data/{folder}")
+    # Large parts are split over several tasks and files, so that a task's memory doesn't grow with the table.
+    merged.withColumn(PART, part).hint("rebalance", PART).write.partitionBy(PART).parquet(f"{path}/data/{folder}")
     run = max((r.run for r in current), default=0) + 1
     pointers = spark.createDataFrame([(run, p, parts, folder) for p in sorted(touched)], CURRENT_SCHEMA)
     pointers.coalesce(1).write.mode("append").parquet(f"{path}/parts")

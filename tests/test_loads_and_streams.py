@@ -234,6 +234,22 @@ def test_a_small_load_rewrites_few_parts(spark, scratch):
     assert used <= {x.rsplit("/", 1)[1] for x in keyed.unused_folders(spark, scratch)}
 
 
+def test_a_large_part_is_written_by_several_tasks(spark, scratch):
+    small = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in small}
+    rows = spark.range(20_000).select(F.col("id").cast("string").alias("orderid"))
+    try:
+        for name, value in small.items():
+            spark.conf.set(name, value)
+        keyed.merge_rows(scratch, rows, F.col("orderid"), [F.col("orderid")], parts=1)
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    table = keyed.read_keyed(spark, scratch, rows.schema)
+    assert len(table.inputFiles()) > 1
+    assert table.distinct().count() == table.count() == 20_000
+
+
 def test_a_load_without_keys_deletes_and_inserts(spark):
     from tallyloom.plans import history
 
