@@ -64,6 +64,18 @@ def test_word_contexts_match_a_plain_loop(spark):
         assert found[i] == pytest.approx(expected, abs=1e-3)
 
 
+def test_only_tokens_that_need_rare_predictions_are_joined(spark, monkeypatch):
+    rng = np.random.default_rng(7)
+    texts = [" ".join("abcdefghijkl"[min(11, int(x))] for x in rng.exponential(2, 60)) for _ in range(150)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    joined, look_up = [], suffix_tree.look_up
+    monkeypatch.setattr(suffix_tree, "DIVERGENCE", -1.0)
+    monkeypatch.setattr(suffix_tree, "look_up", lambda runs, states: joined.append(runs.count()) or look_up(runs, states))
+    whole, part, none = ({r.doc_id: r.score for r in suffix_tree.score_texts(docs, docs, sent=n).collect()} for n in (suffix_tree.SENT, 300, 0))
+    assert part == pytest.approx(whole, abs=1e-3) and none == pytest.approx(whole, abs=1e-3)
+    assert 0 < joined[0] < joined[1] / 2
+
+
 def test_spelling_keeps_its_longest_contexts_however_large_the_tree(spark, monkeypatch):
     monkeypatch.setattr(suffix_tree, "SENT", 1)
     words = spark.createDataFrame([("abcde",), ("xbcdf",)] * LEAST, "text string")
