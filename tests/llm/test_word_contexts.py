@@ -3,7 +3,9 @@
 import math
 import os
 import time
+import tracemalloc
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -109,3 +111,18 @@ def test_scoring_keeps_only_the_model_on_disk(spark):
     scores = suffix_tree.score_texts(docs, docs)
     assert len(set(os.listdir(folder)) - before) == 1
     assert scores.count() == 100
+
+
+def test_scoring_a_large_batch_takes_little_memory_beside_the_model(monkeypatch):
+    none = np.zeros(0, np.uint64), np.zeros(0, np.float32)
+    model = suffix_tree.Model(suffix_tree.Tree(*none, *none), suffix_tree.Tree(*none, *none), None, none[0], np.zeros(0, np.int64), 0, 0, 0)
+    text = " ".join(f"w{x}" for x in np.random.default_rng(3).integers(0, 5000, 1000))
+    batch = pa.record_batch({"doc_id": pa.array(range(1500)), "text": pa.array([text] * 1500)})
+    monkeypatch.setattr(suffix_tree, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 0)))
+    tracemalloc.start()
+    try:
+        rows = sum(x["doc_id"].is_valid().sum().as_py() for x in suffix_tree._score(iter([batch]), SimpleNamespace(value=model)))
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert rows == 1500 and most < 120e6
