@@ -14,6 +14,8 @@ when no reader uses them (see ``unused_folders``)."""
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +26,9 @@ from tallyloom.operators.snapshots import STAMP, keep_first
 #: Parts of a new table. For large ones, choose so many that a part is a few files.
 PARTS = 32
 
+#: Rows that one task sorts by key at most, if keys are spread evenly.
+TASK_ROWS = 1 << 19
+
 PART, KEY = "part", "__key"
 CURRENT_SCHEMA = "run long, part int, parts int, folder string"
 LOADS_SCHEMA = "load long, rows long"
@@ -44,6 +49,18 @@ def _rows(spark: SparkSession, path: str, current: list, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(*[f"{path}/data/{r.folder}/{PART}={r.part}" for r in current])
 
 
+@contextmanager
+def enough_tasks(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Lets shuffles of ``rows`` rows have so many partitions that a task's memory doesn't grow with the table."""
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(max(int(before), -(-rows // TASK_ROWS))))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def merge_rows(path: str, rows: DataFrame, key: Column, order: list[Column], parts: int = PARTS) -> None:
     """Merge ``rows`` into the table at ``path``: of all rows with the same ``key``, old and new, the first by
     ``order`` stays. ``order`` must tell any two different rows apart. Rows with a NULL key are left out.
@@ -53,15 +70,19 @@ def merge_rows(path: str, rows: DataFrame, key: Column, order: list[Column], par
     parts = current[0].parts if current else parts
     part = F.pmod(F.xxhash64(key), F.lit(parts)).cast("int").alias(PART)
     rows = rows.where(key.isNotNull())
-    touched = {r[0] for r in rows.select(part).distinct().collect()}
+    touched = {r[PART]: r["count"] for r in rows.groupBy(part).count().collect()}
     if not touched:
         return
+    size = sum(touched.values())
     if current:
-        rows = rows.unionByName(_rows(spark, path, [r for r in current if r.part in touched], rows.schema))
+        old = _rows(spark, path, [r for r in current if r.part in touched], rows.schema)
+        size += old.count()
+        rows = rows.unionByName(old)
     folder = uuid.uuid4().hex
     merged = keep_first(rows.withColumn(KEY, key), [KEY], order).drop(KEY)
     # Large parts are split over several tasks and files, so that a task's memory doesn't grow with the table.
-    merged.withColumn(PART, part).hint("rebalance", PART).write.partitionBy(PART).parquet(f"{path}/data/{folder}")
+    with enough_tasks(spark, size):
+        merged.withColumn(PART, part).hint("rebalance", PART).write.partitionBy(PART).parquet(f"{path}/data/{folder}")
     run = max((r.run for r in current), default=0) + 1
     pointers = spark.createDataFrame([(run, p, parts, folder) for p in sorted(touched)], CURRENT_SCHEMA)
     pointers.coalesce(1).write.mode("append").parquet(f"{path}/parts")

@@ -267,3 +267,15 @@ def test_a_finished_run_is_followed_by_a_new_one(spark, scratch):
     for n in (1, 2):
         refresh.end_to_end(spark, tables, f"{scratch}/bronze", scratch).collect()
         assert bronze.read_history(spark, f"{scratch}/bronze/orders").select("ingestion_timestamp").distinct().count() == n
+
+
+def test_a_large_merge_is_shuffled_to_more_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(keyed, "TASK_ROWS", 10)
+    setting = "spark.sql.shuffle.partitions"
+    before = int(spark.conf.get(setting))
+    rows = spark.range(20 * before).select("id", F.lit("x").alias("value"))
+    with keyed.enough_tasks(spark, rows.count()):
+        assert int(spark.conf.get(setting)) == 2 * before
+    keyed.merge_rows(f"{scratch}/table", rows, F.col("id"), [F.col("value")])
+    assert int(spark.conf.get(setting)) == before
+    assert keyed.read_keyed(spark, f"{scratch}/table", rows.schema).count() == 20 * before
